@@ -7,34 +7,33 @@ from pyspark.sql import functions as F
 
 
 def running_sum(df: DataFrame, partition_cols: list[str], order: list[Column], value: str, out: str,
-                chunks: int | None = None) -> DataFrame:
+                chunk: Column) -> DataFrame:
     """Cumulative sum of ``value`` per partition in ``order`` (NULL adds nothing).
 
     A plain window would send a whole partition to one task, so a client
-    holding a third of the rows would run alone.  Instead the rows are
-    range-partitioned on (partition columns, order) into chunks; each chunk
-    computes its local running sum and its total, the totals of earlier
-    chunks of the same partition give an offset, and offset plus local sum is
-    the exact running sum.  Only the per-chunk totals (at most ``chunks`` per
-    partition key) are windowed globally.
+    holding a third of the rows would run alone.  ``chunk`` splits each
+    partition into ordered pieces: it must never decrease along ``order``
+    (for a date order, its month).  Each (partition, chunk) computes its
+    local running sum in its own task; the totals of earlier chunks of the
+    same partition, a small table with one row per chunk, give the offset.
+    Offset plus local sum is the exact running sum.
     """
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in partition_cols], *order) \
-        .withColumn("_chunk", F.spark_partition_id())
-    local_w = (Window.partitionBy("_chunk", *partition_cols).orderBy(*order)
+    keyed = df.withColumn("_chunk", chunk)
+    local_w = (Window.partitionBy(*partition_cols, "_chunk").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_local", F.sum(value).over(local_w))
-    totals = ranged.groupBy("_chunk", *partition_cols).agg(F.sum(value).alias("_t"))
+    local = keyed.withColumn("_local", F.sum(value).over(local_w))
+    totals = keyed.groupBy(*partition_cols, "_chunk").agg(F.sum(value).alias("_t"))
     before = (Window.partitionBy(*partition_cols).orderBy("_chunk")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.withColumn("_off", F.sum("_t").over(before)).drop("_t")
-    cond = local["_chunk"] == offsets["_chunk"]
+    offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in partition_cols],
+                             F.col("_chunk").alias("_o_chunk"), "_off")
+    cond = local["_chunk"] == offsets["_o_chunk"]
     for c in partition_cols:
-        cond = cond & local[c].eqNullSafe(offsets[c])
+        cond = cond & local[c].eqNullSafe(offsets[f"_o_{c}"])
     j = local.join(offsets, cond, "left")
-    running = F.coalesce(offsets["_off"], F.lit(0)) + F.coalesce(local["_local"], F.lit(0))
-    return j.select(*[local[c] for c in df.columns], running.alias(out))
+    running = F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    return j.select(*[F.col(c) for c in df.columns], running.alias(out))
 
 
 def latest_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str], id_col: str) -> DataFrame:

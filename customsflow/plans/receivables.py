@@ -72,7 +72,10 @@ def account_statement(receivables: DataFrame, rules: DataFrame, as_of: dt.date =
     rows = age(classify_invoices(_invoiced(receivables), rules), as_of).select(
         "client", "class", "invoice_no", "reference", "invoice_date", "credit_days", "due_date",
         "days_overdue", "status", "alert", "shown_days", "balance")
-    with_sum = running_sum(rows, ["client", "class"], statement_order(), "balance", "_run")
+    # Monthly chunks follow the date order (undated rows last) and spread a
+    # large client's statement over many tasks.
+    month_chunk = F.coalesce(F.year("invoice_date") * 100 + F.month("invoice_date"), F.lit(999999))
+    with_sum = running_sum(rows, ["client", "class"], statement_order(), "balance", "_run", month_chunk)
     return with_sum.withColumn(
         "running_balance", F.when(F.col("balance").isNotNull(), F.col("_run")).cast(MONEY_SUM)).drop("_run")
 

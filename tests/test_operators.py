@@ -23,7 +23,7 @@ def snap(rank, row_no, key, status="A", sheet="Seguimiento", goods="g"):
 def test_running_sum_keeps_nulls_and_order(spark):
     rows = [("c", "k", 1, Decimal("10")), ("c", "k", 2, None), ("c", "k", 3, Decimal("-4")), (None, "k", 1, Decimal("5"))]
     df = spark.createDataFrame(rows, "client string, class string, n int, balance decimal(18,2)")
-    out = running_sum(df, ["client", "class"], [F.col("n").asc()], "balance", "run", chunks=3)
+    out = running_sum(df, ["client", "class"], [F.col("n").asc()], "balance", "run", F.col("n") / 2)
     got = {(r.client, r.n): (r.run if r.balance is not None else None) for r in out.collect()}
     assert got == {("c", 1): Decimal("10"), ("c", 2): None, ("c", 3): Decimal("6"), (None, 1): Decimal("5")}
 
@@ -31,11 +31,12 @@ def test_running_sum_keeps_nulls_and_order(spark):
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 30), st.integers(-50, 50)),
                 min_size=1, max_size=80), st.integers(1, 9))
-def test_running_sum_equals_plain_window(spark, rows, chunks):
+def test_running_sum_equals_plain_window(spark, rows, width):
     data = [(k, n, i, v) for i, (k, n, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, n int, i int, v long")
     order = [F.col("n").asc(), F.col("i").asc()]
-    got = {r.i: r.run for r in running_sum(df, ["k"], order, "v", "run", chunks=chunks).collect()}
+    chunk = F.floor(F.col("n") / F.lit(width))
+    got = {r.i: r.run for r in running_sum(df, ["k"], order, "v", "run", chunk).collect()}
     w = Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     want = {r.i: r.run for r in df.withColumn("run", F.sum("v").over(w)).collect()}
     assert got == want
