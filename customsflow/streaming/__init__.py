@@ -1,0 +1 @@
+"""Structured Streaming versions of the jobs whose input arrives over time."""
