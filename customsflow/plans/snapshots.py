@@ -23,6 +23,23 @@ CANDIDATES = [["concat_key"], ["row_id"], ["full_declaration", "traffic_referenc
 MAIN_SHEET_WAYBILL_KEY = ["master_waybill", "transport_doc", "eta"]
 OTHER_SHEET_WAYBILL_KEY = ["master_waybill", "house_waybill", "eta"]
 MIN_VALUES = 2
+# Sheets read from each weekly tracking workbook; headers are on the second row.
+TRACKING_SHEETS = ["Seguimiento", "Seguimiento No Productivo"]
+HEADER_ROW = 2
+# Workbook header names (any case, outer spaces ignored) of each snapshot column.
+TRACKING_HEADERS = {
+    "concat_key": ["CONCAT"],
+    "row_id": ["ID"],
+    "full_declaration": ["PEDIMENTO COMPLETO"],
+    "traffic_reference": ["REFERENCE / TRAFICO", "REFERENCIA"],
+    "master_waybill": ["MAWB"],
+    "transport_doc": ["DOC. DE TRANSPORTE"],
+    "house_waybill": ["HAWB / BL"],
+    "eta": ["ETA"],
+    "status": ["ESTATUS", "STATUS"],
+    "goods": ["MERCANCIA", "DESCRIPCION"],
+    "notes": ["OBSERVACIONES", "NOTAS"],
+}
 
 
 def data_columns(df: DataFrame) -> list[str]:
@@ -157,6 +174,23 @@ def write_consolidation(snapshots: DataFrame, path: str) -> dict[str, str]:
     return out
 
 
+def snapshots_from_workbooks(spark: SparkSession, folder: str, order: list[str] | None = None,
+                             sheets: list[str] | None = None, exclude: str | None = "CONSOLIDADO") -> DataFrame:
+    """Snapshot rows read from a folder of weekly tracking workbooks.
+
+    Files are ranked by explicit order or modification time (later files are
+    newer); ``row_no`` is the data row's position in its sheet.
+    """
+    from customsflow.sources.files import list_snapshots, read_workbook_sheets, resolve_cells
+    ranked = list_snapshots(spark, folder, "*.xlsx", order, exclude)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    cells = read_workbook_sheets(files.join(ranked.select("path"), "path", "left_semi"),
+                                 sheets or TRACKING_SHEETS, HEADER_ROW)
+    rows = resolve_cells(cells.filter(F.col("error").isNull()).drop("error"), TRACKING_HEADERS)
+    return (rows.join(ranked.select("path", F.col("name").alias("file"), "file_rank"), "path")
+            .select(*SNAPSHOT_COLUMNS))
+
+
 def _snap(spark, d):
     return read_table(spark, d, "tracking_snapshots")
 
