@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from customsflow.functions.sqltext import expr, literal, sql_all
+
 # Spanish month names, January first, used by the long date labels.
 MONTH_NAMES_ES = ["enero", "febrero", "marzo", "abril", "mayo", "junio", "julio",
                   "agosto", "septiembre", "octubre", "noviembre", "diciembre"]
@@ -33,6 +35,11 @@ def parse_date(c) -> Column:
     ``yyyy-MM-dd``.  Anything else, or a day not on the calendar, is NULL.
     Date-typed input is passed through.
     """
+    texts = sql_all(c)
+    if texts:
+        x = f"substring_index(trim(CAST({texts[0]} AS STRING)), ' ', 1)"
+        return expr(f"CASE WHEN {x} RLIKE '{_DMY}' THEN try_to_date({x}, 'd/M/yyyy') "
+                    f"WHEN {x} RLIKE '{_ISO}' THEN try_to_date({x}, 'yyyy-MM-dd') END")
     s = F.substring_index(F.trim(_col(c).cast("string")), " ", 1)
     return F.coalesce(
         F.when(s.rlike(_DMY), F.try_to_date(s, "d/M/yyyy")),
@@ -42,12 +49,19 @@ def parse_date(c) -> Column:
 
 def is_partner_branch(branch) -> Column:
     """Correspondent (partner) branch rows."""
+    texts = sql_all(branch)
+    if texts:
+        return expr(f"upper(trim({texts[0]})) = 'CORRESPONSALIAS'")
     return F.upper(F.trim(_col(branch))) == F.lit("CORRESPONSALIAS")
 
 
 def effective_payment_date(branch="branch", partner="partner_payment_date",
                            own="payment_date") -> Column:
     """Partner rows use the partner's payment date, others their own; no fallback."""
+    texts = sql_all(branch, partner, own)
+    if texts:
+        b, p, o = texts
+        return expr(f"CASE WHEN upper(trim({b})) = 'CORRESPONSALIAS' THEN CAST({p} AS DATE) ELSE CAST({o} AS DATE) END")
     return F.when(is_partner_branch(branch), _col(partner).cast("date")).otherwise(_col(own).cast("date"))
 
 
@@ -64,6 +78,11 @@ def business_days(start, end) -> Column:
     If end is before start the result is minus the weekdays strictly between
     them; NULL if either date is NULL.  No holiday calendar.
     """
+    texts = sql_all(start, end)
+    if texts:
+        def before(day: str) -> str:
+            return f"(5 * floor(({day} - 4) / 7) + least(pmod({day} - 4, 7), 5))"
+        return expr(f"CAST({before(f'(unix_date({texts[1]}) + 1)')} - {before(f'unix_date({texts[0]})')} AS INT)")
     a = F.unix_date(_col(start))
     b = F.unix_date(_col(end))
     return (_weekdays_before(b + F.lit(1)) - _weekdays_before(a)).cast("int")
@@ -72,30 +91,47 @@ def business_days(start, end) -> Column:
 def elapsed_business_days(start, end) -> Column:
     """Business days minus one, never below zero; NULL if a date is missing."""
     bd = business_days(start, end)
+    texts = sql_all(bd)
+    if texts:
+        return expr(f"CASE WHEN {texts[0]} IS NOT NULL THEN greatest({texts[0]} - 1, 0) END")
     return F.when(bd.isNotNull(), F.greatest(bd - F.lit(1), F.lit(0)))
 
 
 def calendar_days(start, end) -> Column:
     """Signed calendar days from start to end."""
+    texts = sql_all(start, end)
+    if texts:
+        return expr(f"datediff({texts[1]}, {texts[0]})")
     return F.datediff(_col(end), _col(start))
 
 
 def lead_time_band(days) -> Column:
     """Band label of a business-day duration."""
+    texts = sql_all(days)
+    if texts:
+        x = texts[0]
+        branches = " ".join(f"WHEN {x} <= {edge} THEN {literal(label)}" for edge, label in BAND_EDGES)
+        return expr(f"CASE WHEN {x} IS NULL OR {x} < 0 THEN {literal(NO_DATA)} {branches} ELSE {literal(TOP_BAND)} END")
     d = _col(days)
-    expr = F.when(d.isNull() | (d < 0), F.lit(NO_DATA))
+    out = F.when(d.isNull() | (d < 0), F.lit(NO_DATA))
     for edge, label in BAND_EDGES:
-        expr = expr.when(d <= edge, F.lit(label))
-    return expr.otherwise(F.lit(TOP_BAND))
+        out = out.when(d <= edge, F.lit(label))
+    return out.otherwise(F.lit(TOP_BAND))
 
 
 def month_text(c) -> Column:
     """``yyyy-MM`` of a date."""
+    texts = sql_all(c)
+    if texts:
+        return expr(f"date_format({texts[0]}, 'yyyy-MM')")
     return F.date_format(_col(c), "yyyy-MM")
 
 
 def format_dmy(c) -> Column:
     """``dd/MM/yyyy`` text of a date."""
+    texts = sql_all(c)
+    if texts:
+        return expr(f"date_format({texts[0]}, 'dd/MM/yyyy')")
     return F.date_format(_col(c), "dd/MM/yyyy")
 
 

@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from customsflow.functions.sqltext import expr, sql_all
+
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
 
@@ -36,6 +38,9 @@ def parse_money(c, default: Decimal | None = Decimal("0")) -> Column:
 def sum_components(*cols) -> Column:
     """Sum of amounts with NULL as 0."""
     cols = cols or TAX_COMPONENTS
+    texts = sql_all(*cols)
+    if texts:
+        return expr("CAST(" + " + ".join(f"coalesce({t}, CAST(0 AS {MONEY}))" for t in texts) + f" AS {MONEY})")
     total = None
     for c in cols:
         term = F.coalesce(_col(c), F.lit(0).cast(MONEY))
@@ -45,6 +50,11 @@ def sum_components(*cols) -> Column:
 
 def amount_tier(c) -> Column:
     """FINANCIADO for [1, 25000), PECE from 25000, else SIN CLASIFICAR."""
+    texts = sql_all(c)
+    if texts:
+        x = texts[0]
+        return expr(f"CASE WHEN {x} >= {FINANCED_FROM} AND {x} < {PECE_FROM} THEN 'FINANCIADO' "
+                    f"WHEN {x} >= {PECE_FROM} THEN 'PECE' ELSE 'SIN CLASIFICAR' END")
     x = _col(c)
     return (F.when((x >= F.lit(FINANCED_FROM)) & (x < F.lit(PECE_FROM)), F.lit("FINANCIADO"))
             .when(x >= F.lit(PECE_FROM), F.lit("PECE"))

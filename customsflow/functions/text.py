@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from customsflow.functions.sqltext import expr, sql_all
+
 # Text that operators type for "no value".
 MISSING_SENTINELS = ["S/D", "NAN", "NONE"]
 
@@ -15,11 +17,17 @@ def _col(c) -> Column:
 
 def ref_key(c="reference") -> Column:
     """Shipment reference key: trimmed, upper-cased, without '/'."""
+    texts = sql_all(c)
+    if texts:
+        return expr(f"replace(upper(trim({texts[0]})), '/', '')")
     return F.replace(F.upper(F.trim(_col(c))), F.lit("/"), F.lit(""))
 
 
 def norm_text(c) -> Column:
     """Trimmed, upper-cased text (accents kept)."""
+    texts = sql_all(c)
+    if texts:
+        return expr(f"upper(trim({texts[0]}))")
     return F.upper(F.trim(_col(c)))
 
 
@@ -42,6 +50,9 @@ def blank_to_null(c) -> Column:
 def invoice_key(series="invoice_series", folio="invoice_folio") -> Column:
     """Broker invoice key: first character of the trimmed series plus the
     trimmed folio; a NULL part counts as empty."""
+    texts = sql_all(series, folio)
+    if texts:
+        return expr(f"concat_ws('', substring(trim({texts[0]}), 1, 1), trim({texts[1]}))")
     return F.concat_ws("", F.substring(F.trim(_col(series)), 1, 1), F.trim(_col(folio)))
 
 
@@ -66,11 +77,19 @@ def first_non_blank(*cols) -> Column:
 
 def expand_other(code="delay_reason", detail="delay_detail") -> Column:
     """The free-text detail replaces the catch-all reason ``OTRO``."""
+    texts = sql_all(code, detail)
+    if texts:
+        return expr(f"CASE WHEN upper(trim({texts[0]})) = 'OTRO' THEN {texts[1]} ELSE {texts[0]} END")
     return F.when(F.upper(F.trim(_col(code))) == F.lit("OTRO"), _col(detail)).otherwise(_col(code))
 
 
 def count_items(c, sep: str = ",") -> Column:
     """Items of a separated list: separators plus one, 0 when NULL or empty."""
+    texts = sql_all(c)
+    if texts and sep == ",":
+        x = texts[0]
+        return expr(f"CAST(CASE WHEN {x} IS NULL OR {x} = '' THEN 0 "
+                    f"ELSE length({x}) - length(replace({x}, ',', '')) + 1 END AS INT)")
     x = _col(c)
     return (F.when(x.isNull() | (x == F.lit("")), F.lit(0))
             .otherwise(F.length(x) - F.length(F.replace(x, F.lit(sep), F.lit(""))) + F.lit(1))).cast("int")

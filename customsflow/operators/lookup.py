@@ -107,9 +107,11 @@ def classify_goods(df: DataFrame, text_col: str, class_rules: list[Rule], catalo
     """
     text = F.col(text_col)
     cat = build_catalog(catalog).select(F.col("key").alias("_ckey"), F.col("class").alias("_cclass"))
-    hit = first_match(class_rules, {r.field: text_col for r in class_rules})
-    out = (df.withColumn("_rule", hit)
-           .withColumn("_ckey", norm_text(text))
+    # The text is trimmed and upper-cased once; every rule and the catalog key use that copy.
+    norm = {r.field: "_ckey" for r in class_rules}
+    hit = first_match(class_rules, norm, normalized=True)
+    out = (df.withColumn("_ckey", norm_text(text))
+           .withColumn("_rule", hit)
            .join(cat, "_ckey", "left"))
     rule_label = F.col("_rule")["label"]
     out = (out
@@ -117,13 +119,13 @@ def classify_goods(df: DataFrame, text_col: str, class_rules: list[Rule], catalo
            .withColumn("class_source", F.when(rule_label.isNotNull(), "rule")
                        .when(F.col("_cclass").isNotNull(), "catalog").otherwise("none"))
            .withColumn("class_priority", F.col("_rule")["priority"])
-           .drop("_rule", "_ckey", "_cclass"))
+           .drop("_rule", "_cclass"))
     if family_rules is not None:
-        fam = first_match(family_rules, {r.field: text_col for r in family_rules})
+        fam = first_match(family_rules, {r.field: "_ckey" for r in family_rules}, normalized=True)
         if family_gate:
             fam = F.when(F.col("goods_class") != F.lit(NON_PRODUCTIVE), fam)
         out = (out.withColumn("_fam", fam)
                .withColumn("family", F.col("_fam")["label"])
                .withColumn("family_priority", F.col("_fam")["priority"])
                .drop("_fam"))
-    return out
+    return out.drop("_ckey")

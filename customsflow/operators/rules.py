@@ -101,9 +101,12 @@ def _sql_field(rule: Rule, fields: dict[str, str] | None) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def rule_sql(rule: Rule, fields: dict[str, str] | None = None) -> str:
-    """SQL condition of one rule over its field (NULL for a NULL value)."""
-    v = f"upper(trim({_sql_field(rule, fields)}))"
+def rule_sql(rule: Rule, fields: dict[str, str] | None = None, normalized: bool = False) -> str:
+    """SQL condition of one rule over its field (NULL for a NULL value).
+
+    With ``normalized`` the field columns already hold trimmed, upper-cased text.
+    """
+    v = _sql_field(rule, fields) if normalized else f"upper(trim({_sql_field(rule, fields)}))"
     p = f"upper({sql_string(rule.pattern)})"
     if rule.match == "contains":
         return f"contains({v}, {p})"
@@ -114,10 +117,39 @@ def rule_sql(rule: Rule, fields: dict[str, str] | None = None) -> str:
     if rule.match == "equals":
         return f"{v} = {p}"
     if rule.match == "like":
-        return f"{v} RLIKE {sql_string(like_to_regex(rule.pattern.upper()))}"
+        return like_sql(v, rule.pattern.upper())
     raise ValueError(f"unknown match type {rule.match!r}")
 
 
+def like_sql(v: str, pattern: str) -> str:
+    """SQL for ``v LIKE pattern`` (no escape character).
+
+    Patterns made of literal segments and ``%`` become an ordered search:
+    the first segment as a prefix, each inner segment found after the
+    previous one, the last as a suffix that does not overlap them.  Greedy
+    leftmost matching is exact for such patterns and avoids regex
+    backtracking on long texts.  Patterns with ``_`` use an anchored regex.
+    """
+    if "_" in pattern:
+        return f"{v} RLIKE {sql_string(like_to_regex(pattern))}"
+    parts = pattern.split("%")
+    if len(parts) == 1:
+        return f"{v} = {sql_string(pattern)}"
+    head, inner, tail = parts[0], [p for p in parts[1:-1] if p], parts[-1]
+    conds = [f"startswith({v}, {sql_string(head)})"] if head else []
+    pos = str(len(head) + 1)
+    for seg in inner:
+        found = f"locate({sql_string(seg)}, {v}, {pos})"
+        conds.append(f"{found} > 0")
+        pos = f"({found} + {len(seg)})"
+    if tail:
+        conds.append(f"endswith({v}, {sql_string(tail)})")
+        conds.append(f"length({v}) - {len(tail)} + 1 >= {pos}")
+    else:
+        conds.append(f"length({v}) + 1 >= {pos}")
+    return "(" + " AND ".join(conds) + ")"
+
+
 def rule_condition(value: Column, match: str, pattern: str) -> Column:
     """Whether the value matches one rule (NULL for a NULL value)."""
     v = F.upper(F.trim(value))
@@ -135,7 +167,7 @@ def rule_condition(value: Column, match: str, pattern: str) -> Column:
     raise ValueError(f"unknown match type {match!r}")
 
 
-def first_match(rules: list[Rule], fields: dict[str, str] | None = None) -> Column:
+def first_match(rules: list[Rule], fields: dict[str, str] | None = None, normalized: bool = False) -> Column:
     """Struct ``(label, priority)`` of the first matching rule, NULL if none.
 
     ``fields`` maps a rule's field name to the column it tests.  The rules
@@ -144,16 +176,16 @@ def first_match(rules: list[Rule], fields: dict[str, str] | None = None) -> Colu
     if not rules:
         return F.lit(None).cast("struct<label:string,priority:int>")
     branches = " ".join(
-        f"WHEN {rule_sql(r, fields)} THEN named_struct('label', {sql_string(r.label)}, 'priority', {r.priority})"
+        f"WHEN {rule_sql(r, fields, normalized)} THEN named_struct('label', {sql_string(r.label)}, 'priority', {r.priority})"
         for r in rules)
     return F.expr(f"CASE {branches} END")
 
 
-def first_label(rules: list[Rule], fields: dict[str, str] | None = None) -> Column:
+def first_label(rules: list[Rule], fields: dict[str, str] | None = None, normalized: bool = False) -> Column:
     """Label of the first matching rule, NULL if none."""
     if not rules:
         return F.lit(None).cast("string")
-    branches = " ".join(f"WHEN {rule_sql(r, fields)} THEN {sql_string(r.label)}" for r in rules)
+    branches = " ".join(f"WHEN {rule_sql(r, fields, normalized)} THEN {sql_string(r.label)}" for r in rules)
     return F.expr(f"CASE {branches} END")
 
 
@@ -162,7 +194,7 @@ def first_label(rules: list[Rule], fields: dict[str, str] | None = None) -> Colu
 _MATCH_CHUNK = 20
 
 
-def all_matches(rules: list[Rule], fields: dict[str, str] | None = None) -> Column:
+def all_matches(rules: list[Rule], fields: dict[str, str] | None = None, normalized: bool = False) -> Column:
     """Array of the priorities of every matching rule, in priority order."""
     if not rules:
         return F.array().cast("array<int>")
@@ -170,10 +202,19 @@ def all_matches(rules: list[Rule], fields: dict[str, str] | None = None) -> Colu
     for i in range(0, len(rules), _MATCH_CHUNK):
         part = rules[i:i + _MATCH_CHUNK]
         chunks.append("array_compact(array(" + ", ".join(
-            f"CASE WHEN {rule_sql(r, fields)} THEN {r.priority} END" for r in part) + "))")
+            f"CASE WHEN {rule_sql(r, fields, normalized)} THEN {r.priority} END" for r in part) + "))")
     return F.expr(chunks[0] if len(chunks) == 1 else "concat(" + ", ".join(chunks) + ")")
 
 
+def with_normalized(df: DataFrame, rules: list[Rule], prefix: str = "_n_") -> tuple[DataFrame, dict[str, str]]:
+    """Adds one trimmed, upper-cased copy of each field the rules test, so a
+    row's value is normalised once rather than once per rule.  Returns the
+    frame and the field-to-column map for ``normalized=True`` matching."""
+    fields = sorted({r.field for r in rules})
+    mapping = {f: f"{prefix}{f}" for f in fields}
+    return df.withColumns({mapping[f]: F.upper(F.trim(F.col(f))) for f in fields}), mapping
+
+
 def labels(rules: list[Rule]) -> list[str]:
     """Distinct labels in first-appearance order."""
     seen = []

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from customsflow.functions.dates import month_text
+from customsflow.functions.sqltext import expr, literal, quote
 from customsflow.functions.text import is_amended, ref_key
 from customsflow.operators.rules import first_label, load_rules
 from customsflow.plans import lead_time as LT
@@ -35,19 +36,17 @@ MAX_MONTHS = 1200
 
 def on_time(channel="channel", days="entry_to_crossing") -> Column:
     """Target mode: entry-to-crossing within the channel's target; NULL is late."""
-    ch, d = F.col(channel), F.col(days)
-    target = F.when(ch.isin(*FAST_CHANNELS), F.lit(FAST_TARGET)).otherwise(F.lit(DEFAULT_TARGET))
-    return F.coalesce(d <= target, F.lit(False))
+    fast = ", ".join(literal(c) for c in FAST_CHANNELS)
+    return expr(f"coalesce({quote(days)} <= CASE WHEN {quote(channel)} IN ({fast}) THEN {FAST_TARGET} "
+                f"ELSE {DEFAULT_TARGET} END, false)")
 
 
 def kpi_base(report: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Report rows with month, reference key, on-time flag (and legal entity)."""
-    out = (report.withColumn("month", month_text("pay_date"))
-           .withColumn("ref_key", ref_key("reference"))
-           .withColumn("on_time", on_time()))
+    cols = {"month": month_text("pay_date"), "ref_key": ref_key("reference"), "on_time": on_time()}
     if rules is not None:
-        out = out.withColumn("entity", first_label(load_rules(rules, "entity")))
-    return out
+        cols["entity"] = first_label(load_rules(rules, "entity"))
+    return report.withColumns(cols)
 
 
 def _months(df: DataFrame) -> list[str]:
@@ -240,6 +239,19 @@ def kpi_pack(report: DataFrame, rules: DataFrame, shipments: DataFrame | None =
     return pack
 
 
+def write_tables(tables: dict[str, DataFrame], path: str, parallel: int = 4) -> None:
+    """Write each table under ``path/<name>``; the writes are independent Spark
+    jobs, submitted from a few threads so they share the cluster."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, df = item
+        df.write.mode("overwrite").parquet(f"{path}/{name}")
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(write, tables.items()))
+
+
 def pack_index(pack: dict[str, DataFrame]) -> DataFrame:
     """One row per KPI table of a pack with its row count (a long-form summary)."""
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
@@ -336,7 +348,6 @@ def kpi_pack_from_tables(spark: SparkSession, tables_dir: str, start=LT.DEFAULT_
                     start, end)
     if report.isEmpty():
         log.warning("the lead-time report has no rows for the requested period")
-    for name, df in pack.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    write_tables(pack, out)
     written = {name: spark.read.parquet(f"{out}/{name}") for name in pack}
     return pack_index(written)

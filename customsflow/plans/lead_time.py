@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from customsflow.functions import dates as D
+from customsflow.functions.sqltext import sql_of
 from customsflow.functions.text import expand_other, ref_key
 from customsflow.operators import lookup
 from customsflow.operators.rules import first_label, load_rules
@@ -47,7 +48,7 @@ def lead_time_band_counts(shipments: DataFrame, rules: DataFrame) -> DataFrame:
     rows = (with_pay_date(shipments.select("reference", "branch", "entry_date", "payment_date",
                                            "partner_payment_date"))
             .filter(F.col("pay_date").isNotNull()))
-    bd = D.business_days(D.parse_date("entry_date"), F.col("pay_date"))
+    bd = D.business_days(D.parse_date("entry_date"), "pay_date")
     return (rows.select(D.month_text("pay_date").alias("month"),
                         channel_expr(rules).alias("channel"),
                         D.lead_time_band(bd).alias("band"),
@@ -61,11 +62,11 @@ def report_rows(shipments: DataFrame, entry_goods: DataFrame, catalog: DataFrame
     """Shipment rows paid in [start, end] with ``pay_date``, resolved goods, class and family."""
     require_columns(shipments, REPORT_REQUIRED, "shipments")
     rows = with_pay_date(shipments.select(*REPORT_REQUIRED))
-    cond = F.col("pay_date").isNotNull()
+    cond = "pay_date IS NOT NULL"
     if start is not None:
-        cond = cond & (F.col("pay_date") >= F.lit(start))
+        cond += f" AND pay_date >= DATE'{start.isoformat()}'"
     if end is not None:
-        cond = cond & (F.col("pay_date") <= F.lit(end))
+        cond += f" AND pay_date <= DATE'{end.isoformat()}'"
     resolved = lookup.resolve_goods(rows.filter(cond), entry_goods)
     return lookup.classify_goods(resolved, "goods_final", load_rules(rules, "goods_class"), catalog,
                                  load_rules(rules, "goods_family"))
@@ -87,7 +88,7 @@ def lead_time_report(shipments: DataFrame, entry_goods: DataFrame, catalog: Data
     delivery = D.parse_date("delivery_date")
     stamp = D.parse_date("stamp_date")
     receipt = D.parse_date("billing_receipt_date")
-    e2p = D.business_days(entry, F.col("pay_date"))
+    e2p = D.business_days(entry, "pay_date")
     return classified.select(
         "reference", "declaration", "branch",
         channel_expr(rules).alias("channel"),
@@ -97,7 +98,8 @@ def lead_time_report(shipments: DataFrame, entry_goods: DataFrame, catalog: Data
         D.lead_time_band(e2p).alias("payment_band"),
         D.elapsed_business_days(entry, crossing).alias("entry_to_crossing"),
         D.calendar_days(crossing, delivery).alias("crossing_to_delivery"),
-        F.when(entry.isNull(), F.lit(0)).otherwise(D.business_days(entry, stamp)).alias("entry_to_invoice"),
+        F.expr(f"CASE WHEN {sql_of(entry)} IS NULL THEN 0 ELSE {sql_of(D.business_days(entry, stamp))} END")
+        .alias("entry_to_invoice"),
         D.business_days(receipt, stamp).alias("billing_days"),
     )
 

@@ -20,7 +20,7 @@ from customsflow.functions.money import parse_money
 from customsflow.functions.text import is_missing, partner_prefix, ref_key
 from customsflow.operators.rules import first_label, load_rules
 from customsflow.plans import ledger as L
-from customsflow.session import run_dir
+from customsflow.session import run_dir, work_dir
 from customsflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -206,7 +206,11 @@ def reconciled_ledger(ledger: DataFrame, portal: DataFrame, docs: DataFrame) ->
     documents = document_table(docs)
     overlaid = portal_overlay(ledger, first_portal_row(portal)).select(*BASE_COLUMNS)
     filled = document_fill(overlaid, documents)
-    propagated = declaration_propagation(filled)
+    # The propagated ledger feeds both the member search and the repair:
+    # checkpoint it once (to the shared checkpoint folder) rather than
+    # computing the chain twice.
+    work_dir(ledger.sparkSession)
+    propagated = declaration_propagation(filled).checkpoint(eager=True)
     matches = document_matches(incomplete_partner_rows(propagated), docs)
     return repair(propagated, matches, documents).select(*RECONCILED_COLUMNS)
 

@@ -156,9 +156,19 @@ def snapshot_key_history(snapshots: DataFrame, choice: DataFrame | None = None)
                  F.max(F.struct("file_rank", "row_no", "status"))["status"].alias("last_status")))
 
 
+def fixed_choice(snapshots: DataFrame, max_sheets: int = 1000) -> DataFrame:
+    """The key choice computed once and kept as a small literal table (one row
+    per sheet), so several outputs reuse it instead of recomputing it."""
+    rows = dedup_key_choice(snapshots).limit(max_sheets + 1).collect()
+    if len(rows) > max_sheets:
+        raise ValueError(f"more than {max_sheets} sheets in one consolidation")
+    return snapshots.sparkSession.createDataFrame(
+        [tuple(r) for r in rows], "sheet string, candidate_no int, key_columns array<string>")
+
+
 def consolidation_set(snapshots: DataFrame) -> dict[str, DataFrame]:
     """The named result set written per run: consolidated rows, duplicates, summary."""
-    choice = dedup_key_choice(snapshots)
+    choice = fixed_choice(snapshots)
     return {"consolidated": consolidate(snapshots, choice),
             "duplicates": snapshot_duplicates(snapshots, choice),
             "summary": consolidation_summary(snapshots, choice)}
@@ -166,12 +176,16 @@ def consolidation_set(snapshots: DataFrame) -> dict[str, DataFrame]:
 
 def write_consolidation(snapshots: DataFrame, path: str) -> dict[str, str]:
     """Write each table of the set partitioned by sheet; returns the table paths."""
-    out = {}
-    for name, df in consolidation_set(snapshots).items():
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, df = item
         target = f"{path}/{name}"
         df.write.mode("overwrite").partitionBy("sheet").parquet(target)
-        out[name] = target
-    return out
+        return name, target
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        return dict(pool.map(write, consolidation_set(snapshots).items()))
 
 
 def snapshots_from_workbooks(spark: SparkSession, folder: str, order: list[str] | None = None,

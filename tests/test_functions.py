@@ -124,3 +124,16 @@ def test_first_match_wins_over_longer_rule(spark):
              Rule(3, "goods", "like", "%TAPÓN%", "Z")]
     got = one(spark, first_match(rules), [("red bolt",), (" tapón rojo",), ("tapon",), (None,)], "goods string")
     assert [None if g is None else (g.label, g.priority) for g in got] == [("X", 1), ("Z", 3), None, None]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="AB%", min_size=1, max_size=6), min_size=1, max_size=8),
+       st.lists(st.text(alphabet="AB", max_size=8), min_size=1, max_size=30))
+def test_like_without_regex_equals_spark_like(spark, patterns, texts):
+    from customsflow.operators.rules import like_sql
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    cols = []
+    for i, p in enumerate(patterns):
+        cols += [F.expr(like_sql("v", p)).alias(f"a{i}"), F.col("v").like(p).alias(f"b{i}")]
+    for row in df.select(*cols).collect():
+        assert all(bool(row[f"a{i}"]) == bool(row[f"b{i}"]) for i in range(len(patterns)))
