@@ -134,6 +134,14 @@ def sort_ledger(ledger: DataFrame) -> DataFrame:
                           F.col("operation").asc_nulls_first())
 
 
+def write_ledger(ledger: DataFrame, path: str) -> None:
+    """Write the ledger as one result per month, each sorted by reference and
+    operation; only the months present are replaced.  The sort is range
+    partitioned, so a large month is written by many tasks in order."""
+    (sort_ledger(ledger)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+
+
 def unmatched_payment_keys(shipments: DataFrame, payments: DataFrame) -> DataFrame:
     """Cost lines whose invoice key matches no shipment, grouped by key."""
     keys = (shipments.select(invoice_key().alias("invoice_key"))

@@ -125,8 +125,7 @@ def client_exposure(statement: DataFrame) -> DataFrame:
 def write_statements(statement: DataFrame, path: str) -> None:
     """One output per client and class (Parquet partitions); an empty class
     still leaves a readable table with its schema."""
-    (statement.repartition("client", "class")
-     .sortWithinPartitions(*statement_order())
+    (statement.orderBy(F.col("client").asc_nulls_first(), F.col("class").asc_nulls_first(), *statement_order())
      .write.mode("overwrite").partitionBy("client", "class").parquet(path))
 
 

@@ -215,6 +215,14 @@ def reconciled_ledger(ledger: DataFrame, portal: DataFrame, docs: DataFrame) ->
     return repair(propagated, matches, documents).select(*RECONCILED_COLUMNS)
 
 
+def write_reconciled(reconciled: DataFrame, path: str) -> int:
+    """Write the reconciled ledger as one result per month (sorted by
+    reference) and report how many partner rows remain incomplete."""
+    (reconciled.orderBy(F.col("month").asc_nulls_first(), F.col("reference").asc_nulls_first())
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+    return still_incomplete(reconciled.sparkSession.read.parquet(path))
+
+
 def still_incomplete(reconciled: DataFrame) -> int:
     """Count of partner rows still missing a field after repair (logged)."""
     n = reconciled.filter(incomplete_condition()).count()

@@ -21,11 +21,10 @@ def write_report(tables: dict[str, DataFrame], path: str, fmt: str = "parquet",
 
 def write_partitioned(df: DataFrame, by: list[str], path: str, sort_by: list[str] | None = None,
                       mode: str = "overwrite") -> None:
-    """One output folder per value of ``by`` (rows of a key written together,
-    sorted within); only the keys present are replaced."""
-    data = df.repartition(*by)
-    if sort_by:
-        data = data.sortWithinPartitions(*sort_by)
+    """One output folder per value of ``by``, rows in ``sort_by`` order within
+    it; only the keys present are replaced.  Rows are range partitioned on
+    (by, sort_by), so a key holding many rows is written by several tasks."""
+    data = df.orderBy(*by, *(sort_by or []))
     (data.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
 
 
