@@ -141,19 +141,35 @@ def consolidation_summary(snapshots: DataFrame, choice: DataFrame | None = None)
 
 
 def snapshot_key_history(snapshots: DataFrame, choice: DataFrame | None = None) -> DataFrame:
-    """How each key moved through the weekly files: counts, ranks, status changes."""
+    """How each key moved through the weekly files: counts, ranks, status changes.
+
+    Status changes are counted without a window over a whole key: rows are
+    compared with their predecessor inside each (key, file) chunk, and each
+    chunk's first status with the previous chunk's last status in a small
+    table of one row per chunk.  A key seen in many files never lands whole
+    in one task.
+    """
     choice = choice if choice is not None else dedup_key_choice(snapshots)
-    keyed = with_key(snapshots, choice).filter(F.col("key_parts").isNotNull())
-    w = Window.partitionBy("sheet", "key_parts").orderBy("file_rank", "row_no")
-    st = F.upper(F.trim("status"))
-    prev = F.lag(st).over(w)
-    first = F.row_number().over(w) == 1
-    changes = keyed.withColumn("_chg", F.when(~first & ~st.eqNullSafe(prev), F.lit(1)).otherwise(F.lit(0)))
-    return (changes.groupBy("sheet", "key_parts")
-            .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("file_rank").alias("files"),
+    keyed = (with_key(snapshots, choice).filter(F.col("key_parts").isNotNull())
+             .withColumn("_st", F.upper(F.trim("status"))))
+    key = ["sheet", "key_parts"]
+    in_file = Window.partitionBy(*key, "file_rank").orderBy("row_no")
+    prev = F.lag("_st").over(in_file)
+    inner = keyed.withColumn("_chg", F.when(F.row_number().over(in_file) > 1,
+                                            (~F.col("_st").eqNullSafe(prev)).cast("int")).otherwise(F.lit(0)))
+    chunks = (inner.groupBy(*key, "file_rank")
+              .agg(F.count(F.lit(1)).alias("_rows"), F.sum("_chg").alias("_inner"),
+                   F.min(F.struct("row_no", F.col("_st").alias("s")))["s"].alias("_first"),
+                   F.max(F.struct("row_no", F.col("_st").alias("s"), F.col("status").alias("raw"))).alias("_last")))
+    across = Window.partitionBy(*key).orderBy("file_rank")
+    prev_last = F.lag(F.col("_last")["s"]).over(across)
+    edges = chunks.withColumn("_edge", F.when(F.row_number().over(across) > 1,
+                                              (~F.col("_first").eqNullSafe(prev_last)).cast("int")).otherwise(F.lit(0)))
+    return (edges.groupBy(*key)
+            .agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("files"),
                  F.min("file_rank").alias("first_rank"), F.max("file_rank").alias("last_rank"),
-                 F.sum("_chg").cast("bigint").alias("status_changes"),
-                 F.max(F.struct("file_rank", "row_no", "status"))["status"].alias("last_status")))
+                 (F.sum("_inner") + F.sum("_edge")).cast("bigint").alias("status_changes"),
+                 F.max(F.struct("file_rank", F.col("_last")["raw"].alias("raw")))["raw"].alias("last_status")))
 
 
 def fixed_choice(snapshots: DataFrame, max_sheets: int = 1000) -> DataFrame:
