@@ -43,11 +43,13 @@ JOBS: dict[str, Job] = {
     "lead_time_quantiles": kpis.lead_time_quantiles_from_tables,
     "approx_monthly_references": kpis.approx_monthly_references_from_tables,
     "kpi_pack": kpis.kpi_pack_from_tables,
+    "stage_lead_times": kpis.stage_lead_times_from_tables,
     # layouts
     "customs_layout": layout.customs_layout_from_tables,
     "container_layout": layout.container_layout_from_tables,
     "packaging_parse": layout.packaging_parse_from_tables,
     "tax_tiers": layout.tax_tiers_from_tables,
+    "container_type_summary": layout.container_type_summary_from_tables,
     "pending_periods": incremental.pending_periods_from_tables,
     # expense ledger
     "third_party_costs": ledger.third_party_costs_from_tables,
@@ -77,6 +79,7 @@ JOBS: dict[str, Job] = {
     "statement_summary": receivables.statement_summary_from_tables,
     "statement_header": receivables.statement_header_from_tables,
     "client_exposure": receivables.client_exposure_from_tables,
+    "receivables_aging_buckets": receivables.receivables_aging_buckets_from_tables,
     # tracking snapshots
     "dedup_key_choice": snapshots.dedup_key_choice_from_tables,
     "consolidate_snapshots": snapshots.consolidate_snapshots_from_tables,

@@ -216,6 +216,21 @@ def approx_monthly_references(report: DataFrame, rsd: float = 0.01) -> DataFrame
                  F.approx_count_distinct("ref_key", rsd).alias("approx_refs")))
 
 
+# Lead-time stages of the report, in process order.
+STAGES = ["entry_to_payment", "entry_to_crossing", "crossing_to_delivery", "entry_to_invoice", "billing_days"]
+
+
+def stage_lead_times(report: DataFrame) -> DataFrame:
+    """Per payment month, trimmed branch and stage: how many rows carry the
+    stage's duration, their mean and their maximum (NULL durations skipped)."""
+    base = kpi_base(report).withColumn("branch", F.trim("branch")).filter(F.col("branch").isNotNull())
+    stages = F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("days")) for s in STAGES]))
+    return (base.select("month", "branch", stages.alias("_s"))
+            .groupBy("month", "branch", F.col("_s.stage").alias("stage"))
+            .agg(F.count("_s.days").alias("rows"), F.avg("_s.days").alias("avg_days"),
+                 F.max("_s.days").alias("max_days")))
+
+
 def kpi_pack(report: DataFrame, rules: DataFrame, shipments: DataFrame | None = None,
              entry_goods: DataFrame | None = None, catalog: DataFrame | None = None,
              start=LT.DEFAULT_START, end=LT.DEFAULT_END) -> dict[str, DataFrame]:
@@ -333,6 +348,10 @@ def approx_monthly_references_from_tables(spark, tables_dir, start=LT.DEFAULT_ST
     return approx_monthly_references(_report(spark, tables_dir, start, end))
 
 
+def stage_lead_times_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+    return stage_lead_times(_report(spark, tables_dir, start, end))
+
+
 def kpi_pack_from_tables(spark: SparkSession, tables_dir: str, start=LT.DEFAULT_START, end=LT.DEFAULT_END,
                          output_dir: str | None = None) -> DataFrame:
     """Persist the report once, write every KPI table beside it, return the index.

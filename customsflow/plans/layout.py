@@ -103,6 +103,20 @@ def tax_tiers(shipments: DataFrame) -> DataFrame:
         "pece_share", F.when(total == 0, F.lit(0.0)).otherwise((pece / total).cast("double")))
 
 
+def container_type_summary(containers: DataFrame) -> DataFrame:
+    """Per month, kind and container type of the container tables: layout rows,
+    containers listed, containers stated in the packaging text, and rows whose
+    two counts disagree (unparsed packaging under a NULL type)."""
+    return (containers.groupBy("month", "kind", "container_type")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("container_count").cast("bigint").alias("containers"),
+                 F.sum("packaged_count").cast("bigint").alias("packaged"),
+                 F.count(F.when(F.col("count_mismatch"), F.lit(1))).alias("mismatches")))
+
+
+def container_type_summary_from_tables(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
+    return container_type_summary(container_layout_from_tables(spark, tables_dir, month))
+
+
 def customs_layout_from_tables(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
     return customs_layout(read_table(spark, tables_dir, "shipments"), read_table(spark, tables_dir, "entry_goods"),
                           read_table(spark, tables_dir, "goods_rules"), month).select(*LAYOUT_COLUMNS)

@@ -122,6 +122,29 @@ def client_exposure(statement: DataFrame) -> DataFrame:
                  F.max(F.when(F.col("status") == OVERDUE, F.col("days_overdue"))).cast("int").alias("oldest_overdue_days")))
 
 
+# Ageing buckets by days past due (upper edge inclusive); current and undated
+# invoices have their own buckets.
+AGING_BUCKETS = [(30, "1-30"), (60, "31-60"), (90, "61-90")]
+OLDEST_BUCKET = "91+"
+
+
+def aging_bucket(days="days_overdue") -> Column:
+    d = F.col(days)
+    out = F.when(d.isNull(), F.lit(UNDATED)).when(d < 0, F.lit(CURRENT)).when(d == 0, F.lit("0"))
+    for edge, label in AGING_BUCKETS:
+        out = out.when(d <= edge, F.lit(label))
+    return out.otherwise(F.lit(OLDEST_BUCKET))
+
+
+def receivables_aging_buckets(statement: DataFrame) -> DataFrame:
+    """Per client (trimmed, upper-cased) and ageing bucket of the invoiced
+    statement rows: invoices and balance (NULL as 0)."""
+    zero = F.lit(0).cast("decimal(18,2)")
+    return (statement.groupBy(F.upper(F.trim("client")).alias("client_key"), aging_bucket().alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 F.sum(F.coalesce(F.col("balance"), zero)).cast(MONEY_SUM).alias("balance")))
+
+
 def write_statements(statement: DataFrame, path: str) -> None:
     """One output per client and class (Parquet partitions); an empty class
     still leaves a readable table with its schema."""
@@ -153,5 +176,9 @@ def statement_header_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     return statement_header(read_table(spark, tables_dir, "receivables"))
 
 
+def receivables_aging_buckets_from_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return receivables_aging_buckets(account_statement_from_tables(spark, tables_dir, as_of))
+
+
 def client_exposure_from_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return client_exposure(account_statement_from_tables(spark, tables_dir, as_of))
