@@ -21,8 +21,7 @@ statement AS (
     SELECT client, class, invoice_no, reference, invoice_date, credit_days, CAST(due_date AS DATE) AS due_date,
            days_overdue, status_ AS status, alert, shown_days, balance,
            CASE WHEN balance IS NOT NULL THEN CAST(sum(balance) OVER (
-               PARTITION BY client, class ORDER BY invoice_date ASC NULLS LAST, invoice_no ASC NULLS FIRST,
-               balance ASC NULLS FIRST, reference ASC NULLS FIRST, credit_days ASC NULLS FIRST
+               PARTITION BY client, class ORDER BY invoice_date, invoice_no, balance, reference, credit_days
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) END AS running_balance
     FROM aged
 )

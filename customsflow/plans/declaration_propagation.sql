@@ -93,20 +93,20 @@ filled AS (
 w_payment_date AS (
     SELECT k, payment_date AS v FROM (SELECT *, upper(trim(declaration)) AS k FROM filled) x
     WHERE k IS NOT NULL AND k <> '' AND payment_date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY k ORDER BY reference DESC NULLS LAST, operation DESC NULLS LAST,
-        invoice_date DESC NULLS LAST, invoice_no DESC NULLS LAST, total DESC NULLS LAST, payment_date DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY k ORDER BY reference DESC NULLS FIRST, operation DESC NULLS FIRST,
+        invoice_date DESC NULLS FIRST, invoice_no DESC NULLS FIRST, total DESC NULLS FIRST, payment_date DESC) = 1
 ),
 w_goods AS (
     SELECT k, goods AS v FROM (SELECT *, upper(trim(declaration)) AS k FROM filled) x
     WHERE k IS NOT NULL AND k <> '' AND goods IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY k ORDER BY reference DESC NULLS LAST, operation DESC NULLS LAST,
-        invoice_date DESC NULLS LAST, invoice_no DESC NULLS LAST, total DESC NULLS LAST, goods DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY k ORDER BY reference DESC NULLS FIRST, operation DESC NULLS FIRST,
+        invoice_date DESC NULLS FIRST, invoice_no DESC NULLS FIRST, total DESC NULLS FIRST, goods DESC) = 1
 ),
 w_supplier AS (
     SELECT k, supplier AS v FROM (SELECT *, upper(trim(declaration)) AS k FROM filled) x
     WHERE k IS NOT NULL AND k <> '' AND supplier IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY k ORDER BY reference DESC NULLS LAST, operation DESC NULLS LAST,
-        invoice_date DESC NULLS LAST, invoice_no DESC NULLS LAST, total DESC NULLS LAST, supplier DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY k ORDER BY reference DESC NULLS FIRST, operation DESC NULLS FIRST,
+        invoice_date DESC NULLS FIRST, invoice_no DESC NULLS FIRST, total DESC NULLS FIRST, supplier DESC) = 1
 ),
 propagated AS (
     SELECT f.month, f.reference, f.declaration, f.operation, f.invoice_date, f.invoice_no, f.uuid,

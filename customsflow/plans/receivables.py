@@ -62,9 +62,9 @@ def _invoiced(receivables: DataFrame) -> DataFrame:
 def statement_order() -> list[Column]:
     """Row order within a client and class: invoice date (undated last), then
     invoice number and balance, with the reference and credit days as tie-breaks."""
-    return [F.col("invoice_date").asc_nulls_last(), F.col("invoice_no").asc_nulls_first(),
-            F.col("balance").asc_nulls_first(), F.col("reference").asc_nulls_first(),
-            F.col("credit_days").asc_nulls_first()]
+    return [F.col("invoice_date").asc_nulls_last(), F.col("invoice_no").asc_nulls_last(),
+            F.col("balance").asc_nulls_last(), F.col("reference").asc_nulls_last(),
+            F.col("credit_days").asc_nulls_last()]
 
 
 def account_statement(receivables: DataFrame, rules: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -100,7 +100,7 @@ def statement_header(receivables: DataFrame) -> DataFrame:
     rows = (_invoiced(receivables).filter(F.col("client").isNotNull())
             .withColumn("_d", D.parse_date("invoice_date"))
             .withColumn("_undated", F.col("_d").isNull()))
-    order = [F.col("_undated"), F.col("_d"), F.col("invoice_no")]
+    order = [F.col("_undated"), F.col("_d"), F.col("invoice_no").isNull(), F.col("invoice_no")]
     return (rows.groupBy(F.upper(F.trim("client")).alias("client_key"))
             .agg(F.min(F.struct(*order, F.col("client").alias("v")))["v"].alias("client_name"),
                  F.min(F.when(F.col("credit_days").isNotNull(),

@@ -107,14 +107,17 @@ PROPAGATION_ORDER = ("reference", "operation", "invoice_date", "invoice_no", "to
 def declaration_propagation(base: DataFrame, fields=PROPAGATED_FIELDS, order=PROPAGATION_ORDER) -> DataFrame:
     """Per declaration key, the last non-NULL value of each field overwrites every row.
 
-    "Last" follows ``order`` (NULLs first), ties broken by the greatest value.
+    "Last" follows ``order`` ascending with NULLs after values, ties broken by
+    the greatest value.
     The per-key winners come from an aggregate, which combines map-side, and
     are joined back; rows without a key are left as they are.
     """
     key = F.upper(F.trim("declaration"))
     keyed = base.withColumn("_dk", F.when(key != F.lit(""), key))
+    # Each order column contributes (is NULL, value): NULLs sort after values.
+    sort_key = [x for o in order for x in (F.col(o).isNull().alias(f"_n_{o}"), F.col(o))]
     winners = keyed.filter(F.col("_dk").isNotNull()).groupBy("_dk").agg(*[
-        F.max(F.when(F.col(f).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(f).alias("v"))))["v"]
+        F.max(F.when(F.col(f).isNotNull(), F.struct(*sort_key, F.col(f).alias("v"))))["v"]
         .alias(f"_w_{f}") for f in fields])
     j = keyed.join(winners, "_dk", "left")
     out = j.select(*[F.coalesce(F.col(f"_w_{c}"), F.col(c)).alias(c) if c in fields else F.col(c)
@@ -173,7 +176,7 @@ def document_matches(incomplete: DataFrame, docs: DataFrame) -> DataFrame:
             .agg(F.min("kind_no").alias("_k")))
     kinds = F.array(*[F.lit(k) for k in MATCH_KINDS])
     w = Window.partitionBy("reference", "uuid", "invoice_no").orderBy(
-        F.col("archive").asc_nulls_first(), F.col("member_no").asc_nulls_first(), F.col("path"))
+        F.col("archive").asc_nulls_last(), F.col("member_no").asc_nulls_last(), F.col("path").asc_nulls_last())
     return best.select("reference", "uuid", "invoice_no", "path", "archive", "member_no",
                        F.element_at(kinds, F.col("_k") + F.lit(1)).alias("matched_on"),
                        F.row_number().over(w).cast("int").alias("rank"))

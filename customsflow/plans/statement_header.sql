@@ -4,9 +4,8 @@ WITH rows_ AS (
     FROM receivables WHERE upper(trim(status)) = 'FACTURADA' AND client IS NOT NULL
 ),
 ordered AS (
-    SELECT *, row_number() OVER (PARTITION BY client_key ORDER BY d IS NULL, d NULLS FIRST, invoice_no NULLS FIRST, client) AS rn,
-           row_number() OVER (PARTITION BY client_key ORDER BY credit_days IS NULL, d IS NULL, d NULLS FIRST,
-                              invoice_no NULLS FIRST, credit_days) AS rc
+    SELECT *, row_number() OVER (PARTITION BY client_key ORDER BY d, invoice_no, client) AS rn,
+           row_number() OVER (PARTITION BY client_key ORDER BY credit_days IS NULL, d, invoice_no, credit_days) AS rc
     FROM rows_
 )
 SELECT client_key, max(CASE WHEN rn = 1 THEN client END) AS client_name,
