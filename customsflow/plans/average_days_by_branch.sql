@@ -13,7 +13,7 @@ coarse AS (
 ),
 paid AS (
     SELECT *, (CASE WHEN upper(trim(branch)) = 'CORRESPONSALIAS' THEN partner_payment_date ELSE payment_date END) AS pay_date FROM shipments
-    WHERE (CASE WHEN upper(trim(branch)) = 'CORRESPONSALIAS' THEN partner_payment_date ELSE payment_date END) IS NOT NULL AND (CASE WHEN upper(trim(branch)) = 'CORRESPONSALIAS' THEN partner_payment_date ELSE payment_date END) BETWEEN DATE '2025-01-01' AND DATE '2026-12-31' 
+    WHERE (CASE WHEN upper(trim(branch)) = 'CORRESPONSALIAS' THEN partner_payment_date ELSE payment_date END) IS NOT NULL  
 ),
 resolved AS (
     SELECT s.*,

@@ -29,6 +29,9 @@ FAST_TARGET = 3
 DEFAULT_TARGET = 5
 ALL_BRANCHES = "TODAS"
 CLIENT_PARTY = "CLIENTE"
+# KPI runs cover every payment month unless a period is given.
+KPI_START = None
+KPI_END = None
 # Payment months in one KPI run are bounded by the calendar; a grid over
 # more months than this is refused rather than built.
 MAX_MONTHS = 1200
@@ -125,7 +128,7 @@ def delay_matrix(reasons: DataFrame) -> DataFrame:
 
 
 def amendment_count(shipments: DataFrame, entry_goods: DataFrame, catalog: DataFrame, rules: DataFrame,
-                    start=LT.DEFAULT_START, end=LT.DEFAULT_END) -> DataFrame:
+                    start=KPI_START, end=KPI_END) -> DataFrame:
     """Distinct references with an amended declaration among the report's rows."""
     rows = LT.with_pay_date(shipments.select("reference", "branch", "payment_date", "partner_payment_date",
                                              "declaration_code"))
@@ -233,7 +236,7 @@ def stage_lead_times(report: DataFrame) -> DataFrame:
 
 def kpi_pack(report: DataFrame, rules: DataFrame, shipments: DataFrame | None = None,
              entry_goods: DataFrame | None = None, catalog: DataFrame | None = None,
-             start=LT.DEFAULT_START, end=LT.DEFAULT_END) -> dict[str, DataFrame]:
+             start=KPI_START, end=KPI_END) -> dict[str, DataFrame]:
     """All KPI tables of the deck from one (persisted) report."""
     reasons = delay_reasons(report)
     pack = {
@@ -279,7 +282,7 @@ def pack_index(pack: dict[str, DataFrame]) -> DataFrame:
 
 # ---- entry points over a folder of tables --------------------------------
 
-def _report(spark: SparkSession, tables_dir: str, start=LT.DEFAULT_START, end=LT.DEFAULT_END) -> DataFrame:
+def _report(spark: SparkSession, tables_dir: str, start=KPI_START, end=KPI_END) -> DataFrame:
     return LT.lead_time_report_from_tables(spark, tables_dir, start, end)
 
 
@@ -287,72 +290,72 @@ def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "goods_rules")
 
 
-def operations_by_entity_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def operations_by_entity_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return operations_by_entity(_report(spark, tables_dir, start, end), _rules(spark, tables_dir))
 
 
-def operations_by_branch_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def operations_by_branch_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return operations_by_branch(_report(spark, tables_dir, start, end))
 
 
-def operations_by_family_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def operations_by_family_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return operations_by_family(_report(spark, tables_dir, start, end))
 
 
-def operations_by_port_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def operations_by_port_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return operations_by_port(_report(spark, tables_dir, start, end), _rules(spark, tables_dir))
 
 
-def delay_reasons_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def delay_reasons_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return delay_reasons(_report(spark, tables_dir, start, end))
 
 
-def delay_matrix_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def delay_matrix_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return delay_matrix(delay_reasons(_report(spark, tables_dir, start, end)))
 
 
-def amendment_count_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def amendment_count_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return amendment_count(read_table(spark, tables_dir, "shipments"), read_table(spark, tables_dir, "entry_goods"),
                            read_table(spark, tables_dir, "goods_catalog"), _rules(spark, tables_dir), start, end)
 
 
-def average_days_by_entity_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def average_days_by_entity_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return average_days_by_entity(_report(spark, tables_dir, start, end), _rules(spark, tables_dir))
 
 
-def average_days_by_branch_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def average_days_by_branch_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return average_days_by_branch(_report(spark, tables_dir, start, end))
 
 
-def rows_per_month_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def rows_per_month_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return rows_per_month(_report(spark, tables_dir, start, end))
 
 
-def on_time_rate_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def on_time_rate_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return on_time_rate(_report(spark, tables_dir, start, end))
 
 
-def delayed_breakdown_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def delayed_breakdown_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return delayed_breakdown(_report(spark, tables_dir, start, end))
 
 
-def client_lead_time_scorecard_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def client_lead_time_scorecard_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return client_lead_time_scorecard(_report(spark, tables_dir, start, end))
 
 
-def lead_time_quantiles_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def lead_time_quantiles_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return lead_time_quantiles(_report(spark, tables_dir, start, end))
 
 
-def approx_monthly_references_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def approx_monthly_references_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return approx_monthly_references(_report(spark, tables_dir, start, end))
 
 
-def stage_lead_times_from_tables(spark, tables_dir, start=LT.DEFAULT_START, end=LT.DEFAULT_END):
+def stage_lead_times_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
     return stage_lead_times(_report(spark, tables_dir, start, end))
 
 
-def kpi_pack_from_tables(spark: SparkSession, tables_dir: str, start=LT.DEFAULT_START, end=LT.DEFAULT_END,
+def kpi_pack_from_tables(spark: SparkSession, tables_dir: str, start=KPI_START, end=KPI_END,
                          output_dir: str | None = None) -> DataFrame:
     """Persist the report once, write every KPI table beside it, return the index.
 
