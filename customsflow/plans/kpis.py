@@ -7,7 +7,6 @@ distinct reference keys (trimmed, upper-cased, without '/').
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
