@@ -256,7 +256,7 @@ def kpi_pack(report: DataFrame, rules: DataFrame, shipments: DataFrame | None =
     return pack
 
 
-def write_tables(tables: dict[str, DataFrame], path: str, parallel: int = 4) -> None:
+def write_tables(tables: dict[str, DataFrame], path: str, parallel: int = 8) -> None:
     """Write each table under ``path/<name>``; the writes are independent Spark
     jobs, submitted from a few threads so they share the cluster."""
     from concurrent.futures import ThreadPoolExecutor
