@@ -18,20 +18,25 @@ def running_sum(df: DataFrame, partition_cols: list[str], order: list[Column], v
     same partition, a small table with one row per chunk, give the offset.
     Offset plus local sum is the exact running sum.
     """
-    keyed = df.withColumn("_chunk", chunk)
-    local_w = (Window.partitionBy(*partition_cols, "_chunk").orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = keyed.withColumn("_local", F.sum(value).over(local_w))
-    totals = keyed.groupBy(*partition_cols, "_chunk").agg(F.sum(value).alias("_t"))
-    before = (Window.partitionBy(*partition_cols).orderBy("_chunk")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.withColumn("_off", F.sum("_t").over(before)).drop("_t")
-    offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in partition_cols],
-                             F.col("_chunk").alias("_o_chunk"), "_off")
-    cond = local["_chunk"] == offsets["_o_chunk"]
+    # Partition columns as (is NULL, value) pairs: plain equality then matches
+    # NULL with NULL, so the join below can reuse the window's partitioning.
+    keys, extra = [], {}
     for c in partition_cols:
-        cond = cond & local[c].eqNullSafe(offsets[f"_o_{c}"])
-    j = local.join(offsets, cond, "left")
+        extra[f"_n_{c}"] = F.col(c).isNull()
+        extra[f"_v_{c}"] = F.coalesce(F.col(c).cast("string"), F.lit(""))
+        keys += [f"_n_{c}", f"_v_{c}"]
+    extra["_chunk"] = chunk
+    keyed = df.withColumns(extra)
+    part = keys + ["_chunk"]
+    in_chunk = Window.partitionBy(*part)
+    local = (keyed.withColumn("_local", F.sum(value).over(
+                 in_chunk.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("_ctotal", F.sum(value).over(in_chunk)))
+    # One row per chunk, taken from the rows already partitioned by chunk.
+    totals = local.groupBy(*part).agg(F.first("_ctotal").alias("_t"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.sum("_t").over(before)).drop("_t")
+    j = local.join(offsets, part, "left")
     running = F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
     return j.select(*[F.col(c) for c in df.columns], running.alias(out))
 
