@@ -78,7 +78,10 @@ def resolve_goods(shipments: DataFrame, entry_goods: DataFrame) -> DataFrame:
     rows = (shipments
             .withColumn("_rk", ref_key("reference"))
             .withColumn("_d7", F.right(F.trim(F.col("declaration")), F.lit(7))))
-    joined = rows.join(fine, ["_rk", "_d7"], "left").join(coarse, ["_rk"], "left")
+    # Coarse grain first: the shipments are then partitioned by reference and,
+    # where co-partitioning on a subset of keys is allowed, the finer lookup
+    # is brought to that partitioning instead of shuffling the shipments again.
+    joined = rows.join(coarse, ["_rk"], "left").join(fine, ["_rk", "_d7"], "left")
     own = F.trim(F.col("goods"))
     own = F.when(own != F.lit(""), own)
     partner = is_partner_branch("branch") | partner_reference("reference")
