@@ -43,6 +43,29 @@ def on_time(channel="channel", days="entry_to_crossing") -> Column:
                 f"ELSE {DEFAULT_TARGET} END, false)")
 
 
+def sla_status(df: DataFrame, mode: str = "target", targets: dict[str, int] | None = None) -> DataFrame:
+    """Adds ``on_time`` in one of two explicit modes.
+
+    ``target``: entry-to-crossing days within the channel's target (``targets``
+    maps channel to days; others get the default target).  ``flag``: the
+    delivery completeness flag is 1.  The mode's input column must exist.
+    """
+    if mode == "flag":
+        if "completeness" not in df.columns:
+            raise ValueError("flag mode needs a completeness column")
+        return df.withColumn("on_time", F.coalesce(F.col("completeness") == 1, F.lit(False)))
+    if mode != "target":
+        raise ValueError(f"unknown service-level mode {mode!r}")
+    for c in ("channel", "entry_to_crossing"):
+        if c not in df.columns:
+            raise ValueError(f"target mode needs a {c} column")
+    if not targets:
+        return df.withColumn("on_time", on_time())
+    cases = " ".join(f"WHEN {quote('channel')} = {literal(ch)} THEN {int(days)}" for ch, days in targets.items())
+    return df.withColumn("on_time", expr(f"coalesce({quote('entry_to_crossing')} <= CASE {cases} "
+                                         f"ELSE {DEFAULT_TARGET} END, false)"))
+
+
 def kpi_base(report: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Report rows with month, reference key, on-time flag (and legal entity)."""
     cols = {"month": month_text("pay_date"), "ref_key": ref_key("reference"), "on_time": on_time()}
@@ -281,32 +304,48 @@ def pack_index(pack: dict[str, DataFrame]) -> DataFrame:
 
 # ---- entry points over a folder of tables --------------------------------
 
-def _report(spark: SparkSession, tables_dir: str, start=KPI_START, end=KPI_END) -> DataFrame:
+def _report(spark: SparkSession, tables_dir: str, start=KPI_START, end=KPI_END,
+            report_table: str | None = None) -> DataFrame:
+    """The KPI base: a persisted report table when given, else the report computed now."""
+    if report_table:
+        report = spark.read.parquet(report_table)
+        cond = F.lit(True)
+        if start is not None:
+            cond = cond & (F.col("pay_date") >= F.lit(start))
+        if end is not None:
+            cond = cond & (F.col("pay_date") <= F.lit(end))
+        return report.filter(cond)
     return LT.lead_time_report_from_tables(spark, tables_dir, start, end)
 
 
+def persist_lead_time_report(spark: SparkSession, tables_dir: str, path: str, start=KPI_START,
+                             end=KPI_END) -> DataFrame:
+    """Compute the report once and write it where the KPI jobs can read it (``report_table``)."""
+    return LT.persist_report(_report(spark, tables_dir, start, end), path)
+
+
 def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "goods_rules")
 
 
-def operations_by_entity_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return operations_by_entity(_report(spark, tables_dir, start, end), _rules(spark, tables_dir))
+def operations_by_entity_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return operations_by_entity(_report(spark, tables_dir, start, end, report_table), _rules(spark, tables_dir))
 
 
-def operations_by_branch_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return operations_by_branch(_report(spark, tables_dir, start, end))
+def operations_by_branch_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return operations_by_branch(_report(spark, tables_dir, start, end, report_table))
 
 
-def operations_by_family_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return operations_by_family(_report(spark, tables_dir, start, end))
+def operations_by_family_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return operations_by_family(_report(spark, tables_dir, start, end, report_table))
 
 
-def operations_by_port_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return operations_by_port(_report(spark, tables_dir, start, end), _rules(spark, tables_dir))
+def operations_by_port_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return operations_by_port(_report(spark, tables_dir, start, end, report_table), _rules(spark, tables_dir))
 
 
-def delay_reasons_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return delay_reasons(_report(spark, tables_dir, start, end))
+def delay_reasons_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return delay_reasons(_report(spark, tables_dir, start, end, report_table))
 
 
 def delay_matrix_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
@@ -318,40 +357,40 @@ def amendment_count_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END)
                            read_table(spark, tables_dir, "goods_catalog"), _rules(spark, tables_dir), start, end)
 
 
-def average_days_by_entity_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return average_days_by_entity(_report(spark, tables_dir, start, end), _rules(spark, tables_dir))
+def average_days_by_entity_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return average_days_by_entity(_report(spark, tables_dir, start, end, report_table), _rules(spark, tables_dir))
 
 
-def average_days_by_branch_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return average_days_by_branch(_report(spark, tables_dir, start, end))
+def average_days_by_branch_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return average_days_by_branch(_report(spark, tables_dir, start, end, report_table))
 
 
-def rows_per_month_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return rows_per_month(_report(spark, tables_dir, start, end))
+def rows_per_month_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return rows_per_month(_report(spark, tables_dir, start, end, report_table))
 
 
-def on_time_rate_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return on_time_rate(_report(spark, tables_dir, start, end))
+def on_time_rate_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return on_time_rate(_report(spark, tables_dir, start, end, report_table))
 
 
-def delayed_breakdown_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return delayed_breakdown(_report(spark, tables_dir, start, end))
+def delayed_breakdown_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return delayed_breakdown(_report(spark, tables_dir, start, end, report_table))
 
 
-def client_lead_time_scorecard_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return client_lead_time_scorecard(_report(spark, tables_dir, start, end))
+def client_lead_time_scorecard_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return client_lead_time_scorecard(_report(spark, tables_dir, start, end, report_table))
 
 
-def lead_time_quantiles_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return lead_time_quantiles(_report(spark, tables_dir, start, end))
+def lead_time_quantiles_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return lead_time_quantiles(_report(spark, tables_dir, start, end, report_table))
 
 
-def approx_monthly_references_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return approx_monthly_references(_report(spark, tables_dir, start, end))
+def approx_monthly_references_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return approx_monthly_references(_report(spark, tables_dir, start, end, report_table))
 
 
-def stage_lead_times_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END):
-    return stage_lead_times(_report(spark, tables_dir, start, end))
+def stage_lead_times_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
+    return stage_lead_times(_report(spark, tables_dir, start, end, report_table))
 
 
 def kpi_pack_from_tables(spark: SparkSession, tables_dir: str, start=KPI_START, end=KPI_END,

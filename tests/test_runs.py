@@ -77,3 +77,29 @@ def test_intake_splits_valid_rows_and_quarantine(spark, sf001, tmp_path):
     assert "pay_month" in typed.columns
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {
         "no_reference", "no_entry", "no_payment", "bad_declaration"}
+
+
+def test_kpis_read_a_persisted_report(spark, sf001, tmp_path):
+    path = str(tmp_path / "report")
+    kpis.persist_lead_time_report(spark, sf001, path)
+    for name in ("on_time_rate", "delay_reasons", "operations_by_branch"):
+        fn = getattr(kpis, f"{name}_from_tables")
+        assert spark_rows(fn(spark, sf001, report_table=path)) == spark_rows(fn(spark, sf001)), name
+
+
+def test_sla_modes(spark):
+    import pytest
+    df = spark.createDataFrame([("AÉREO NORTE", 3, 1), ("X", 5, 0), ("X", None, 1), ("X", 6, 2)],
+                               "channel string, entry_to_crossing int, completeness int")
+    assert [r.on_time for r in kpis.sla_status(df).collect()] == [True, True, False, False]
+    assert [r.on_time for r in kpis.sla_status(df, targets={"X": 6}).collect()] == [True, True, False, True]
+    assert [r.on_time for r in kpis.sla_status(df, "flag").collect()] == [True, False, True, False]
+    with pytest.raises(ValueError):
+        kpis.sla_status(df.drop("completeness"), "flag")
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from customsflow.__main__ import main
+    out = str(tmp_path / "cli")
+    assert main(["tax_tiers", sf001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == JOBS["tax_tiers"](spark, sf001).count()
