@@ -75,6 +75,16 @@ def first_non_blank(*cols) -> Column:
     return F.coalesce(*[F.nullif(_col(c), F.lit("")) for c in cols])
 
 
+def unless_blank(first, fallback) -> Column:
+    """``first`` unless it is NULL or empty, then ``fallback`` as it is."""
+    texts = sql_all(first, fallback)
+    if texts:
+        a, b = texts
+        return expr(f"CASE WHEN {a} IS NULL OR {a} = '' THEN {b} ELSE {a} END")
+    a = _col(first)
+    return F.when(a.isNull() | (a == F.lit("")), _col(fallback)).otherwise(a)
+
+
 def expand_other(code="delay_reason", detail="delay_detail") -> Column:
     """The free-text detail replaces the catch-all reason ``OTRO``."""
     texts = sql_all(code, detail)

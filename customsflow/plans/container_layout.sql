@@ -41,8 +41,8 @@ layout AS (
            CAST(CASE WHEN s.containers IS NULL OR s.containers = '' THEN 0
                 ELSE length(s.containers) - length(replace(s.containers, ',', '')) + 1 END AS INTEGER) AS container_count,
            s.goods_final,
-           coalesce(nullif(s.rented_unit, ''), nullif(s.express_unit, '')) AS unit,
-           coalesce(nullif(s.rented_plate, ''), nullif(s.express_plate, '')) AS plate,
+           CASE WHEN s.rented_unit IS NULL OR s.rented_unit = '' THEN s.express_unit ELSE s.rented_unit END AS unit,
+           CASE WHEN s.rented_plate IS NULL OR s.rented_plate = '' THEN s.express_plate ELSE s.rented_plate END AS plate,
            CAST((coalesce(s.duty, 0) + coalesce(s.surcharge, 0) + coalesce(s.processing_fee, 0) + coalesce(s.vat, 0) + coalesce(s.prevalidation, 0) + coalesce(s.prevalidation_vat, 0)) AS DECIMAL(18,2)) AS taxes,
            (CASE WHEN (coalesce(s.duty, 0) + coalesce(s.surcharge, 0) + coalesce(s.processing_fee, 0) + coalesce(s.vat, 0) + coalesce(s.prevalidation, 0) + coalesce(s.prevalidation_vat, 0)) >= 1 AND (coalesce(s.duty, 0) + coalesce(s.surcharge, 0) + coalesce(s.processing_fee, 0) + coalesce(s.vat, 0) + coalesce(s.prevalidation, 0) + coalesce(s.prevalidation_vat, 0)) < 25000 THEN 'FINANCIADO' WHEN (coalesce(s.duty, 0) + coalesce(s.surcharge, 0) + coalesce(s.processing_fee, 0) + coalesce(s.vat, 0) + coalesce(s.prevalidation, 0) + coalesce(s.prevalidation_vat, 0)) >= 25000 THEN 'PECE' ELSE 'SIN CLASIFICAR' END) AS tier,
            CASE WHEN upper(trim(s.delay_reason)) = 'OTRO' THEN s.delay_detail ELSE s.delay_reason END AS delay_reason_full,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from customsflow.functions import dates as D
 from customsflow.functions.money import MONEY_SUM, amount_tier, sum_components
 from customsflow.functions.packaging import parse_packaging
-from customsflow.functions.text import count_items, expand_other, first_non_blank, split_by_prefix
+from customsflow.functions.text import count_items, expand_other, split_by_prefix, unless_blank
 from customsflow.operators import lookup
 from customsflow.plans.lead_time import channel_expr
 from customsflow.sources.tables import read_table
@@ -39,8 +39,8 @@ def customs_layout(shipments: DataFrame, entry_goods: DataFrame, rules: DataFram
         "operation", "declaration_code", "customs_office",
         count_items("containers").alias("container_count"),
         "goods_final",
-        first_non_blank("rented_unit", "express_unit").alias("unit"),
-        first_non_blank("rented_plate", "express_plate").alias("plate"),
+        unless_blank("rented_unit", "express_unit").alias("unit"),
+        unless_blank("rented_plate", "express_plate").alias("plate"),
         taxes.alias("taxes"), amount_tier(taxes).alias("tier"),
         expand_other().alias("delay_reason_full"),
         "packaging",
