@@ -43,6 +43,7 @@ def test_sheet_rows_and_headers(spark, tmp_path):
     assert grid[0][0] == "TITULO" and grid[2] == ["K1", None, "7"] and grid[3] == [None, None, None]
     assert sheet_rows(data, "Missing") == []
     (tmp_path / "a.xlsx").write_bytes(data)
+    # a deliberately corrupt workbook, made up for the test
     (tmp_path / "broken.xlsx").write_bytes(b"not a zip")
     files = spark.read.format("binaryFile").load(str(tmp_path))
     cells = read_workbook_sheets(files, ["Seguimiento", "Otra"], header_row=2)
@@ -90,6 +91,7 @@ def test_pdf_text_operators():
 def test_document_folder_with_archives_and_failures(spark, tmp_path):
     good = pdf([b"BT (uno) Tj ET"])
     (tmp_path / "LT1_doc.pdf").write_bytes(good)
+    # deliberately corrupt files, made up for the test
     (tmp_path / "bad.pdf").write_bytes(b"\x00\x01 scanned garbage")
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
