@@ -144,7 +144,28 @@ def month_name_es(c) -> Column:
 def long_date_es(c) -> Column:
     """``5 de marzo de 2026`` style label."""
     d = _col(c)
-    return F.concat_ws(" de ", F.dayofmonth(d).cast("string"), month_name_es(d), F.year(d).cast("string"))
+    return F.when(d.isNotNull(), F.concat_ws(" de ", F.dayofmonth(d).cast("string"), month_name_es(d),
+                                              F.year(d).cast("string")))
+
+
+DATE_STYLES = ("dmy", "month", "year_month", "month_name", "long")
+
+
+def format_date(c, style: str = "dmy") -> Column:
+    """A date as report text: ``dd/MM/yyyy`` (``dmy``), month number (``month``),
+    ``yyyy-MM`` (``year_month``), Spanish month name (``month_name``) or a
+    long Spanish date (``long``)."""
+    if style == "dmy":
+        return format_dmy(c)
+    if style == "month":
+        return F.month(_col(c))
+    if style == "year_month":
+        return month_text(c)
+    if style == "month_name":
+        return month_name_es(c)
+    if style == "long":
+        return long_date_es(c)
+    raise ValueError(f"unknown date style {style!r}; expected one of {DATE_STYLES}")
 
 
 def relative_day(c, as_of) -> Column:

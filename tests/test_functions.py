@@ -137,3 +137,10 @@ def test_like_without_regex_equals_spark_like(spark, patterns, texts):
         cols += [F.expr(like_sql("v", p)).alias(f"a{i}"), F.col("v").like(p).alias(f"b{i}")]
     for row in df.select(*cols).collect():
         assert all(bool(row[f"a{i}"]) == bool(row[f"b{i}"]) for i in range(len(patterns)))
+
+
+def test_format_date_styles(spark):
+    df = spark.createDataFrame([(dt.date(2026, 3, 5),), (None,)], "d date")
+    got = df.select(*[D.format_date("d", s).alias(s) for s in D.DATE_STYLES]).collect()
+    assert tuple(got[0]) == ("05/03/2026", 3, "2026-03", "marzo", "5 de marzo de 2026")
+    assert all(v is None for v in got[1])
