@@ -206,15 +206,6 @@ def all_matches(rules: list[Rule], fields: dict[str, str] | None = None, normali
     return F.expr(chunks[0] if len(chunks) == 1 else "concat(" + ", ".join(chunks) + ")")
 
 
-def with_normalized(df: DataFrame, rules: list[Rule], prefix: str = "_n_") -> tuple[DataFrame, dict[str, str]]:
-    """Adds one trimmed, upper-cased copy of each field the rules test, so a
-    row's value is normalised once rather than once per rule.  Returns the
-    frame and the field-to-column map for ``normalized=True`` matching."""
-    fields = sorted({r.field for r in rules})
-    mapping = {f: f"{prefix}{f}" for f in fields}
-    return df.withColumns({mapping[f]: F.upper(F.trim(F.col(f))) for f in fields}), mapping
-
-
 def labels(rules: list[Rule]) -> list[str]:
     """Distinct labels in first-appearance order."""
     seen = []

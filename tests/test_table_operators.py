@@ -58,3 +58,45 @@ def test_writers_round_trip(spark, tmp_path):
     empty = df.limit(0)
     write_partitioned(empty, ["client"], str(tmp_path / "empty"))
     assert read_partitioned(spark, str(tmp_path / "empty"), df.schema).columns == df.columns
+
+
+def test_small_text_helpers(spark):
+    from customsflow.functions.text import blank_to_null, first_non_blank, last_n, unless_blank
+    from customsflow.operators.rules import rule_condition
+    df = spark.createDataFrame([("", None, "  25 47 3718 0039793 ", "x"), (None, "E", "12", "")],
+                               "a string, b string, d string, e string")
+    got = df.select(first_non_blank("a", "b").alias("f"), last_n("d").alias("l"), blank_to_null("a").alias("n"),
+                    unless_blank("a", "e").alias("u"),
+                    rule_condition(F.col("d"), "suffix", "0039793").alias("r")).collect()
+    assert [tuple(r) for r in got] == [(None, "0039793", None, "x", True), ("E", "12", None, "", False)]
+
+
+def test_to_wide_and_lineage(spark, tmp_path):
+    long = spark.createDataFrame([("2026-01", "A", 3), ("2026-02", "B", 1)], "month string, branch string, n long")
+    wide = T.to_wide(long, ["month"], "branch", "n", ["A", "B"], fill=0)
+    assert sorted(tuple(r) for r in wide.collect()) == [("2026-01", 3, 0), ("2026-02", 0, 1)]
+    long.write.parquet(str(tmp_path / "t"))
+    lined = T.with_lineage(spark.read.parquet(str(tmp_path / "t")), "Hoja1")
+    assert lined.columns[-2:] == ["source_file", "source_sheet"]
+    assert all(r.source_file.endswith(".parquet") and r.source_sheet == "Hoja1" for r in lined.collect())
+
+
+def test_write_statements_per_client_and_class(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+    from customsflow.plans.receivables import write_statements
+    rows = [("c1", "LOCAL", "F2", None, dt.date(2026, 1, 2), None, Decimal("5")),
+            ("c1", "LOCAL", "F1", None, dt.date(2026, 1, 1), None, Decimal("1")),
+            ("c2", "GLOBAL", "F3", None, None, 30, Decimal("2"))]
+    df = spark.createDataFrame(rows, "client string, class string, invoice_no string, reference string, "
+                                     "invoice_date date, credit_days int, balance decimal(18,2)")
+    write_statements(df, str(tmp_path / "st"))
+    back = spark.read.parquet(str(tmp_path / "st"))
+    assert sorted((r.client, r["class"], r.invoice_no) for r in back.collect()) == [
+        ("c1", "LOCAL", "F1"), ("c1", "LOCAL", "F2"), ("c2", "GLOBAL", "F3")]
+    assert os_listdir(tmp_path / "st") >= {"client=c1", "client=c2"}
+
+
+def os_listdir(path):
+    import os
+    return set(os.listdir(path))
