@@ -15,6 +15,7 @@ JOBS: dict[str, Job] = {
     # lead times
     "lead_time_band_counts": lead_time.lead_time_band_counts_from_tables,
     "lead_time_report": lead_time.lead_time_report_from_tables,
+    "lead_time_detail": lead_time.lead_time_detail_from_tables,
     "correspondent_report": lead_time.correspondent_report_from_tables,
     "delivery_status": lead_time.delivery_status_from_tables,
     "client_scope_filter": lead_time.client_scope_filter_from_tables,

@@ -58,10 +58,11 @@ def lead_time_band_counts(shipments: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def report_rows(shipments: DataFrame, entry_goods: DataFrame, catalog: DataFrame, rules: DataFrame,
-                start: dt.date | None, end: dt.date | None) -> DataFrame:
-    """Shipment rows paid in [start, end] with ``pay_date``, resolved goods, class and family."""
-    require_columns(shipments, REPORT_REQUIRED, "shipments")
-    rows = with_pay_date(shipments.select(*REPORT_REQUIRED))
+                start: dt.date | None, end: dt.date | None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Shipment rows paid in [start, end] with ``pay_date``, resolved goods, class and family
+    (plus the ``extra`` shipment columns)."""
+    require_columns(shipments, [*REPORT_REQUIRED, *extra], "shipments")
+    rows = with_pay_date(shipments.select(*REPORT_REQUIRED, *extra))
     cond = "pay_date IS NOT NULL"
     if start is not None:
         cond += f" AND pay_date >= DATE'{start.isoformat()}'"
@@ -104,6 +105,80 @@ def lead_time_report(shipments: DataFrame, entry_goods: DataFrame, catalog: Data
     )
 
 
+def _blank(c: str) -> str:
+    return f"({c} IS NULL OR trim({c}) = '')"
+
+
+def lead_time_detail(shipments: DataFrame, entry_goods: DataFrame, catalog: DataFrame, rules: DataFrame,
+                     start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END) -> DataFrame:
+    """Every lead-time metric of the full operations report, with band labels.
+
+    Business days (Monday-Friday) or calendar days per metric:
+
+    - entry to payment: business days; band of the value;
+    - entry to crossing: business days minus one, never below 0; band of the
+      unclamped value (negative is no data);
+    - entry to delivery: calendar days from entry (crossing for partner
+      branches) to delivery, 0 when delivery is blank; band of the business days;
+    - entry to invoice: business days to the stamp date, 0 without entry; band of the value;
+    - payment to crossing: business days from the declaration payment, 0 when
+      it is blank; band of the value;
+    - entry to payment in calendar days (no band);
+    - crossing to delivery: calendar days; band of the value;
+    - delivery to billing receipt: calendar days (no band);
+    - delivery to invoice: business days to the invoice date (the delivery
+      itself for partner branches); band of the calendar days to the invoice date;
+    - billing time: business days from billing receipt to stamp (no band).
+    """
+    rows = report_rows(shipments, entry_goods, catalog, rules, start, end,
+                       extra=("declaration_payment_date", "invoice_date"))
+    dates = {name: D.parse_date(col) for name, col in (
+        ("_entry", "entry_date"), ("_crossing", "crossing_date"), ("_delivery", "delivery_date"),
+        ("_stamp", "stamp_date"), ("_receipt", "billing_receipt_date"), ("_decl_pay", "declaration_payment_date"),
+        ("_invoice", "invoice_date"))}
+    rows = rows.withColumns(dates).withColumn("_partner", D.is_partner_branch("branch"))
+    bd, cal, band = D.business_days, D.calendar_days, D.lead_time_band
+    e2c_raw = F.expr(f"{sql_of(bd('_entry', '_crossing'))} - 1")
+    metrics = {
+        "entry_to_payment": bd("_entry", "pay_date"),
+        "entry_to_crossing": D.elapsed_business_days("_entry", "_crossing"),
+        "entry_to_delivery": F.expr(f"CASE WHEN {_blank('delivery_date')} THEN 0 ELSE "
+                                    f"datediff(_delivery, CASE WHEN _partner THEN _crossing ELSE _entry END) END"),
+        "entry_to_invoice": F.expr(f"CASE WHEN _entry IS NULL THEN 0 ELSE {sql_of(bd('_entry', '_stamp'))} END"),
+        "payment_to_crossing": F.expr(f"CASE WHEN {_blank('declaration_payment_date')} THEN 0 "
+                                      f"ELSE {sql_of(bd('_decl_pay', '_crossing'))} END"),
+        "entry_to_payment_days": cal("_entry", "pay_date"),
+        "crossing_to_delivery": cal("_crossing", "_delivery"),
+        "delivery_to_billing_receipt": cal("_delivery", "_receipt"),
+        "delivery_to_invoice": F.expr("CASE WHEN _partner THEN " + sql_of(bd("_delivery", "_delivery"))
+                                      + " ELSE " + sql_of(bd("_delivery", "_invoice")) + " END"),
+        "billing_time": bd("_receipt", "_stamp"),
+    }
+    out = rows.withColumns(metrics)
+    labels = {
+        "entry_to_payment_band": band("entry_to_payment"),
+        "entry_to_crossing_band": band(e2c_raw),
+        "entry_to_delivery_band": band(F.expr(
+            "CASE WHEN _partner THEN " + sql_of(bd("_crossing", "_delivery")) + " ELSE "
+            + sql_of(bd("_entry", "_delivery")) + " END")),
+        "entry_to_invoice_band": band("entry_to_invoice"),
+        "payment_to_crossing_band": band("payment_to_crossing"),
+        "crossing_to_delivery_band": band("crossing_to_delivery"),
+        "delivery_to_invoice_band": band(cal("_delivery", "_invoice")),
+    }
+    out = out.withColumns(labels)
+    return out.select("reference", "declaration", "branch", channel_expr(rules).alias("channel"), "client",
+                      "pay_date", "goods_final", "goods_class", "family", expand_other().alias("delay_reason_full"),
+                      *DETAIL_METRICS)
+
+
+DETAIL_METRICS = ["entry_to_payment", "entry_to_payment_band", "entry_to_crossing", "entry_to_crossing_band",
+                  "entry_to_delivery", "entry_to_delivery_band", "entry_to_invoice", "entry_to_invoice_band",
+                  "payment_to_crossing", "payment_to_crossing_band", "entry_to_payment_days",
+                  "crossing_to_delivery", "crossing_to_delivery_band", "delivery_to_billing_receipt",
+                  "delivery_to_invoice", "delivery_to_invoice_band", "billing_time"]
+
+
 def correspondent_report(shipments: DataFrame, entry_goods: DataFrame, catalog: DataFrame, rules: DataFrame,
                          start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END) -> DataFrame:
     """Lead-time report of partner branches with milestone dates as dd/MM/yyyy text."""
@@ -184,6 +259,12 @@ def correspondent_report_from_tables(spark: SparkSession, tables_dir: str, start
                                        "goods_rules"), start=start, end=end)
 
 
+def lead_time_detail_from_tables(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
+                                 end=DEFAULT_END) -> DataFrame:
+    return lead_time_detail(*_read(spark, tables_dir, "shipments", "entry_goods", "goods_catalog", "goods_rules"),
+                            start=start, end=end)
+
+
 def delivery_status_from_tables(spark: SparkSession, tables_dir: str, as_of=dt.date(2027, 1, 1)) -> DataFrame:
     return delivery_status(read_table(spark, tables_dir, "shipments"), as_of)
 
