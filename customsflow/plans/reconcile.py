@@ -339,7 +339,10 @@ def incomplete_partner_rows_from_tables(spark, tables_dir, month=None):
 
 
 def document_matches_from_tables(spark, tables_dir, month=None):
-    inc = incomplete_partner_rows(declaration_propagation(_filled(spark, tables_dir, month)))
+    # The member search reads the incomplete rows twice (value lengths, then
+    # the match): checkpoint them once in the shared checkpoint folder.
+    work_dir(spark)
+    inc = incomplete_partner_rows(declaration_propagation(_filled(spark, tables_dir, month))).checkpoint(eager=True)
     return document_matches(inc, read_table(spark, tables_dir, "declaration_docs"))
 
 
