@@ -287,9 +287,16 @@ def ledger_upsert(reconciled: DataFrame, table_path: str, month: str | None = No
 
     The table is partitioned by month and written with dynamic partition
     overwrite: only the months in this run are replaced, other months are
-    untouched, and the same run repeated writes the same files.
+    untouched, and the same run repeated writes the same files.  A month with
+    no rows left is emptied.
     """
     rows = reconciled if month is None else reconciled.filter(F.col("month") == month)
+    if month is not None and rows.isEmpty():
+        # Nothing left for the month: its partition becomes empty (dynamic
+        # overwrite would leave the earlier rows, as it only touches months
+        # present in the data).
+        rows.drop("month").write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/month={month}")
+        return
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(table_path))
 

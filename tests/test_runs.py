@@ -103,3 +103,17 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     out = str(tmp_path / "cli")
     assert main(["tax_tiers", sf001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == JOBS["tax_tiers"](spark, sf001).count()
+
+
+def test_ledger_upsert_empties_a_month_with_no_rows_left(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+    cols = ("month string, reference string, declaration string, invoice_no string, supplier string, "
+            "concept string, payment_date date, goods string, total decimal(18,2), repaired boolean")
+    rows = [("2026-01", "R1", "D", "F", "S", "c", dt.date(2026, 1, 2), "g", Decimal("1"), False),
+            ("2026-02", "R2", "D", "F", "S", "c", dt.date(2026, 2, 2), "g", Decimal("2"), False)]
+    path = str(tmp_path / "cum")
+    reconcile.ledger_upsert(spark.createDataFrame(rows, cols), path)
+    reconcile.ledger_upsert(spark.createDataFrame(rows[1:], cols), path, "2026-01")
+    back = reconcile.read_ledger_table(spark, path)
+    assert [(r.month, r.reference) for r in back.collect()] == [("2026-02", "R2")]
