@@ -121,7 +121,8 @@ def snapshot_duplicates(snapshots: DataFrame, choice: DataFrame | None = None) -
 
 
 def consolidation_summary(snapshots: DataFrame, choice: DataFrame | None = None) -> DataFrame:
-    choice = choice if choice is not None else dedup_key_choice(snapshots)
+    # The choice feeds three branches; fixed once, it is not recomputed for each.
+    choice = choice if choice is not None else fixed_choice(snapshots)
     dcols = data_columns(snapshots)
     inputs = snapshots.groupBy("sheet").agg(F.count(F.lit(1)).alias("input_rows"))
     kept_rows = drop_sparse_rows(snapshots).groupBy("sheet").agg(F.count(F.lit(1)).alias("_kept"))
