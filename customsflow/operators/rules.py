@@ -46,13 +46,7 @@ def load_rules(rules: DataFrame, ruleset: str) -> list[Rule]:
     """
     by_set = _loaded.get(rules)
     if by_set is None:
-        rows = (rules.select("ruleset", "priority", "field", "match", "pattern", "label")
-                .limit(MAX_RULES + 1).collect())
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"rule table has more than {MAX_RULES} rules")
-        by_set = {}
-        for r in set(tuple(r) for r in rows):
-            by_set.setdefault(r[0], []).append(r)
+        by_set = read_rule_sets(rules)
         _loaded[rules] = by_set
     out = []
     for r in sorted(by_set.get(ruleset, []), key=lambda r: r[1]):
@@ -66,6 +60,23 @@ def load_rules(rules: DataFrame, ruleset: str) -> list[Rule]:
     return out
 
 
+def read_rule_sets(rules: DataFrame) -> dict[str, list]:
+    """All rule rows grouped by rule set (copies collapse), with the size check."""
+    rows = (rules.select("ruleset", "priority", "field", "match", "pattern", "label")
+            .limit(MAX_RULES + 1).collect())
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"rule table has more than {MAX_RULES} rules")
+    by_set: dict[str, list] = {}
+    for r in set(tuple(r) for r in rows):
+        by_set.setdefault(r[0], []).append(r)
+    return by_set
+
+
+def attach_rule_sets(rules: DataFrame, by_set: dict[str, list]) -> None:
+    """Use already-read rule sets for this frame (it must hold exactly those rules)."""
+    _loaded[rules] = by_set
+
+
 def like_to_regex(pattern: str) -> str:
     """Anchored Java regex equal to a LIKE pattern without escapes."""
     parts = ["(?s)^"]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -72,9 +75,33 @@ def require_columns(df: DataFrame, columns, table: str = "input") -> DataFrame:
     return df
 
 
+# Parsed rule sets by rules file (path, size, modification time), for local files.
+_RULE_FILES: dict[tuple, dict] = {}
+
+
+def _local_signature(path: str) -> tuple | None:
+    parsed = urlparse(path)
+    if parsed.scheme not in ("", "file") or not os.path.isfile(parsed.path):
+        return None
+    st = os.stat(parsed.path)
+    return parsed.path, st.st_size, st.st_mtime_ns
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, validate: bool = True) -> DataFrame:
-    """Read one table; its schema is checked from file metadata before any row is read."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    """Read one table; its schema is checked from file metadata before any row is read.
+
+    The rules table of an unchanged local file is parsed to rule sets once per
+    process (the rule frame returned here is the whole file, unfiltered).
+    """
+    path = table_path(tables_dir, name)
+    df = spark.read.parquet(path)
     if validate and name in EXPECTED_COLUMNS:
         check_schema(df.schema, EXPECTED_COLUMNS[name], name)
+    if name == "goods_rules":
+        from customsflow.operators.rules import attach_rule_sets, read_rule_sets
+        sig = _local_signature(path)
+        if sig is not None:
+            if sig not in _RULE_FILES:
+                _RULE_FILES[sig] = read_rule_sets(df)
+            attach_rule_sets(df, _RULE_FILES[sig])
     return df
