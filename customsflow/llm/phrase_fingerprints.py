@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from customsflow.llm.id_ranges import id_order, range_cuts, range_of
 from customsflow.llm.storage import read_corpus
 
 BINS = 128
@@ -134,24 +135,17 @@ def compare_edited(documents: DataFrame) -> DataFrame:
     """
     ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    shares = [i / ranges for i in range(1, ranges)] or [0.5]
-    cuts = own.select(F.percentile_approx("doc_id", shares, 100 * ranges).alias("cuts")).first()["cuts"] or []
-    cuts = np.unique(np.array(cuts[:ranges - 1], dtype=np.int64))
-
-    @F.pandas_udf("int")
-    def range_of(order: pd.Series) -> pd.Series:
-        return pd.Series(len(cuts) - np.searchsorted(cuts, order.to_numpy()))
-
-    # NULL ids come last in descending order.
-    order = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    ranged = own.select("doc_id", order.alias("order")).withColumn("range", range_of("order"))
+    cuts = range_cuts(own, ranges)
+    order = id_order()
+    own_range = F.lit(len(cuts)) - range_of(order, cuts)
+    ranged = own.select(order.alias("order"), own_range.alias("range"))
     heads = sorted((r["range"], r["head"]) for r in ranged.groupBy("range").agg(F.max("order").alias("head")).collect())
     before = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}
     guests = documents.sparkSession.createDataFrame(list(before.items()), "order long, range int")
 
     texts = own.withColumn("order", order)
     first = texts.join(F.broadcast(guests), "order").withColumn("guest", F.lit(True))  # a row per range
-    rows = (texts.withColumns({"range": range_of("order"), "guest": F.lit(False)})
+    rows = (texts.withColumns({"range": own_range, "guest": F.lit(False)})
             .unionByName(first)
             .repartitionById(ranges, F.col("range"))
             .sortWithinPartitions("guest", F.desc("order"), "text"))

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from customsflow.session import run_dir
 from customsflow.sources.tables import table_path
 
+#: Shuffle files of a written table are of no more use; without this they stay until the garbage collector runs.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -18,6 +21,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that survive the loss of an executor,
     and nothing before them is computed twice.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
+    kept = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, kept)
+    return spark.read.schema(df.schema).parquet(path)
