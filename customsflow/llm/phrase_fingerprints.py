@@ -11,29 +11,17 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from customsflow.llm.hashing import substring_hashes
 from customsflow.llm.id_ranges import id_order, range_cuts, range_of
 from customsflow.llm.storage import read_corpus
 
 BINS = 128
-_BASE = 0x9E3779B97F4A7C15
-
-
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, for texts of up to 2**bits characters."""
-    def powers(base: int) -> np.ndarray:
-        out = np.full(1 << bits, base, dtype=np.uint64)
-        out[0] = 1
-        return np.cumprod(out)
-
-    return powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
 
 
 def _add_phrases(text: str, start: int, stop: int, seen: set[str]) -> list[int]:
@@ -52,15 +40,9 @@ def _bins(text: str, ends: list[int]) -> np.ndarray:
     """The least phrase hash of each bin as 16 bits, 0 for an empty bin."""
     out = np.full(BINS, np.iinfo(np.uint64).max, dtype=np.uint64)
     if ends:
-        power, inverse = _powers(max(12, len(text).bit_length()))
-        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((points + np.uint64(1)) * power[:len(points)])))
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
         stops = np.array(ends)
-        starts = np.concatenate(([0], stops[:-1]))
-        # Equal phrases have equal hashes wherever they stand.
-        h = (sums[stops] - sums[starts]) * inverse[starts]
-        h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        h = (h ^ (h >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+        h = substring_hashes(points, np.append(0, stops[:-1]), stops)
         np.minimum.at(out, (h >> np.uint64(57)).astype(np.int64), h & np.uint64((1 << 57) - 1))
     filled = out != np.iinfo(np.uint64).max
     return np.where(filled, out % np.uint64(0xFFFF) + np.uint64(1), 0).astype(">u2")

@@ -19,13 +19,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from customsflow.llm.hashing import distinct, substring_hashes
 from customsflow.llm.id_ranges import id_order, range_cuts, range_of
 from customsflow.llm.storage import read_corpus, saved
 
@@ -38,7 +38,6 @@ BUCKET_BYTES = 32 << 20
 #: Passes over the texts in which the suffixes are sorted, each time those of other buckets.
 PASSES = 2
 BLOCK = 1 << 20
-_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass
@@ -55,29 +54,15 @@ class Texts:
         return np.searchsorted(self.starts, positions, side="right") - 1
 
 
-@cache
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    def powers(base: int) -> np.ndarray:
-        out = np.full(BLOCK + LENGTH, base, dtype=np.uint64)
-        out[0] = 1
-        return np.cumprod(out)
-
-    return powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
-
-
 def string_hashes(data: bytes, positions: np.ndarray, width: int) -> np.ndarray:
     """Hashes of the strings of ``width`` bytes at ascending positions."""
-    power, inverse = _powers()
     out = np.zeros(len(positions), dtype=np.uint64)
     for start in range(0, len(data), BLOCK):
         low, high = np.searchsorted(positions, (start, start + BLOCK))
         if low < high:
-            part = np.frombuffer(data, np.uint8, min(BLOCK + width, len(data) - start), start).astype(np.uint64)
-            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((part + np.uint64(1)) * power[:len(part)])))
+            part = np.frombuffer(data, np.uint8, min(BLOCK + width, len(data) - start), start)
             at = positions[low:high] - start
-            h = (sums[at + width] - sums[at]) * inverse[at]
-            h = (h ^ (h >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-            out[low:high] = h ^ (h >> np.uint64(29))
+            out[low:high] = substring_hashes(part, at, at + width)
     return out
 
 
@@ -124,7 +109,7 @@ def _compare(buckets: Buckets, earlier: bool) -> Callable[[pd.DataFrame], pd.Dat
         bucket = bucket.sort_values("range")
         arrays = [np.frombuffer(x, buckets.kind) for x in bucket["data"]]
         everything = np.sort(np.concatenate(arrays))
-        repeated = np.unique(everything[1:][everything[1:] == everything[:-1]])
+        repeated = distinct(everything[1:][everything[1:] == everything[:-1]])
         seen = np.full(len(repeated) + 1, not earlier)
         bits = []
         for own in arrays:
@@ -204,14 +189,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         return pd.DataFrame({"range": number, "bucket": [b for b, _ in found], "data": [d for _, d in found]})
 
     def send_cover(number: int, own: Texts, _: dict[int, bytes]) -> pd.DataFrame:
-        keys = np.unique(cover.keys(string_hashes(own.data, cover_positions(own), COVER_LENGTH)))
+        keys = distinct(cover.keys(string_hashes(own.data, cover_positions(own), COVER_LENGTH)))
         return sent(number, [(bucket, part.tobytes()) for bucket, part in cover.split(keys)])
 
     def find_spans(number: int, own: Texts, answers: dict[int, bytes]) -> pd.DataFrame:
         at = cover_positions(own)
         keys = cover.keys(string_hashes(own.data, at, COVER_LENGTH))
-        distinct, counts = np.unique(keys, return_counts=True)
-        repeated = distinct[cover.marked(distinct, answers) | (counts > 1)]
+        own_keys, counts = np.unique(keys, return_counts=True)
+        repeated = own_keys[cover.marked(own_keys, answers) | (counts > 1)]
         place = np.searchsorted(repeated, keys)
         at = at[np.append(repeated, 0)[place] == keys] if len(repeated) else at[:0]
         # A repeated string of LENGTH bytes starts less than a period before the cover string in it.
@@ -230,7 +215,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     def send_suffixes(turn: int) -> Callable[[int, Texts, dict[int, bytes]], pd.DataFrame]:
         def send(number: int, own: Texts, answers: dict[int, bytes]) -> pd.DataFrame:
-            keys = np.unique(string_hashes(own.data, _windows(own, spans_of(answers)), LENGTH))
+            keys = distinct(string_hashes(own.data, _windows(own, spans_of(answers)), LENGTH))
             return sent(number, [(b, part.tobytes()) for b, part in suffixes.split(keys) if b % PASSES == turn])
         return send
 
