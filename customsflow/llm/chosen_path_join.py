@@ -196,9 +196,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
               .withColumn("block", F.pmod(F.xxhash64("content"), blocks).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-    needed = placed.select("content").distinct()
-    shingles = (worded.join(needed, "content", "left_semi").groupBy("content").agg(F.first("shingles").alias("shingles"))
-                .join(sets, "content"))
+    # One copy of a set is picked before anything is joined: a text may have any number of copies.
+    shingles = (worded.groupBy("content").agg(F.first("shingles").alias("shingles"))
+                .join(placed.select("content").distinct(), "content").join(sets, "content"))
     compared = saved(placed.join(saved(shingles, "shingle-candidates"), "content")
                      .select("content", "run", "leaf", "low", "high", "block", "leaves", "shingles", "copies")
                      .groupBy("run", "leaf", "low", "high")
