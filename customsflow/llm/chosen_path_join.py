@@ -52,7 +52,10 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
         if last - first >= SHINGLE_WORDS:
             out.append(distinct(whole[first:last - SHINGLE_WORDS + 1]))
         else:
-            out.append(mixed(words[first:last].cumsum()[-1:] + np.uint64(last - first)))
+            few = np.zeros(int(last > first), np.uint64)
+            for word in words[first:last]:
+                few = mixed(few + word)
+            out.append(few)
     return out
 
 
