@@ -88,6 +88,8 @@ JOBS: dict[str, Job] = {
     "consolidation_summary": snapshots.consolidation_summary_from_tables,
     "snapshot_key_history": snapshots.snapshot_key_history_from_tables,
     # data quality
+    "holiday_business_days": lead_time.holiday_business_days_from_tables,
+    "month_to_date_run": incremental.month_to_date_run_from_tables,
     "repeated_references": audit.repeated_references_from_tables,
     "date_quality_audit": audit.date_quality_audit_from_tables,
     "shipment_intake": audit.shipment_intake_from_tables,

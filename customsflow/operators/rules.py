@@ -7,9 +7,9 @@ pattern by ``contains``, ``prefix``, ``suffix``, ``equals`` or ``like``
 matches nothing.  The first rule by ascending priority wins, even when a
 later rule is longer; rules are never reordered.
 
-Rule tables are small control data.  They are read to the driver once
-(with a size check) and compiled into a single ``CASE`` expression that each
-task evaluates row by row, so classifying needs no join and no shuffle.
+Rule tables are control data that people maintain.  Their distinct rules are
+read to the driver once and compiled into ``CASE`` expressions that each task
+evaluates row by row, so classifying needs no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rule sets larger than this are not compiled into one expression.
-MAX_RULES = 5000
-
 MATCH_TYPES = ("contains", "prefix", "suffix", "equals", "like")
 
 
@@ -41,8 +38,8 @@ _loaded: "weakref.WeakKeyDictionary[DataFrame, dict[str, list[Rule]]]" = weakref
 def load_rules(rules: DataFrame, ruleset: str) -> list[Rule]:
     """The rules of one set in priority order (copies of a rule collapse).
 
-    The rule table is read to the driver once per frame, with a size check;
-    it is control data, not data that grows with the shipments.
+    The rule table is read to the driver once per frame; it is control data,
+    not data that grows with the shipments.
     """
     by_set = _loaded.get(rules)
     if by_set is None:
@@ -61,22 +58,14 @@ def load_rules(rules: DataFrame, ruleset: str) -> list[Rule]:
 
 
 def read_rule_sets(rules: DataFrame) -> dict[str, list]:
-    """All rule rows grouped by rule set (copies collapse), with the size check."""
-    rows = (rules.select("ruleset", "priority", "field", "match", "pattern", "label")
-            .limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rules")
+    """All distinct rule rows grouped by rule set."""
+    rows = rules.select("ruleset", "priority", "field", "match", "pattern", "label").distinct().collect()
     by_set: dict[str, list] = {}
-    for r in set(tuple(r) for r in rows):
+    for r in rows:
         by_set.setdefault(r[0], []).append(r)
     return by_set
 
 
-def attach_rule_sets(rules: DataFrame, by_set: dict[str, list]) -> None:
-    """Use already-read rule sets for this frame (it must hold exactly those rules)."""
-    _loaded[rules] = by_set
-
-
 def like_to_regex(pattern: str) -> str:
     """Anchored Java regex equal to a LIKE pattern without escapes."""
     parts = ["(?s)^"]
@@ -192,12 +181,23 @@ def first_match(rules: list[Rule], fields: dict[str, str] | None = None, normali
     return F.expr(f"CASE {branches} END")
 
 
+_RULES_PER_BLOCK = 500
+
+
 def first_label(rules: list[Rule], fields: dict[str, str] | None = None, normalized: bool = False) -> Column:
-    """Label of the first matching rule, NULL if none."""
+    """Label of the first matching rule, NULL if none.
+
+    Long rule sets become blocks, tried in order, so that no generated method
+    grows with the number of rules.
+    """
     if not rules:
         return F.lit(None).cast("string")
-    branches = " ".join(f"WHEN {rule_sql(r, fields, normalized)} THEN {sql_string(r.label)}" for r in rules)
-    return F.expr(f"CASE {branches} END")
+    blocks = []
+    for i in range(0, len(rules), _RULES_PER_BLOCK):
+        branches = " ".join(f"WHEN {rule_sql(r, fields, normalized)} THEN {sql_string(r.label)}"
+                            for r in rules[i:i + _RULES_PER_BLOCK])
+        blocks.append(f"CASE {branches} END")
+    return F.expr(blocks[0] if len(blocks) == 1 else f"coalesce({', '.join(blocks)})")
 
 
 # Conditions per array literal in ``all_matches``; smaller arrays keep each

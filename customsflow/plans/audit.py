@@ -86,9 +86,11 @@ def shipment_intake_from_tables(spark: SparkSession, tables_dir: str, output_dir
     """Check the schema, write the typed table and quarantine, read both back."""
     raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/shipments.parquet")
     check_schema(raw.schema, EXPECTED_COLUMNS["shipments"], "shipments")
-    valid_path, quarantine_path = write_intake(intake(raw), output_dir or run_dir(spark, "intake"))
-    return (spark.read.parquet(valid_path).select(*INTAKE_COLUMNS)
-            .unionByName(spark.read.parquet(quarantine_path).select(*INTAKE_COLUMNS)))
+    typed = intake(raw)
+    valid_path, quarantine_path = write_intake(typed, output_dir or run_dir(spark, "intake"))
+    reader = spark.read.schema(typed.schema)  # either part may be empty
+    return (reader.parquet(valid_path).select(*INTAKE_COLUMNS)
+            .unionByName(reader.parquet(quarantine_path).select(*INTAKE_COLUMNS)))
 
 
 def repeated_references_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

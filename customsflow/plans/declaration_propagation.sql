@@ -1,4 +1,4 @@
--- Last non-NULL payment date, goods and supplier overwrite every row of a declaration.
+-- Last non-NULL payment date and goods overwrite every row of a declaration.
 WITH scoped AS (
     SELECT *, strftime((CASE WHEN regexp_full_match(split_part(trim(invoice_date), ' ', 1), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(split_part(trim(invoice_date), ' ', 1), '%d/%m/%Y')::DATE WHEN regexp_full_match(split_part(trim(invoice_date), ' ', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(split_part(trim(invoice_date), ' ', 1), '%Y-%m-%d')::DATE END), '%Y-%m') AS _month FROM shipments
     WHERE contains(upper(branch), 'CORRESPONSALIAS') AND (CASE WHEN regexp_full_match(split_part(trim(invoice_date), ' ', 1), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(split_part(trim(invoice_date), ' ', 1), '%d/%m/%Y')::DATE WHEN regexp_full_match(split_part(trim(invoice_date), ' ', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(split_part(trim(invoice_date), ' ', 1), '%Y-%m-%d')::DATE END) IS NOT NULL
@@ -86,35 +86,28 @@ first_doc AS (
 filled AS (
     SELECT o.month, o.reference, o.declaration, o.operation, o.invoice_date, o.invoice_no, o.uuid, o.supplier, o.concept,
            coalesce(o.payment_date, f.payment_date) AS payment_date,
-           CASE WHEN (o.goods IS NULL OR trim(o.goods) = '') AND f.goods IS NOT NULL THEN f.goods ELSE o.goods END AS goods,
+           coalesce(CASE WHEN trim(o.goods) <> '' THEN o.goods END, f.goods) AS goods,
            o.total
     FROM overlay o LEFT JOIN first_doc f ON f.reference = replace(upper(trim(o.reference)), '/', '')
 ),
 w_payment_date AS (
-    SELECT k, payment_date AS v FROM (SELECT *, upper(trim(declaration)) AS k FROM filled) x
+    SELECT month, k, payment_date AS v FROM (SELECT *, upper(trim(declaration)) AS k FROM filled) x
     WHERE k IS NOT NULL AND k <> '' AND payment_date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY k ORDER BY reference DESC NULLS FIRST, operation DESC NULLS FIRST,
+    QUALIFY row_number() OVER (PARTITION BY month, k ORDER BY reference DESC NULLS FIRST, operation DESC NULLS FIRST,
         invoice_date DESC NULLS FIRST, invoice_no DESC NULLS FIRST, total DESC NULLS FIRST, payment_date DESC) = 1
 ),
 w_goods AS (
-    SELECT k, goods AS v FROM (SELECT *, upper(trim(declaration)) AS k FROM filled) x
+    SELECT month, k, goods AS v FROM (SELECT *, upper(trim(declaration)) AS k FROM filled) x
     WHERE k IS NOT NULL AND k <> '' AND goods IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY k ORDER BY reference DESC NULLS FIRST, operation DESC NULLS FIRST,
+    QUALIFY row_number() OVER (PARTITION BY month, k ORDER BY reference DESC NULLS FIRST, operation DESC NULLS FIRST,
         invoice_date DESC NULLS FIRST, invoice_no DESC NULLS FIRST, total DESC NULLS FIRST, goods DESC) = 1
 ),
-w_supplier AS (
-    SELECT k, supplier AS v FROM (SELECT *, upper(trim(declaration)) AS k FROM filled) x
-    WHERE k IS NOT NULL AND k <> '' AND supplier IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY k ORDER BY reference DESC NULLS FIRST, operation DESC NULLS FIRST,
-        invoice_date DESC NULLS FIRST, invoice_no DESC NULLS FIRST, total DESC NULLS FIRST, supplier DESC) = 1
-),
 propagated AS (
     SELECT f.month, f.reference, f.declaration, f.operation, f.invoice_date, f.invoice_no, f.uuid,
-           coalesce(ws.v, f.supplier) AS supplier, f.concept, coalesce(wp.v, f.payment_date) AS payment_date,
+           f.supplier, f.concept, coalesce(wp.v, f.payment_date) AS payment_date,
            coalesce(wg.v, f.goods) AS goods, f.total
     FROM filled f
-    LEFT JOIN w_payment_date wp ON wp.k = upper(trim(f.declaration))
-    LEFT JOIN w_goods wg ON wg.k = upper(trim(f.declaration))
-    LEFT JOIN w_supplier ws ON ws.k = upper(trim(f.declaration))
+    LEFT JOIN w_payment_date wp ON wp.month = f.month AND wp.k = upper(trim(f.declaration))
+    LEFT JOIN w_goods wg ON wg.month = f.month AND wg.k = upper(trim(f.declaration))
 )
 SELECT * FROM propagated

@@ -17,7 +17,7 @@ from customsflow.functions.sqltext import expr, literal, quote
 from customsflow.functions.text import is_amended, ref_key
 from customsflow.operators.rules import first_label, load_rules
 from customsflow.plans import lead_time as LT
-from customsflow.session import run_dir
+from customsflow.session import run_dir, work_dir
 from customsflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -31,9 +31,6 @@ CLIENT_PARTY = "CLIENTE"
 # KPI runs cover every payment month unless a period is given.
 KPI_START = None
 KPI_END = None
-# Payment months in one KPI run are bounded by the calendar; a grid over
-# more months than this is refused rather than built.
-MAX_MONTHS = 1200
 
 
 def on_time(channel="channel", days="entry_to_crossing") -> Column:
@@ -74,18 +71,19 @@ def kpi_base(report: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     return report.withColumns(cols)
 
 
-def _months(df: DataFrame) -> list[str]:
-    rows = df.select("month").distinct().limit(MAX_MONTHS + 1).collect()
-    if len(rows) > MAX_MONTHS:
-        raise ValueError(f"more than {MAX_MONTHS} payment months in one KPI run")
-    return sorted(r["month"] for r in rows)
+def _computed_once(df: DataFrame) -> DataFrame:
+    """A small aggregate kept in the shared checkpoint folder, so that a grid
+    built from it doesn't compute the report again."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def _dense_counts(base: DataFrame, dim: str) -> DataFrame:
     """Distinct references per (month, dim) for every month-dim pair present."""
-    counts = base.groupBy("month", dim).agg(F.countDistinct("ref_key").alias("operations"))
-    months = _months(base)
-    grid = (base.select(dim).distinct()
+    counts = _computed_once(base.groupBy("month", dim).agg(F.countDistinct("ref_key").alias("operations")))
+    # One value per calendar month.
+    months = sorted(r["month"] for r in counts.select("month").distinct().collect())
+    grid = (counts.select(dim).distinct()
             .withColumn("month", F.explode(F.array(*[F.lit(m) for m in months]).cast("array<string>"))))
     return (grid.join(counts, ["month", dim], "left")
             .select("month", dim, F.coalesce("operations", F.lit(0)).cast("bigint").alias("operations")))
@@ -132,9 +130,8 @@ def delay_reasons(report: DataFrame) -> DataFrame:
 
 def delay_matrix(reasons: DataFrame) -> DataFrame:
     """Branch-and-reason rows crossed with every (month, party) cell present."""
-    cells = reasons.select("month", "party").distinct().limit(MAX_MONTHS * 10 + 1).collect()
-    if len(cells) > MAX_MONTHS * 10:
-        raise ValueError("too many month-party cells for one matrix")
+    reasons = _computed_once(reasons)
+    cells = reasons.select("month", "party").distinct().collect()
     cell_array = F.array(*[F.struct(F.lit(c["month"]).alias("month"), F.lit(c["party"]).alias("party"))
                            for c in cells]) if cells else F.array().cast("array<struct<month:string,party:string>>")
     sums = reasons.groupBy("branch", "delay_reason_full", "month", "party").agg(F.sum("delayed").alias("delayed"))

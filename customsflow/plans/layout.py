@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from customsflow.functions import dates as D
@@ -22,8 +24,16 @@ def _month_rows(shipments: DataFrame, month: str | None) -> DataFrame:
     rows = shipments.withColumn("pay_date", D.effective_payment_date())
     if month is None:
         return rows.filter(F.col("pay_date").isNotNull())
-    start, end = D.month_range(month)
-    return rows.filter(F.col("pay_date").between(F.lit(start), F.lit(end)))
+    return paid_between(rows, *D.month_range(month))
+
+
+def paid_between(rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Rows with a ``pay_date`` in the period.  It is one of two columns: tested on
+    both, the period reaches the scan."""
+    def within(column: str) -> Column:
+        return F.col(column).between(F.lit(start), F.lit(end))
+
+    return rows.filter(within("pay_date") & (within("payment_date") | within("partner_payment_date")))
 
 
 def customs_layout(shipments: DataFrame, entry_goods: DataFrame, rules: DataFrame,
@@ -100,7 +110,7 @@ def tax_tiers(shipments: DataFrame) -> DataFrame:
     total = F.sum("taxes").over(office)
     pece = F.sum(F.when(F.col("tier") == "PECE", F.col("taxes")).otherwise(F.lit(0))).over(office)
     return per_tier.withColumn(
-        "pece_share", F.when(total == 0, F.lit(0.0)).otherwise((pece / total).cast("double")))
+        "pece_share", F.when(total == 0, F.lit(0.0)).otherwise(pece.cast("double") / total.cast("double")))
 
 
 def container_type_summary(containers: DataFrame) -> DataFrame:

@@ -57,18 +57,23 @@ def lead_time_band_counts(shipments: DataFrame, rules: DataFrame) -> DataFrame:
             .agg(F.countDistinct("ref_key").alias("shipments")))
 
 
+def paid_rows(shipments: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Shipment rows paid in [start, end], with their ``pay_date``."""
+    # The effective date is one of two columns.  Tested on both, the period reaches the scan.
+    cond = "pay_date IS NOT NULL"
+    for sign, day in ((">=", start), ("<=", end)):
+        if day is not None:
+            limit = f"{sign} DATE'{day.isoformat()}'"
+            cond += f" AND pay_date {limit} AND (payment_date {limit} OR partner_payment_date {limit})"
+    return with_pay_date(shipments).filter(cond)
+
+
 def report_rows(shipments: DataFrame, entry_goods: DataFrame, catalog: DataFrame, rules: DataFrame,
                 start: dt.date | None, end: dt.date | None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Shipment rows paid in [start, end] with ``pay_date``, resolved goods, class and family
     (plus the ``extra`` shipment columns)."""
     require_columns(shipments, [*REPORT_REQUIRED, *extra], "shipments")
-    rows = with_pay_date(shipments.select(*REPORT_REQUIRED, *extra))
-    cond = "pay_date IS NOT NULL"
-    if start is not None:
-        cond += f" AND pay_date >= DATE'{start.isoformat()}'"
-    if end is not None:
-        cond += f" AND pay_date <= DATE'{end.isoformat()}'"
-    resolved = lookup.resolve_goods(rows.filter(cond), entry_goods)
+    resolved = lookup.resolve_goods(paid_rows(shipments.select(*REPORT_REQUIRED, *extra), start, end), entry_goods)
     return lookup.classify_goods(resolved, "goods_final", load_rules(rules, "goods_class"), catalog,
                                  load_rules(rules, "goods_family"))
 
@@ -105,6 +110,45 @@ def lead_time_report(shipments: DataFrame, entry_goods: DataFrame, catalog: Data
     )
 
 
+def holiday_business_days(shipments: DataFrame, holidays: DataFrame, start: dt.date | None = DEFAULT_START,
+                          end: dt.date | None = DEFAULT_END) -> DataFrame:
+    """Lead times of the paid shipment rows in days on which the customs offices work.
+
+    As in the lead-time report, but a weekday in ``holidays`` counts no more
+    than a weekend.  The calendar is a short list of days; it becomes part of
+    the expressions.
+    """
+    weekday = F.dayofweek("day").between(2, 6)
+    closed = sorted(r[0] for r in holidays.filter(weekday).select(F.unix_date("day")).distinct().collect())
+    days = F.array(*map(F.lit, closed)).cast("array<int>")
+
+    def closed_before(day: Column) -> Column:
+        return F.size(F.filter(days, lambda holiday: holiday < day))
+
+    def working_days(first: str, last: str) -> Column:
+        between = closed_before(F.unix_date(last) + 1) - closed_before(F.unix_date(first))
+        return F.when(F.col(first).isNotNull() & F.col(last).isNotNull(),
+                      D.business_days(first, last) - between).cast("int")
+
+    dates = {"_entry": "entry_date", "_crossing": "crossing_date", "_stamp": "stamp_date",
+             "_receipt": "billing_receipt_date"}
+    rows = paid_rows(shipments, start, end).withColumns({name: D.parse_date(c) for name, c in dates.items()})
+    crossing = working_days("_entry", "_crossing")
+    return (rows.withColumn("entry_to_payment", working_days("_entry", "pay_date"))
+            .select("reference", "declaration", "branch", "client", "pay_date", "entry_to_payment",
+                    D.lead_time_band(F.col("entry_to_payment")).alias("payment_band"),
+                    F.when(crossing.isNotNull(), F.greatest(crossing - 1, F.lit(0))).alias("entry_to_crossing"),
+                    F.when(F.col("_entry").isNull(), 0).otherwise(working_days("_entry", "_stamp"))
+                    .alias("entry_to_invoice"),
+                    working_days("_receipt", "_stamp").alias("billing_days")))
+
+
+def holiday_business_days_from_tables(spark: SparkSession, tables_dir: str, start: dt.date | None = DEFAULT_START,
+                                      end: dt.date | None = DEFAULT_END) -> DataFrame:
+    return holiday_business_days(read_table(spark, tables_dir, "shipments"), read_table(spark, tables_dir, "holidays"),
+                                 start, end)
+
+
 def _blank(c: str) -> str:
     return f"({c} IS NULL OR trim({c}) = '')"
 

@@ -89,8 +89,12 @@ def statement_summary(statement: DataFrame) -> DataFrame:
                 F.sum(F.when(F.col("status") == CURRENT, bal).otherwise(zero)).cast(MONEY_SUM).alias("current")))
 
     def pct(part: str) -> Column:
-        return F.when(F.col("total") == 0, F.lit(0)).otherwise(
-            F.bround(F.lit(100) * F.col(part) / F.col("total"), 0)).cast("int")
+        # Rounded by the exact remainder: a quotient that is itself rounded first can turn 12.5000001 into 12.
+        hundredfold, whole = f"abs(100 * `{part}`)", "abs(total)"
+        down, rest = f"({hundredfold} div {whole})", f"2 * ({hundredfold} % {whole})"
+        return F.expr(f"""CAST(CASE WHEN total = 0 THEN 0
+            ELSE sign(`{part}`) * sign(total) * ({down} + CASE
+                WHEN {rest} > {whole} THEN 1 WHEN {rest} = {whole} THEN {down} % 2 ELSE 0 END) END AS INT)""")
 
     return agg.withColumn("overdue_pct", pct("overdue")).withColumn("current_pct", pct("current"))
 

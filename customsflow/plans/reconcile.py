@@ -85,44 +85,48 @@ def document_table(docs: DataFrame) -> DataFrame:
 
 
 def document_fill(base: DataFrame, documents: DataFrame) -> DataFrame:
-    """Missing payment date and goods from the first document (lowest file) of the reference."""
+    """Missing payment date and goods from the first document (lowest file) of the reference.
+
+    Blank goods count as missing; where no document fills them they become NULL.
+    """
     first = (documents.filter(F.col("reference").isNotNull())
              .groupBy(F.col("reference").alias("_dref"))
              .agg(F.min(F.struct("file", "payment_date", "goods")).alias("_d")))
     b = base.withColumn("_bk", ref_key("reference"))
     j = b.join(first, b["_bk"] == first["_dref"], "left")
-    goods_missing = F.col("goods").isNull() | (F.trim("goods") == F.lit(""))
     return j.select(
         *[c for c in BASE_COLUMNS if c not in ("payment_date", "goods")],
         F.coalesce(F.col("payment_date"), F.col("_d.payment_date")).alias("payment_date"),
-        F.when(goods_missing & F.col("_d.goods").isNotNull(), F.col("_d.goods"))
-        .otherwise(F.col("goods")).alias("goods"),
+        F.coalesce(F.when(F.trim("goods") != "", F.col("goods")), F.col("_d.goods")).alias("goods"),
     ).select(*BASE_COLUMNS)
 
 
-PROPAGATED_FIELDS = ("payment_date", "goods", "supplier")
+# The cost lines of one declaration have different suppliers, so theirs isn't propagated.
+PROPAGATED_FIELDS = ("payment_date", "goods")
 PROPAGATION_ORDER = ("reference", "operation", "invoice_date", "invoice_no", "total")
 
 
 def declaration_propagation(base: DataFrame, fields=PROPAGATED_FIELDS, order=PROPAGATION_ORDER) -> DataFrame:
-    """Per declaration key, the last non-NULL value of each field overwrites every row.
+    """Per month and declaration key, the last non-NULL value of each field overwrites every row.
 
     "Last" follows ``order`` ascending with NULLs after values, ties broken by
     the greatest value.
     The per-key winners come from an aggregate, which combines map-side, and
-    are joined back; rows without a key are left as they are.
+    are joined back; rows without a key take no part in the join, so they don't
+    meet in one task, and are left as they are.
     """
     key = F.upper(F.trim("declaration"))
     keyed = base.withColumn("_dk", F.when(key != F.lit(""), key))
     # Each order column contributes (is NULL, value): NULLs sort after values.
     sort_key = [x for o in order for x in (F.col(o).isNull().alias(f"_n_{o}"), F.col(o))]
-    winners = keyed.filter(F.col("_dk").isNotNull()).groupBy("_dk").agg(*[
+    with_key = keyed.filter(F.col("_dk").isNotNull())
+    winners = with_key.groupBy(F.col("month").alias("_wm"), F.col("_dk").alias("_wk")).agg(*[
         F.max(F.when(F.col(f).isNotNull(), F.struct(*sort_key, F.col(f).alias("v"))))["v"]
         .alias(f"_w_{f}") for f in fields])
-    j = keyed.join(winners, "_dk", "left")
+    j = with_key.join(winners, F.col("month").eqNullSafe(F.col("_wm")) & (F.col("_dk") == F.col("_wk")))
     out = j.select(*[F.coalesce(F.col(f"_w_{c}"), F.col(c)).alias(c) if c in fields else F.col(c)
                      for c in base.columns])
-    return out
+    return out.unionByName(keyed.filter(F.col("_dk").isNull()).select(*base.columns))
 
 
 MISSING_FIELD_ORDER = ("supplier", "payment_date", "goods", "invoice_no")
@@ -301,8 +305,10 @@ def ledger_upsert(reconciled: DataFrame, table_path: str, month: str | None = No
      .partitionBy("month").parquet(table_path))
 
 
-def read_ledger_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*RECONCILED_COLUMNS)
+def read_ledger_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
+    """The cumulative table; with its schema even an empty one can be read."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path).select(*RECONCILED_COLUMNS)
 
 
 # ---- entry points ---------------------------------------------------------------
@@ -381,4 +387,4 @@ def ledger_upsert_from_tables(spark, tables_dir, table_path: str | None = None):
     months = [r[0] for r in reconciled.select("month").distinct().orderBy("month").limit(1).collect()]
     for m in months:
         ledger_upsert(reconciled, path, m)
-    return read_ledger_table(spark, path)
+    return read_ledger_table(spark, path, reconciled.schema)

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from customsflow.operators.windows import latest_per_key
-from customsflow.session import run_dir
+from customsflow.session import run_dir, work_dir
 from customsflow.sources.tables import read_table
 
 LINEAGE_COLUMNS = ("file", "sheet", "file_rank", "row_no")
@@ -96,15 +95,25 @@ def with_key(snapshots: DataFrame, choice: DataFrame) -> DataFrame:
     return rows.withColumn("key_parts", F.when(F.coalesce(keyed, F.lit(False)), parts)).drop("candidate_no")
 
 
+# Where a row stands.  Rows read from workbooks are numbered in each sheet anew.
+ROW_PLACE = ["sheet", "file_rank", "file", "row_no"]
+
+
+def _latest_rows(keyed: DataFrame) -> DataFrame:
+    """Place of the latest row of each key and the number of rows that share it."""
+    return (keyed.groupBy("sheet", "key_parts")
+            .agg(F.max(F.struct(*ROW_PLACE[1:])).alias("_latest"), F.count(F.lit(1)).alias("group_rows"))
+            .select("sheet", "key_parts", "_latest.*", "group_rows"))
+
+
 def consolidate(snapshots: DataFrame, choice: DataFrame | None = None) -> DataFrame:
     """Latest row (highest file rank, row number) per sheet and key; keyless rows stay."""
     choice = choice if choice is not None else dedup_key_choice(snapshots)
     rows = with_key(snapshots, choice)
     keyed = rows.filter(F.col("key_parts").isNotNull())
-    winners = latest_per_key(keyed, ["sheet", "key_parts"], ["file_rank", "row_no"], "row_no").select("row_no")
-    # Row numbers are unique, so the winners join back on them: an evenly
-    # spread key, whatever the size of the largest group.
-    kept = keyed.join(winners, "row_no", "left_semi")
+    # The winners join back on the place of their row: an evenly spread key,
+    # whatever the size of the largest group.
+    kept = keyed.join(_latest_rows(keyed).select(*ROW_PLACE), ROW_PLACE, "left_semi")
     keyless = rows.filter(F.col("key_parts").isNull())
     return kept.unionByName(keyless).select(*snapshots.columns)
 
@@ -113,11 +122,11 @@ def snapshot_duplicates(snapshots: DataFrame, choice: DataFrame | None = None) -
     """Every row of a key that occurs more than once in its sheet, winner flagged."""
     choice = choice if choice is not None else dedup_key_choice(snapshots)
     keyed = with_key(snapshots, choice).filter(F.col("key_parts").isNotNull())
-    groups = (latest_per_key(keyed, ["sheet", "key_parts"], ["file_rank", "row_no"], "row_no")
-              .filter(F.col("group_rows") >= 2).withColumnRenamed("row_no", "_winner"))
+    groups = (_latest_rows(keyed).filter(F.col("group_rows") >= 2)
+              .select("sheet", "key_parts", "group_rows", F.struct(*ROW_PLACE[1:]).alias("_winner")))
     j = keyed.join(groups, ["sheet", "key_parts"], "inner")
     return j.select("sheet", "row_no", "file", "file_rank", "key_parts", "group_rows",
-                    (F.col("row_no") == F.col("_winner")).alias("winner"))
+                    (F.struct(*ROW_PLACE[1:]) == F.col("_winner")).alias("winner"))
 
 
 def consolidation_summary(snapshots: DataFrame, choice: DataFrame | None = None) -> DataFrame:
@@ -173,14 +182,11 @@ def snapshot_key_history(snapshots: DataFrame, choice: DataFrame | None = None)
                  F.max(F.struct("file_rank", F.col("_last")["raw"].alias("raw")))["raw"].alias("last_status")))
 
 
-def fixed_choice(snapshots: DataFrame, max_sheets: int = 1000) -> DataFrame:
-    """The key choice computed once and kept as a small literal table (one row
-    per sheet), so several outputs reuse it instead of recomputing it."""
-    rows = dedup_key_choice(snapshots).limit(max_sheets + 1).collect()
-    if len(rows) > max_sheets:
-        raise ValueError(f"more than {max_sheets} sheets in one consolidation")
-    return snapshots.sparkSession.createDataFrame(
-        [tuple(r) for r in rows], "sheet string, candidate_no int, key_columns array<string>")
+def fixed_choice(snapshots: DataFrame) -> DataFrame:
+    """The key choice computed once and kept in the shared checkpoint folder
+    (one row per sheet), so several outputs reuse it instead of recomputing it."""
+    work_dir(snapshots.sparkSession)
+    return dedup_key_choice(snapshots).checkpoint()
 
 
 def consolidation_set(snapshots: DataFrame) -> dict[str, DataFrame]:
@@ -234,7 +240,8 @@ def consolidate_snapshots_from_tables(spark: SparkSession, tables_dir: str, outp
     """Writes the consolidation set and returns the consolidated table read back."""
     snaps = _snap(spark, tables_dir)
     paths = write_consolidation(snaps, output_dir or run_dir(spark, "consolidation"))
-    return spark.read.parquet(paths["consolidated"]).select(*snaps.columns)
+    # With the table's own schema a sheet named 01 stays text, and an empty result can be read.
+    return spark.read.schema(snaps.schema).parquet(paths["consolidated"]).select(*snaps.columns)
 
 
 def snapshot_duplicates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 6)
+        return float(f"{f:.12g}")
     if isinstance(v, int):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):

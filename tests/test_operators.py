@@ -71,13 +71,15 @@ LEDGER = ("month string, reference string, declaration string, operation string,
 
 def test_propagation_overwrites_with_last_value(spark):
     d = dt.date(2026, 1, 1)
-    rows = [("m", "r1", "D1", "op", d, "1", None, "x", "c", None, None, Decimal("1")),
-            ("m", "r2", "d1 ", "op", d, "1", None, "y", "c", None, None, Decimal("1")),
+    rows = [("m", "r1", "D1", "op", d, "1", None, "s1", "c", None, "x", Decimal("1")),
+            ("m", "r2", "d1 ", "op", d, "1", None, "s2", "c", None, "y", Decimal("1")),
             ("m", "r3", "D1", "op", d, "1", None, None, "c", None, None, Decimal("1")),
-            ("m", "r4", None, "op", d, "1", None, None, "c", None, None, Decimal("1"))]
+            ("m", "r4", None, "op", d, "1", None, None, "c", None, None, Decimal("1")),
+            ("n", "r5", "D1", "op", d, "1", None, None, "c", None, None, Decimal("1"))]
     out = reconcile.declaration_propagation(spark.createDataFrame(rows, LEDGER))
-    got = {r.reference: r.supplier for r in out.collect()}
-    assert got == {"r1": "y", "r2": "y", "r3": "y", "r4": None}
+    got = {r.reference: (r.goods, r.supplier) for r in out.collect()}
+    # Suppliers differ within a declaration, and each month stands alone.
+    assert got == {"r1": ("y", "s1"), "r2": ("y", "s2"), "r3": ("y", None), "r4": (None, None), "r5": (None, None)}
 
 
 def test_overlay_portal_wins_and_fill_base_wins(spark):

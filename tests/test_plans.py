@@ -28,4 +28,5 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_period_filter_reaches_the_scan(spark, sf001):
     from customsflow.plans.layout import customs_layout_from_tables
     text = plan_text(customs_layout_from_tables(spark, sf001, month="2025-03"))
-    assert "PushedFilters" in text
+    filters = [line for line in text.splitlines() if "PushedFilters" in line and "payment_date" in line]
+    assert any("GreaterThanOrEqual(payment_date,2025-03-01)" in line for line in filters), text
