@@ -302,8 +302,9 @@ def pack_index(pack: dict[str, DataFrame]) -> DataFrame:
 # ---- entry points over a folder of tables --------------------------------
 
 def _report(spark: SparkSession, tables_dir: str, start=KPI_START, end=KPI_END,
-            report_table: str | None = None) -> DataFrame:
-    """The KPI base: a persisted report table when given, else the report computed now."""
+            report_table: str | None = None, with_goods: bool = False) -> DataFrame:
+    """The KPI base: a persisted report table when given, else the report computed now,
+    with its goods only where a job groups by them."""
     if report_table:
         report = spark.read.parquet(report_table)
         cond = F.lit(True)
@@ -312,13 +313,14 @@ def _report(spark: SparkSession, tables_dir: str, start=KPI_START, end=KPI_END,
         if end is not None:
             cond = cond & (F.col("pay_date") <= F.lit(end))
         return report.filter(cond)
-    return LT.lead_time_report_from_tables(spark, tables_dir, start, end)
+    tables = (read_table(spark, tables_dir, t) for t in ("shipments", "entry_goods", "goods_catalog", "goods_rules"))
+    return LT.lead_time_report(*tables, start, end, with_goods)
 
 
 def persist_lead_time_report(spark: SparkSession, tables_dir: str, path: str, start=KPI_START,
                              end=KPI_END) -> DataFrame:
     """Compute the report once and write it where the KPI jobs can read it (``report_table``)."""
-    return LT.persist_report(_report(spark, tables_dir, start, end), path)
+    return LT.persist_report(_report(spark, tables_dir, start, end, with_goods=True), path)
 
 
 def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,7 +336,7 @@ def operations_by_branch_from_tables(spark, tables_dir, start=KPI_START, end=KPI
 
 
 def operations_by_family_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
-    return operations_by_family(_report(spark, tables_dir, start, end, report_table))
+    return operations_by_family(_report(spark, tables_dir, start, end, report_table, with_goods=True))
 
 
 def operations_by_port_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
@@ -371,7 +373,7 @@ def on_time_rate_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, re
 
 
 def delayed_breakdown_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
-    return delayed_breakdown(_report(spark, tables_dir, start, end, report_table))
+    return delayed_breakdown(_report(spark, tables_dir, start, end, report_table, with_goods=True))
 
 
 def client_lead_time_scorecard_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
@@ -398,7 +400,7 @@ def kpi_pack_from_tables(spark: SparkSession, tables_dir: str, start=KPI_START,
     session's work folder by default), one Parquet table per name.
     """
     out = output_dir or run_dir(spark, "kpi_pack")
-    report = LT.persist_report(_report(spark, tables_dir, start, end), f"{out}/lead_time_report")
+    report = LT.persist_report(_report(spark, tables_dir, start, end, with_goods=True), f"{out}/lead_time_report")
     rules = _rules(spark, tables_dir)
     pack = kpi_pack(report, rules, read_table(spark, tables_dir, "shipments"),
                     read_table(spark, tables_dir, "entry_goods"), read_table(spark, tables_dir, "goods_catalog"),

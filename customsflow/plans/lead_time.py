@@ -79,16 +79,20 @@ def report_rows(shipments: DataFrame, entry_goods: DataFrame, catalog: DataFrame
 
 
 def lead_time_report(shipments: DataFrame, entry_goods: DataFrame, catalog: DataFrame, rules: DataFrame,
-                     start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END) -> DataFrame:
+                     start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END,
+                     with_goods: bool = True) -> DataFrame:
     """One row per shipment row paid in [start, end], repeats included.
 
     Adds the channel, the resolved goods with class and family, the full
     delay reason and the business-day lead times:
     entry to payment (and its band), entry to crossing (minus one, never
     below 0), crossing to delivery (calendar days), entry to invoice stamp
-    (0 without an entry date) and billing days (receipt to stamp).
+    (0 without an entry date) and billing days (receipt to stamp).  Without
+    goods, their columns and the joins behind them are left out.
     """
-    classified = report_rows(shipments, entry_goods, catalog, rules, start, end)
+    goods = ["goods_final", "goods_class", "family"] if with_goods else []
+    classified = (report_rows(shipments, entry_goods, catalog, rules, start, end) if with_goods
+                  else paid_rows(shipments.select(*REPORT_REQUIRED), start, end))
     entry = D.parse_date("entry_date")
     crossing = D.parse_date("crossing_date")
     delivery = D.parse_date("delivery_date")
@@ -98,7 +102,7 @@ def lead_time_report(shipments: DataFrame, entry_goods: DataFrame, catalog: Data
     return classified.select(
         "reference", "declaration", "branch",
         channel_expr(rules).alias("channel"),
-        "client", "pay_date", "goods_final", "goods_class", "family",
+        "client", "pay_date", *goods,
         expand_other().alias("delay_reason_full"),
         e2p.alias("entry_to_payment"),
         D.lead_time_band(e2p).alias("payment_band"),

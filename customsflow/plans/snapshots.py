@@ -228,6 +228,21 @@ def snapshots_from_workbooks(spark: SparkSession, folder: str, order: list[str]
             .select(*SNAPSHOT_COLUMNS))
 
 
+def consolidate_workbooks(spark: SparkSession, folder: str, output_dir: str | None = None,
+                          order: list[str] | None = None) -> DataFrame:
+    """The consolidated tracking table of a folder of weekly workbooks, in one job.
+
+    Reads every sheet, writes the consolidated rows, the duplicate report and
+    the summary per sheet, and returns the first.  ``sheet_row`` is the row's
+    position among the data rows of its sheet.
+    """
+    rows = snapshots_from_workbooks(spark, folder, order)
+    paths = write_consolidation(rows, output_dir or run_dir(spark, "workbooks-consolidated"))
+    return (spark.read.schema(rows.schema).parquet(paths["consolidated"])
+            .select("file_rank", "file", "sheet", F.col("row_no").cast("int").alias("sheet_row"),
+                    *[c for c in SNAPSHOT_COLUMNS if c not in ROW_PLACE]))
+
+
 def _snap(spark, d):
     return read_table(spark, d, "tracking_snapshots")
 

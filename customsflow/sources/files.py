@@ -8,6 +8,7 @@ its error instead of stopping the batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -81,13 +82,41 @@ def _sheet_paths(zf: zipfile.ZipFile) -> dict[str, str]:
     return out
 
 
+# Number formats that every workbook knows as dates or times.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_NOT_DATE_CODES = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]|General', re.I)
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """Cell styles that show a number as a date."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    root = ElementTree.fromstring(zf.read("xl/styles.xml"))
+    own = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.iter(f"{{{_NS['m']}}}numFmt")}
+    dates = _DATE_FORMATS - set(own) | {i for i, code in own.items() if re.search("[ymdhs]", _NOT_DATE_CODES.sub("", code), re.I)}
+    cells = root.find("m:cellXfs", _NS)
+    return {i for i, xf in enumerate(cells if cells is not None else []) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _date_text(serial: str, first: dt.datetime) -> str:
+    """yyyy-MM-dd, followed by the time if there is one."""
+    moment = first + dt.timedelta(seconds=round(float(serial) * 86_400))
+    return moment.strftime("%Y-%m-%d" if moment.time() == dt.time() else "%Y-%m-%d %H:%M:%S")
+
+
 def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
-    """Cell values of one sheet as text, row by row (values only, no formulas)."""
+    """Cell values of one sheet as text, row by row (values only, no formulas).
+
+    Workbooks store dates as day numbers; cells shown as dates become ISO text.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         paths = _sheet_paths(zf)
         if sheet not in paths:
             return []
-        strings = _shared_strings(zf)
+        strings, dates = _shared_strings(zf), _date_styles(zf)
+        settings = ElementTree.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+        since_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        first = dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
         root = ElementTree.fromstring(zf.read(paths[sheet]))
     rows: dict[int, dict[int, str | None]] = {}
     for row in root.iter(f"{{{_NS['m']}}}row"):
@@ -103,6 +132,8 @@ def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
                 value = None if v is None else v.text
                 if kind == "s" and value is not None:
                     value = strings[int(value)]
+                elif kind in (None, "n") and value is not None and int(c.get("s", 0)) in dates:
+                    value = _date_text(value, first)
             cells[_column_index(col_letters)] = value
     if not rows:
         return []

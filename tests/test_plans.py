@@ -30,3 +30,8 @@ def test_period_filter_reaches_the_scan(spark, sf001):
     text = plan_text(customs_layout_from_tables(spark, sf001, month="2025-03"))
     filters = [line for line in text.splitlines() if "PushedFilters" in line and "payment_date" in line]
     assert any("GreaterThanOrEqual(payment_date,2025-03-01)" in line for line in filters), text
+
+
+def test_lead_time_kpis_join_no_goods(spark, sf001):
+    text = plan_text(JOBS["on_time_rate"](spark, sf001))
+    assert "entry_goods" not in text and "Join" not in text
