@@ -10,7 +10,9 @@ Every stage keeps the ledger's row count.
 from __future__ import annotations
 
 import logging
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -286,29 +288,61 @@ def missing_documents(worklist: DataFrame, documents: DataFrame) -> DataFrame:
 
 # ---- cumulative ledger --------------------------------------------------------
 
+VERSION_SCHEMA = "number long, folder string"
+
+
+def _latest_version(spark: SparkSession, table_path: str) -> tuple[int, str | None]:
+    """Number and folder of the table's current version; (0, None) before the first."""
+    try:
+        row = (spark.read.schema(VERSION_SCHEMA).parquet(f"{table_path}/versions")
+               .agg(F.max(F.struct("number", "folder")).alias("latest")).first()["latest"])
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None
+    return (row["number"], row["folder"]) if row else (0, None)
+
+
+def write_version(rows: DataFrame, table_path: str, month: str | None = None) -> str:
+    """A new folder with the table as it is after the run; readers don't see it yet."""
+    folder = f"data-{uuid.uuid4().hex}"
+    _, current = _latest_version(rows.sparkSession, table_path)
+    if current:
+        earlier = rows.sparkSession.read.schema(rows.schema).parquet(f"{table_path}/{current}")
+        if month is None:
+            earlier = earlier.join(rows.select("month").distinct(), "month", "left_anti")
+        else:
+            earlier = earlier.filter(F.col("month") != month)
+        rows = rows.unionByName(earlier)
+    rows.write.partitionBy("month").parquet(f"{table_path}/{folder}")
+    return folder
+
+
+def publish_version(spark: SparkSession, table_path: str, folder: str) -> None:
+    """Makes a written folder the current version: one small file appears, or none does."""
+    number, _ = _latest_version(spark, table_path)
+    (spark.createDataFrame([(number + 1, folder)], VERSION_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{table_path}/versions"))
+
+
 def ledger_upsert(reconciled: DataFrame, table_path: str, month: str | None = None) -> None:
     """Replace the run's month (every month present when None) in the cumulative table.
 
-    The table is partitioned by month and written with dynamic partition
-    overwrite: only the months in this run are replaced, other months are
-    untouched, and the same run repeated writes the same files.  A month with
-    no rows left is emptied.
+    Other months are carried over unchanged, a month with no rows left goes,
+    and the same run repeated gives the same table.  A run writes a whole new
+    version and then publishes it, so one that stops midway leaves the table
+    as it was.  Runs follow each other; earlier versions stay until someone
+    removes them.
     """
     rows = reconciled if month is None else reconciled.filter(F.col("month") == month)
-    if month is not None and rows.isEmpty():
-        # Nothing left for the month: its partition becomes empty (dynamic
-        # overwrite would leave the earlier rows, as it only touches months
-        # present in the data).
-        rows.drop("month").write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/month={month}")
-        return
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(table_path))
+    publish_version(rows.sparkSession, table_path, write_version(rows, table_path, month))
 
 
 def read_ledger_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """The cumulative table; with its schema even an empty one can be read."""
+    """The current version of the table; with its schema even an empty one can be read."""
+    _, folder = _latest_version(spark, table_path)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path).select(*RECONCILED_COLUMNS)
+    return reader.parquet(f"{table_path}/{folder}").select(*RECONCILED_COLUMNS)
 
 
 # ---- entry points ---------------------------------------------------------------

@@ -67,6 +67,19 @@ def test_ledger_upsert_replaces_only_its_month(spark, sf001, tmp_path):
     assert spark_rows(reconcile.read_ledger_table(spark, path)) == before == spark_rows(rec)
 
 
+def test_a_stopped_ledger_run_changes_nothing(spark, sf001, tmp_path):
+    path = str(tmp_path / "cumulative")
+    rec = reconcile.reconciled_ledger_from_tables(spark, sf001)
+    reconcile.ledger_upsert(rec, path)
+    month = rec.agg(F.min("month")).first()[0]
+    before = spark_rows(reconcile.read_ledger_table(spark, path))
+    written = reconcile.write_version(rec.limit(0), path, month)  # the run stops before it publishes
+    assert spark_rows(reconcile.read_ledger_table(spark, path)) == before
+    reconcile.publish_version(spark, path, written)
+    after = reconcile.read_ledger_table(spark, path)
+    assert after.filter(F.col("month") == month).isEmpty() and 0 < after.count() < before.total()
+
+
 def test_intake_splits_valid_rows_and_quarantine(spark, sf001, tmp_path):
     out = str(tmp_path / "intake")
     rows = shipment_intake_from_tables(spark, sf001, output_dir=out)
