@@ -88,6 +88,9 @@ JOBS: dict[str, Job] = {
     "consolidation_summary": snapshots.consolidation_summary_from_tables,
     "snapshot_key_history": snapshots.snapshot_key_history_from_tables,
     # data quality
+    "open_shipments": lead_time.open_shipments_from_tables,
+    "cost_recovery": ledger.cost_recovery_from_tables,
+    "stale_layout_months": incremental.stale_layout_months_from_tables,
     "holiday_business_days": lead_time.holiday_business_days_from_tables,
     "month_to_date_run": incremental.month_to_date_run_from_tables,
     "repeated_references": audit.repeated_references_from_tables,

@@ -153,6 +153,29 @@ def holiday_business_days_from_tables(spark: SparkSession, tables_dir: str, star
                                  start, end)
 
 
+def open_shipments(shipments: DataFrame, rules: DataFrame, as_of: dt.date = dt.date(2027, 1, 1)) -> DataFrame:
+    """Shipments begun but not invoiced on a day, the last stage each has reached and its working days there."""
+    rows = with_pay_date(shipments.distinct()).withColumns(
+        {f"_{stage}": D.parse_date(f"{stage}_date") for stage in ("entry", "crossing", "delivery", "stamp")})
+
+    def reached(day: str) -> Column:
+        return F.coalesce(F.col(day) <= F.lit(as_of), F.lit(False))
+
+    stages = [("delivery", "_delivery"), ("crossing", "_crossing"), ("payment", "pay_date"), ("entry", "_entry")]
+    last = F.coalesce(*[F.when(reached(day), F.struct(F.lit(stage).alias("stage"), F.col(day).alias("stage_date")))
+                        for stage, day in stages])
+    waiting = rows.filter(reached("_entry") & ~reached("_stamp")).withColumn("_last", last)
+    waiting = waiting.withColumns({"stage": F.col("_last.stage"), "stage_date": F.col("_last.stage_date"),
+                                   "_as_of": F.lit(as_of)})
+    return waiting.select(
+        "reference", "declaration", "branch", channel_expr(rules).alias("channel"), "client", "stage", "stage_date",
+        D.elapsed_business_days("stage_date", "_as_of").alias("waiting_days"), expand_other().alias("delay_reason_full"))
+
+
+def open_shipments_from_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2027, 1, 1)) -> DataFrame:
+    return open_shipments(read_table(spark, tables_dir, "shipments"), read_table(spark, tables_dir, "goods_rules"), as_of)
+
+
 def _blank(c: str) -> str:
     return f"({c} IS NULL OR trim({c}) = '')"
 

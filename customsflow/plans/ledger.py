@@ -189,6 +189,37 @@ def _t(spark, d, *names):
     return [read_table(spark, d, n) for n in names]
 
 
+BILLED_STATUSES = ("FACTURADA", "PAGADA")
+
+
+def cost_recovery(payments: DataFrame, receivables: DataFrame) -> DataFrame:
+    """Third-party costs paid and billed per broker invoice, to find money never charged on.
+
+    Rows extracted twice count once; cancelled and pro-forma invoices don't
+    count as billed.
+    """
+    def keyed(df: DataFrame, column: str) -> DataFrame:
+        return df.distinct().withColumn("key", F.trim(column)).filter(F.col("key") != "")
+
+    paid = (keyed(payments, "invoice_key").groupBy("key")
+            .agg(F.count(F.lit(1)).alias("cost_lines"), F.sum("total").alias("paid"), F.lit(None).alias("billed"),
+                 F.lit(0).alias("bills")))
+    billed = (keyed(receivables, "invoice_no").filter(F.upper(F.trim("status")).isin(*BILLED_STATUSES)).groupBy("key")
+              .agg(F.lit(0).alias("cost_lines"), F.lit(None).alias("paid"), F.sum("third_party").alias("billed"),
+                   F.count(F.lit(1)).alias("bills")))
+    both = (paid.unionByName(billed).groupBy(F.col("key").alias("invoice_key"))
+            .agg(F.sum("cost_lines").cast("bigint").alias("cost_lines"), F.sum("bills").alias("bills"),
+                 *[F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM).alias(c) for c in ("paid", "billed")])
+            .withColumn("gap", (F.col("paid") - F.col("billed")).cast(MONEY_SUM)))
+    state = (F.when(F.col("bills") == 0, "unbilled").when(F.col("cost_lines") == 0, "no_cost")
+             .when(F.col("gap") > 0, "short").when(F.col("gap") < 0, "over").otherwise("even"))
+    return both.select("invoice_key", "cost_lines", "paid", "billed", "gap", state.alias("state"))
+
+
+def cost_recovery_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cost_recovery(*_t(spark, tables_dir, "cost_payments", "receivables"))
+
+
 def third_party_costs_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return third_party_costs(*_t(spark, tables_dir, "shipments", "cost_payments"))
 

@@ -116,3 +116,17 @@ def test_holidays_count_as_weekends(spark, sf001):
     r = lead_time.holiday_business_days(row, spark.createDataFrame(days, "day date, name string")).first()
     # Wed 30 April to Tue 6 May without Thu 1 May; from Mon 5 May back to Tue 29 April lie 30 April and 2 May.
     assert (r.entry_to_payment, r.entry_to_crossing, r.entry_to_invoice, r.billing_days) == (4, 0, 0, -2)
+
+
+def test_open_shipments_wait_at_their_last_stage(spark, sf001):
+    row = read_table(spark, sf001, "shipments").limit(1).withColumns({
+        "branch": F.lit("b"), "payment_date": F.lit(dt.date(2026, 3, 4)), "entry_date": F.lit("02/03/2026"),
+        "crossing_date": F.lit("20/03/2026"), "delivery_date": F.lit(None).cast("string"), "stamp_date": F.lit("30/03/2026")})
+    rows = row.union(row)  # a row extracted twice
+    at = lambda day: [(r.stage, r.stage_date, r.waiting_days) for r in lead_time.open_shipments(
+        rows, read_table(spark, sf001, "goods_rules"), dt.date(2026, 3, day)).collect()]
+    assert at(1) == []
+    assert at(3) == [("entry", dt.date(2026, 3, 2), 1)]
+    assert at(10) == [("payment", dt.date(2026, 3, 4), 4)]
+    assert at(22) == [("crossing", dt.date(2026, 3, 20), 0)]
+    assert at(30) == []
