@@ -26,8 +26,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keeps the document with the least id of each group of near duplicates, and one of equal rows."""
     kept = (near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
             .select(F.col("doc_id").alias("kept_id")).distinct())
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
-            .withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).drop("text_hash"))
+    # Held as one value, the row's own columns can have any name.
+    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+            .select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+            .dropDuplicates(["id", "text_hash"]).select("row.*"))
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +41,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or drops documents so that sources come near their target sizes."""
     copies = (mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("mixed_id"))
               .agg(F.max("copies").cast("int").alias("copies")))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(F.col("mixed_id")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+    mixed = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
+    return (mixed.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+                         F.explode(F.sequence(F.lit(1), copies["copies"])).alias("copy")).select("row.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

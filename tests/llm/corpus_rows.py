@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 #: Names that the operators use for columns of their own.
 CLASHING = ["size", "chunk", "range", "order", "content", "run", "path", "leaf", "cell", "shard", "bucket", "data",
-            "copies", "target", "words", "lines", "kept", "base", "spans", "guest", "host", "place", "one"]
+            "copies", "target", "words", "lines", "kept", "base", "spans", "guest", "host", "place", "one",
+            "copy", "text_hash", "kept_id", "mixed_id", "row", "id"]
 
 
 def sentence(rng: random.Random, words: int) -> str:

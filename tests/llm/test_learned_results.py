@@ -107,12 +107,13 @@ def test_distrust_goes_against_links_and_trust_along_them(spark):
 
 def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     import corpus_pipeline
-    corpus(spark, odd_rows()).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+    corpus(spark, odd_rows()).write.parquet(f"{tmp_path}/documents.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == columns, name
+        assert docs.where("text_hash <> 'own' or copy <> 'own' or copies <> 'own'").isEmpty(), name
         if name == "near_duplicates":
             texts = [r["text"] for r in docs.collect()]
             assert len(texts) == len(set(texts)) and "é" in texts
