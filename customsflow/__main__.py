@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     df = JOBS[args.job](spark, args.tables_dir)
     if args.output:
-        writer = df.write.mode("overwrite")
+        writer = df.write  # stops if the folder exists
         if args.format == "csv":
             writer = writer.option("header", True)
         writer.format(args.format).save(args.output)

@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "client_scope_filter": lead_time.client_scope_filter_from_tables,
     # goods
     "goods_catalog_build": goods.goods_catalog_build_from_tables,
+    "goods_catalog_refresh": goods.goods_catalog_refresh_from_tables,
     "best_goods_per_reference": goods.best_goods_per_reference_from_tables,
     "goods_resolution": goods.goods_resolution_from_tables,
     "goods_classification": goods.goods_classification_from_tables,
@@ -47,6 +48,7 @@ JOBS: dict[str, Job] = {
     "stage_lead_times": kpis.stage_lead_times_from_tables,
     # layouts
     "customs_layout": layout.customs_layout_from_tables,
+    "customs_layout_full": layout.customs_layout_full_from_tables,
     "container_layout": layout.container_layout_from_tables,
     "packaging_parse": layout.packaging_parse_from_tables,
     "tax_tiers": layout.tax_tiers_from_tables,
@@ -77,6 +79,7 @@ JOBS: dict[str, Job] = {
     "invoice_classification": receivables.invoice_classification_from_tables,
     "invoice_aging": receivables.invoice_aging_from_tables,
     "account_statement": receivables.account_statement_from_tables,
+    "statement_files": receivables.statement_files_from_tables,
     "statement_summary": receivables.statement_summary_from_tables,
     "statement_header": receivables.statement_header_from_tables,
     "client_exposure": receivables.client_exposure_from_tables,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from customsflow.functions import dates as D
 from customsflow.functions.text import declaration_suffix, is_amended, ref_key
 from customsflow.session import run_dir
+from customsflow.sources.sinks import new_folder, publish, read_written, write_tables
 from customsflow.sources.tables import EXPECTED_COLUMNS, check_schema, read_table
 
 TEXT_DATE_COLUMNS = ["entry_date", "declaration_payment_date", "crossing_date", "delivery_date",
@@ -73,13 +74,15 @@ INTAKE_COLUMNS = ["ref_key", "decl7", "branch", "client", "entry", "pay_date", "
                   "valid", "reason", "loaded_at"]
 
 
-def write_intake(typed: DataFrame, path: str) -> tuple[str, str]:
+def write_intake(typed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Valid rows partitioned by payment month; invalid rows with their reason to quarantine."""
-    valid_path, quarantine_path = f"{path}/typed", f"{path}/quarantine"
-    (typed.filter(F.col("valid")).withColumn("pay_month", D.month_text("pay_date"))
-     .write.mode("overwrite").partitionBy("pay_month").parquet(valid_path))
-    typed.filter(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
-    return valid_path, quarantine_path
+    folder = new_folder()
+    valid = typed.filter(F.col("valid")).withColumn("pay_month", D.month_text("pay_date"))
+    quarantine = typed.filter(~F.col("valid"))
+    write_tables({"typed": valid}, path, folder, by="pay_month")
+    write_tables({"quarantine": quarantine}, path, folder)
+    publish(typed.sparkSession, path, folder, ["typed", "quarantine"])
+    return read_written(valid, path, folder, "typed"), read_written(quarantine, path, folder, "quarantine")
 
 
 def shipment_intake_from_tables(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,10 +90,8 @@ def shipment_intake_from_tables(spark: SparkSession, tables_dir: str, output_dir
     raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/shipments.parquet")
     check_schema(raw.schema, EXPECTED_COLUMNS["shipments"], "shipments")
     typed = intake(raw)
-    valid_path, quarantine_path = write_intake(typed, output_dir or run_dir(spark, "intake"))
-    reader = spark.read.schema(typed.schema)  # either part may be empty
-    return (reader.parquet(valid_path).select(*INTAKE_COLUMNS)
-            .unionByName(reader.parquet(quarantine_path).select(*INTAKE_COLUMNS)))
+    valid, quarantine = write_intake(typed, output_dir or run_dir(spark, "intake"))
+    return valid.select(*INTAKE_COLUMNS).unionByName(quarantine.select(*INTAKE_COLUMNS))
 
 
 def repeated_references_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

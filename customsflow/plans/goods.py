@@ -10,6 +10,9 @@ from customsflow.functions.dates import parse_date
 from customsflow.functions.text import norm_text, ref_key
 from customsflow.operators import lookup
 from customsflow.operators.rules import all_matches, load_rules
+from customsflow.plans.snapshots import MAIN_SHEET, consolidate
+from customsflow.session import run_dir
+from customsflow.sources.sinks import save_results
 from customsflow.sources.tables import read_table
 
 
@@ -93,6 +96,46 @@ def unclassified_goods_worklist(shipments: DataFrame, entry_goods: DataFrame, ca
                  F.min(parse_date("entry_date")).alias("first_seen")))
 
 
+def goods_lists(consolidated: DataFrame) -> DataFrame:
+    """The goods of the consolidated tracking table as catalog rows (description, class).
+
+    The main sheet lists productive goods, the others non-productive ones; a
+    text on both lists is productive.
+    """
+    productive = F.col("sheet") == F.lit(MAIN_SHEET)
+    key = norm_text("goods")
+    return (consolidated.filter(key.isNotNull() & (key != F.lit("")))
+            .groupBy(key.alias("description"))
+            .agg(F.coalesce(F.bool_or(productive), F.lit(False)).alias("_p"))
+            .select("description", F.when(F.col("_p"), lookup.PRODUCTIVE).otherwise(lookup.NON_PRODUCTIVE).alias("class")))
+
+
+def catalog_changes(new: DataFrame, old: DataFrame, shipments: DataFrame, entry_goods: DataFrame,
+                    rules: DataFrame) -> DataFrame:
+    """What a new catalog changes, per key in either, and the shipment rows whose class the catalog decides."""
+    before = lookup.build_catalog(old).select("key", F.col("class").alias("old_class"))
+    after = new.select(F.col("description").alias("key"), F.col("class").alias("new_class"))
+    resolved = lookup.resolve_goods(shipments.select("reference", "declaration", "branch", "goods"), entry_goods)
+    # Rows per text first, so that the rules run on distinct texts only.
+    per_key = resolved.groupBy(norm_text("goods_final").alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+    by_catalog = (lookup.classify_goods(per_key, "key", load_rules(rules, "goods_class"), old)
+                  .filter(F.col("class_source") != "rule").select("key", "rows"))
+    change = (F.when(F.col("old_class").isNull(), "new").when(F.col("new_class").isNull(), "dropped")
+              .when(F.col("old_class") != F.col("new_class"), "changed").otherwise("same"))
+    return (after.join(before, "key", "full").join(by_catalog, "key", "left")
+            .select("key", "new_class", "old_class", change.alias("change"),
+                    F.coalesce("rows", F.lit(0)).cast("bigint").alias("shipment_rows")))
+
+
+def goods_catalog_refresh_from_tables(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the catalog anew from the consolidated tracking table and returns what changes."""
+    snapshots, old, rules, shipments, entry_goods = _tables(
+        spark, tables_dir, "tracking_snapshots", "goods_catalog", "goods_rules", "shipments", "entry_goods")
+    new = save_results({"goods_catalog": goods_lists(consolidate(snapshots))},
+                       output_dir or run_dir(spark, "goods-catalog"))["goods_catalog"]
+    return catalog_changes(new, old, shipments, entry_goods, rules)
+
+
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
 

@@ -18,6 +18,7 @@ from customsflow.functions.text import is_amended, ref_key
 from customsflow.operators.rules import first_label, load_rules
 from customsflow.plans import lead_time as LT
 from customsflow.session import run_dir, work_dir
+from customsflow.sources.sinks import read_results, save_results
 from customsflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -276,19 +277,6 @@ def kpi_pack(report: DataFrame, rules: DataFrame, shipments: DataFrame | None =
     return pack
 
 
-def write_tables(tables: dict[str, DataFrame], path: str, parallel: int = 8) -> None:
-    """Write each table under ``path/<name>``; the writes are independent Spark
-    jobs, submitted from a few threads so they share the cluster."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    def write(item):
-        name, df = item
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        list(pool.map(write, tables.items()))
-
-
 def pack_index(pack: dict[str, DataFrame]) -> DataFrame:
     """One row per KPI table of a pack with its row count (a long-form summary)."""
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
@@ -306,7 +294,7 @@ def _report(spark: SparkSession, tables_dir: str, start=KPI_START, end=KPI_END,
     """The KPI base: a persisted report table when given, else the report computed now,
     with its goods only where a job groups by them."""
     if report_table:
-        report = spark.read.parquet(report_table)
+        report = read_results(spark, report_table, LT.REPORT_TABLE)
         cond = F.lit(True)
         if start is not None:
             cond = cond & (F.col("pay_date") >= F.lit(start))
@@ -396,17 +384,15 @@ def kpi_pack_from_tables(spark: SparkSession, tables_dir: str, start=KPI_START,
                          output_dir: str | None = None) -> DataFrame:
     """Persist the report once, write every KPI table beside it, return the index.
 
-    The KPI tables are written under ``output_dir`` (a new folder under the
-    session's work folder by default), one Parquet table per name.
+    The KPI tables are published together in ``output_dir`` (a new folder
+    under the session's work folder by default).
     """
     out = output_dir or run_dir(spark, "kpi_pack")
-    report = LT.persist_report(_report(spark, tables_dir, start, end, with_goods=True), f"{out}/lead_time_report")
+    report = LT.persist_report(_report(spark, tables_dir, start, end, with_goods=True), out)
     rules = _rules(spark, tables_dir)
     pack = kpi_pack(report, rules, read_table(spark, tables_dir, "shipments"),
                     read_table(spark, tables_dir, "entry_goods"), read_table(spark, tables_dir, "goods_catalog"),
                     start, end)
     if report.isEmpty():
         log.warning("the lead-time report has no rows for the requested period")
-    write_tables(pack, out)
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in pack}
-    return pack_index(written)
+    return pack_index(save_results(pack, out))

@@ -18,6 +18,8 @@ from customsflow.functions.sqltext import sql_of
 from customsflow.functions.text import expand_other, ref_key
 from customsflow.operators import lookup
 from customsflow.operators.rules import first_label, load_rules
+from customsflow.session import run_dir
+from customsflow.sources.sinks import save_results
 from customsflow.sources.tables import read_table, require_columns
 
 log = logging.getLogger(__name__)
@@ -243,6 +245,7 @@ def lead_time_detail(shipments: DataFrame, entry_goods: DataFrame, catalog: Data
                       *DETAIL_METRICS)
 
 
+REPORT_TABLE = "lead_time_report"
 DETAIL_METRICS = ["entry_to_payment", "entry_to_payment_band", "entry_to_crossing", "entry_to_crossing_band",
                   "entry_to_delivery", "entry_to_delivery_band", "entry_to_invoice", "entry_to_invoice_band",
                   "payment_to_crossing", "payment_to_crossing_band", "entry_to_payment_days",
@@ -306,8 +309,7 @@ def persist_report(report: DataFrame, path: str) -> DataFrame:
     Later jobs read the table instead of recomputing the report, and the
     written copy cuts the lineage so a lost executor does not replay it.
     """
-    report.write.mode("overwrite").parquet(path)
-    return report.sparkSession.read.parquet(path)
+    return save_results({REPORT_TABLE: report}, path)[REPORT_TABLE]
 
 
 def _read(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -319,9 +321,11 @@ def lead_time_band_counts_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 
 def lead_time_report_from_tables(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
-                                 end=DEFAULT_END) -> DataFrame:
-    return lead_time_report(*_read(spark, tables_dir, "shipments", "entry_goods", "goods_catalog",
-                                   "goods_rules"), start=start, end=end)
+                                 end=DEFAULT_END, output_dir: str | None = None) -> DataFrame:
+    """Writes the report as the table that KPI jobs can read (their ``report_table``) and returns it."""
+    report = lead_time_report(*_read(spark, tables_dir, "shipments", "entry_goods", "goods_catalog",
+                                     "goods_rules"), start=start, end=end)
+    return persist_report(report, output_dir or run_dir(spark, "lead-time-report"))
 
 
 def correspondent_report_from_tables(spark: SparkSession, tables_dir: str, start=DEFAULT_START,

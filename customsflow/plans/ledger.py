@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from customsflow.functions import dates as D
 from customsflow.functions.money import MONEY, MONEY_SUM, sum_components
 from customsflow.functions.text import invoice_key, partner_prefix, ref_key
+from customsflow.session import run_dir
+from customsflow.sources.sinks import save_results
 from customsflow.sources.tables import read_table
 
 LEDGER_COLUMNS = ["operation", "importer", "payment_date", "customs_office", "reference", "declaration", "goods",
@@ -128,18 +130,13 @@ def expense_ledger(shipments: DataFrame, payments: DataFrame, invoices: DataFram
     return both.filter(~drop)
 
 
-def sort_ledger(ledger: DataFrame) -> DataFrame:
-    """Final order of a written ledger: month, reference, operation."""
-    return ledger.orderBy(F.col("month").asc_nulls_first(), F.col("reference").asc_nulls_first(),
-                          F.col("operation").asc_nulls_first())
+def write_ledger(ledger: DataFrame, path: str, month: str | None = None) -> DataFrame:
+    """Publishes the ledger as one result per month, sorted by reference and operation.
 
-
-def write_ledger(ledger: DataFrame, path: str) -> None:
-    """Write the ledger as one result per month, each sorted by reference and
-    operation; only the months present are replaced.  The sort is range
-    partitioned, so a large month is written by many tasks in order."""
-    (sort_ledger(ledger)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+    With a month only that one is replaced.  Returns what was written.
+    """
+    return save_results({"ledger": ledger}, path, by="month", order=["reference", "operation"],
+                        parts=None if month is None else [month])["ledger"]
 
 
 def unmatched_payment_keys(shipments: DataFrame, payments: DataFrame) -> DataFrame:
@@ -232,7 +229,13 @@ def fees_without_uuid_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return fees_without_uuid(*_t(spark, tables_dir, "shipments", "expense_invoices", "invoice_seals"))
 
 
-def expense_ledger_from_tables(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
+def expense_ledger_from_tables(spark: SparkSession, tables_dir: str, month: str | None = None,
+                               output_dir: str | None = None) -> DataFrame:
+    """Writes the ledger as the month's result (every month by default) and returns it."""
+    return write_ledger(ledger_rows(spark, tables_dir, month), output_dir or run_dir(spark, "expense-ledger"), month)
+
+
+def ledger_rows(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
     return expense_ledger(*_t(spark, tables_dir, "shipments", "cost_payments", "expense_invoices", "invoice_seals"),
                           month=month)
 

@@ -11,6 +11,8 @@ from customsflow.functions import dates as D
 from customsflow.functions.money import MONEY_SUM
 from customsflow.operators.rules import first_match, load_rules
 from customsflow.operators.windows import running_sum
+from customsflow.session import run_dir
+from customsflow.sources.sinks import new_folder, publish, published_folder, read_written, write_tables
 from customsflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
@@ -67,24 +69,34 @@ def statement_order() -> list[Column]:
             F.col("credit_days").asc_nulls_last()]
 
 
-def account_statement(receivables: DataFrame, rules: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Invoiced items per client and class with ageing and a running balance."""
-    rows = age(classify_invoices(_invoiced(receivables), rules), as_of).select(
+def aged_invoices(receivables: DataFrame, rules: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Invoiced items with their class and ageing."""
+    return age(classify_invoices(_invoiced(receivables), rules), as_of).select(
         "client", "class", "invoice_no", "reference", "invoice_date", "credit_days", "due_date",
         "days_overdue", "status", "alert", "shown_days", "balance")
+
+
+def account_statement(receivables: DataFrame, rules: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Invoiced items per client and class with ageing and a running balance."""
     # Monthly chunks follow the date order (undated rows last) and spread a
     # large client's statement over many tasks.
     month_chunk = F.coalesce(F.year("invoice_date") * 100 + F.month("invoice_date"), F.lit(999999))
-    with_sum = running_sum(rows, ["client", "class"], statement_order(), "balance", "_run", month_chunk)
+    with_sum = running_sum(aged_invoices(receivables, rules, as_of), ["client", "class"], statement_order(), "balance",
+                           "_run", month_chunk)
     return with_sum.withColumn(
         "running_balance", F.when(F.col("balance").isNotNull(), F.col("_run")).cast(MONEY_SUM)).drop("_run")
 
 
 def statement_summary(statement: DataFrame) -> DataFrame:
+    """Balances of each client and class, and the shares that are overdue and current."""
+    return _statement_totals(statement).drop("statement_rows")
+
+
+def _statement_totals(statement: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("decimal(18,2)")
     bal = F.coalesce(F.col("balance"), zero)
     agg = (statement.groupBy("client", "class")
-           .agg(F.sum(bal).cast(MONEY_SUM).alias("total"),
+           .agg(F.count(F.lit(1)).alias("statement_rows"), F.sum(bal).cast(MONEY_SUM).alias("total"),
                 F.sum(F.when(F.col("status") == OVERDUE, bal).otherwise(zero)).cast(MONEY_SUM).alias("overdue"),
                 F.sum(F.when(F.col("status") == CURRENT, bal).otherwise(zero)).cast(MONEY_SUM).alias("current")))
 
@@ -149,11 +161,58 @@ def receivables_aging_buckets(statement: DataFrame) -> DataFrame:
                  F.sum(F.coalesce(F.col("balance"), zero)).cast(MONEY_SUM).alias("balance")))
 
 
-def write_statements(statement: DataFrame, path: str) -> None:
-    """One output per client and class (Parquet partitions); an empty class
-    still leaves a readable table with its schema."""
-    (statement.orderBy(F.col("client").asc_nulls_first(), F.col("class").asc_nulls_first(), *statement_order())
-     .write.mode("overwrite").partitionBy("client", "class").parquet(path))
+# How statement files are written and read; with these every text comes back unchanged, but for one that is just \N.
+STATEMENT_CSV = {"header": "true", "quoteAll": "true", "escape": '"', "nullValue": "\\N", "multiLine": "true",
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _folder_name(column: str) -> Column:
+    """A readable name that tells apart texts that differ in any character."""
+    readable = F.regexp_replace(F.upper(F.coalesce(column, F.lit(""))), "[^A-Z0-9]+", "-")
+    return F.concat_ws("_", F.substring(readable, 1, 40), F.lower(F.hex(F.xxhash64(column))))
+
+
+def _write_statement_files(statement: DataFrame, summary: DataFrame, path: str) -> None:
+    """CSV files in one folder per client and class, by invoice date; one with only the header where there are no rows."""
+    folders = {"client_folder": _folder_name("client"), "class_folder": _folder_name("class")}
+    (statement.withColumns(folders).orderBy(*folders, *statement_order())
+     .write.partitionBy(*folders).options(**STATEMENT_CSV).csv(path))
+    header = ",".join(f'"{c}"' for c in statement.columns)
+    (summary.filter(F.col("statement_rows") == 0).select(F.lit(header).alias("value"), *[
+        name.alias(folder) for folder, name in folders.items()])
+     .write.mode("append").partitionBy(*folders).text(path))
+
+
+def save_statements(receivables: DataFrame, rules: DataFrame, path: str,
+                    as_of: dt.date = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Publishes the statement of every client and class, and a summary with one row for each.
+
+    The classes are those of the invoice rules and the unplaced one; a client
+    has a statement for each, even an empty one.  Returns the statement rows
+    of all and the summary.
+    """
+    spark, folder = receivables.sparkSession, new_folder()
+    computed = account_statement(receivables, rules, as_of)
+    write_tables({"statement": computed}, path, folder)
+    statement = read_written(computed, path, folder, "statement")
+    classes = sorted({rule.label for rule in load_rules(rules, "invoice_class") if rule.label} | {UNPLACED})
+    every = (statement.select("client").distinct()
+             .select("client", F.explode(F.array(*map(F.lit, classes))).alias("class")))
+    totals = _statement_totals(statement).withColumnsRenamed({"client": "_client", "class": "_class"})
+    same = F.col("client").eqNullSafe(F.col("_client")) & (F.col("class") == F.col("_class"))
+    filled = every.join(totals, same, "left").drop("_client", "_class").na.fill(0)
+    write_tables({"summary": filled}, path, folder)
+    summary = read_written(filled, path, folder, "summary")
+    _write_statement_files(statement, summary, f"{path}/{folder}/statement_files")
+    publish(spark, path, folder, ["statement", "summary", "statement_files"])
+    return statement, summary
+
+
+def read_statement_files(statement: DataFrame, path: str) -> DataFrame:
+    """All statement files last published in ``path``, with the columns of ``statement``."""
+    folder = published_folder(statement.sparkSession, path, "statement_files")
+    return statement.sparkSession.read.schema(statement.schema).options(**STATEMENT_CSV).csv(folder).select(
+        *statement.columns)
 
 
 def _t(spark, d, *names):
@@ -168,12 +227,26 @@ def invoice_aging_from_tables(spark: SparkSession, tables_dir: str, as_of=DEFAUL
     return invoice_aging(read_table(spark, tables_dir, "receivables"), as_of)
 
 
-def account_statement_from_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return account_statement(*_t(spark, tables_dir, "receivables", "goods_rules"), as_of=as_of)
+def account_statement_from_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                                  output_dir: str | None = None) -> DataFrame:
+    """Writes one statement per client and class and returns the rows of all."""
+    return save_statements(*_t(spark, tables_dir, "receivables", "goods_rules"),
+                           output_dir or run_dir(spark, "statements"), as_of)[0]
+
+
+def statement_files_from_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                                output_dir: str | None = None) -> DataFrame:
+    """Writes one statement per client and class and returns the summary, one row for each."""
+    return save_statements(*_t(spark, tables_dir, "receivables", "goods_rules"),
+                           output_dir or run_dir(spark, "statements"), as_of)[1]
+
+
+def _aged(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame:
+    return aged_invoices(*_t(spark, tables_dir, "receivables", "goods_rules"), as_of=as_of)
 
 
 def statement_summary_from_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return statement_summary(account_statement_from_tables(spark, tables_dir, as_of))
+    return statement_summary(_aged(spark, tables_dir, as_of))
 
 
 def statement_header_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,8 +254,8 @@ def statement_header_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def receivables_aging_buckets_from_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return receivables_aging_buckets(account_statement_from_tables(spark, tables_dir, as_of))
+    return receivables_aging_buckets(_aged(spark, tables_dir, as_of))
 
 
 def client_exposure_from_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return client_exposure(account_statement_from_tables(spark, tables_dir, as_of))
+    return client_exposure(_aged(spark, tables_dir, as_of))

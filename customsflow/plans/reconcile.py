@@ -10,9 +10,7 @@ Every stage keeps the ledger's row count.
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from customsflow.functions.text import is_missing, partner_prefix, ref_key
 from customsflow.operators.rules import first_label, load_rules
 from customsflow.plans import ledger as L
 from customsflow.session import run_dir, work_dir
+from customsflow.sources.sinks import read_results, save_results
 from customsflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -224,12 +223,13 @@ def reconciled_ledger(ledger: DataFrame, portal: DataFrame, docs: DataFrame) ->
     return repair(propagated, matches, documents).select(*RECONCILED_COLUMNS)
 
 
-def write_reconciled(reconciled: DataFrame, path: str) -> int:
-    """Write the reconciled ledger as one result per month (sorted by
-    reference) and report how many partner rows remain incomplete."""
-    (reconciled.orderBy(F.col("month").asc_nulls_first(), F.col("reference").asc_nulls_first())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
-    return still_incomplete(reconciled.sparkSession.read.parquet(path))
+def write_reconciled(reconciled: DataFrame, path: str, month: str | None = None) -> DataFrame:
+    """Publish the reconciled ledger as one result per month, sorted by
+    reference, and log how many partner rows remain incomplete."""
+    written = save_results({"reconciled": reconciled}, path, by="month", order=["reference"],
+                           parts=None if month is None else [month])["reconciled"]
+    still_incomplete(written)
+    return written
 
 
 def still_incomplete(reconciled: DataFrame) -> int:
@@ -288,61 +288,20 @@ def missing_documents(worklist: DataFrame, documents: DataFrame) -> DataFrame:
 
 # ---- cumulative ledger --------------------------------------------------------
 
-VERSION_SCHEMA = "number long, folder string"
-
-
-def _latest_version(spark: SparkSession, table_path: str) -> tuple[int, str | None]:
-    """Number and folder of the table's current version; (0, None) before the first."""
-    try:
-        row = (spark.read.schema(VERSION_SCHEMA).parquet(f"{table_path}/versions")
-               .agg(F.max(F.struct("number", "folder")).alias("latest")).first()["latest"])
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None
-    return (row["number"], row["folder"]) if row else (0, None)
-
-
-def write_version(rows: DataFrame, table_path: str, month: str | None = None) -> str:
-    """A new folder with the table as it is after the run; readers don't see it yet."""
-    folder = f"data-{uuid.uuid4().hex}"
-    _, current = _latest_version(rows.sparkSession, table_path)
-    if current:
-        earlier = rows.sparkSession.read.schema(rows.schema).parquet(f"{table_path}/{current}")
-        if month is None:
-            earlier = earlier.join(rows.select("month").distinct(), "month", "left_anti")
-        else:
-            earlier = earlier.filter(F.col("month") != month)
-        rows = rows.unionByName(earlier)
-    rows.write.partitionBy("month").parquet(f"{table_path}/{folder}")
-    return folder
-
-
-def publish_version(spark: SparkSession, table_path: str, folder: str) -> None:
-    """Makes a written folder the current version: one small file appears, or none does."""
-    number, _ = _latest_version(spark, table_path)
-    (spark.createDataFrame([(number + 1, folder)], VERSION_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(f"{table_path}/versions"))
-
-
 def ledger_upsert(reconciled: DataFrame, table_path: str, month: str | None = None) -> None:
-    """Replace the run's month (every month present when None) in the cumulative table.
+    """Replace the run's month in the cumulative table, or the whole table when None.
 
-    Other months are carried over unchanged, a month with no rows left goes,
-    and the same run repeated gives the same table.  A run writes a whole new
-    version and then publishes it, so one that stops midway leaves the table
-    as it was.  Runs follow each other; earlier versions stay until someone
-    removes them.
+    Other months stay as they are, and the same run repeated gives the same
+    table.  The month is published whole: a run that stops midway leaves the
+    table as it was.
     """
     rows = reconciled if month is None else reconciled.filter(F.col("month") == month)
-    publish_version(rows.sparkSession, table_path, write_version(rows, table_path, month))
+    save_results({"ledger": rows}, table_path, by="month", parts=None if month is None else [month])
 
 
 def read_ledger_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """The current version of the table; with its schema even an empty one can be read."""
-    _, folder = _latest_version(spark, table_path)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{table_path}/{folder}").select(*RECONCILED_COLUMNS)
+    """The cumulative table as last published; with its schema even an empty one can be read."""
+    return read_results(spark, table_path, "ledger", schema, by="month").select(*RECONCILED_COLUMNS)
 
 
 # ---- entry points ---------------------------------------------------------------
@@ -352,7 +311,7 @@ def _t(spark, d, *names):
 
 
 def _ledger(spark, d, month=None):
-    return L.expense_ledger_from_tables(spark, d, month)
+    return L.ledger_rows(spark, d, month)
 
 
 def first_portal_row_from_tables(spark, tables_dir):
@@ -393,7 +352,12 @@ def document_matches_from_tables(spark, tables_dir, month=None):
     return document_matches(inc, read_table(spark, tables_dir, "declaration_docs"))
 
 
-def reconciled_ledger_from_tables(spark, tables_dir, month=None):
+def reconciled_ledger_from_tables(spark, tables_dir, month=None, output_dir: str | None = None):
+    """Writes the reconciled ledger as the month's result (every month by default) and returns it."""
+    return write_reconciled(_reconciled(spark, tables_dir, month), output_dir or run_dir(spark, "reconciled"), month)
+
+
+def _reconciled(spark, tables_dir, month=None):
     return reconciled_ledger(_ledger(spark, tables_dir, month), *_t(spark, tables_dir, "portal_costs",
                                                                       "declaration_docs"))
 
@@ -416,7 +380,7 @@ def missing_documents_from_tables(spark, tables_dir):
 def ledger_upsert_from_tables(spark, tables_dir, table_path: str | None = None):
     """Build the cumulative ledger month by month (twice for the first month) and read it back."""
     path = table_path or f"{run_dir(spark, 'ledger')}/cumulative"
-    reconciled = reconciled_ledger_from_tables(spark, tables_dir)
+    reconciled = _reconciled(spark, tables_dir)
     ledger_upsert(reconciled, path)
     months = [r[0] for r in reconciled.select("month").distinct().orderBy("month").limit(1).collect()]
     for m in months:

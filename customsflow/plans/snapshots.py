@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from customsflow.session import run_dir, work_dir
+from customsflow.sources.sinks import save_results
 from customsflow.sources.tables import read_table
 
 LINEAGE_COLUMNS = ("file", "sheet", "file_rank", "row_no")
@@ -197,18 +198,9 @@ def consolidation_set(snapshots: DataFrame) -> dict[str, DataFrame]:
             "summary": consolidation_summary(snapshots, choice)}
 
 
-def write_consolidation(snapshots: DataFrame, path: str) -> dict[str, str]:
-    """Write each table of the set partitioned by sheet; returns the table paths."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    def write(item):
-        name, df = item
-        target = f"{path}/{name}"
-        df.write.mode("overwrite").partitionBy("sheet").parquet(target)
-        return name, target
-
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        return dict(pool.map(write, consolidation_set(snapshots).items()))
+def write_consolidation(snapshots: DataFrame, path: str) -> dict[str, DataFrame]:
+    """Publishes the set, each table in parts by sheet, and returns what was written."""
+    return save_results(consolidation_set(snapshots), path, by="sheet")
 
 
 def snapshots_from_workbooks(spark: SparkSession, folder: str, order: list[str] | None = None,
@@ -237,8 +229,8 @@ def consolidate_workbooks(spark: SparkSession, folder: str, output_dir: str | No
     position among the data rows of its sheet.
     """
     rows = snapshots_from_workbooks(spark, folder, order)
-    paths = write_consolidation(rows, output_dir or run_dir(spark, "workbooks-consolidated"))
-    return (spark.read.schema(rows.schema).parquet(paths["consolidated"])
+    written = write_consolidation(rows, output_dir or run_dir(spark, "workbooks-consolidated"))
+    return (written["consolidated"]
             .select("file_rank", "file", "sheet", F.col("row_no").cast("int").alias("sheet_row"),
                     *[c for c in SNAPSHOT_COLUMNS if c not in ROW_PLACE]))
 
@@ -254,9 +246,7 @@ def dedup_key_choice_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 def consolidate_snapshots_from_tables(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes the consolidation set and returns the consolidated table read back."""
     snaps = _snap(spark, tables_dir)
-    paths = write_consolidation(snaps, output_dir or run_dir(spark, "consolidation"))
-    # With the table's own schema a sheet named 01 stays text, and an empty result can be read.
-    return spark.read.schema(snaps.schema).parquet(paths["consolidated"]).select(*snaps.columns)
+    return write_consolidation(snaps, output_dir or run_dir(spark, "consolidation"))["consolidated"]
 
 
 def snapshot_duplicates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

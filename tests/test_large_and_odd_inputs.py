@@ -11,6 +11,7 @@ from customsflow.plans.audit import shipment_intake_from_tables
 from customsflow.sources.tables import read_table
 
 RULES = "ruleset string, priority int, field string, match string, pattern string, label string"
+from customsflow.sources.sinks import read_results
 
 
 def test_copies_of_a_rule_and_long_rule_sets(spark):
@@ -95,7 +96,7 @@ def test_month_to_date(spark, sf001, tmp_path):
     found = {r.month: r for r in incremental.month_to_date_run_from_tables(spark, sf001, day, str(tmp_path)).collect()}
     assert max(found) == "2026-06"
     assert found["2026-06"].status == "partial" and found["2026-06"].pending
-    written = spark.read.parquet(f"{tmp_path}/layouts/layout").count()
+    written = read_results(spark, f"{tmp_path}/layouts", "layout", by="month").count()
     assert found["2026-06"].layout_rows == written > 0
     assert all(r.layout_rows == 0 for m, r in found.items() if m != "2026-06")
 

@@ -130,15 +130,17 @@ def test_average_rounds_half_to_even(spark):
 
 def test_ledger_writers(spark, tmp_path):
     from customsflow.plans.ledger import write_ledger
-    from customsflow.plans.reconcile import write_reconciled
+    from customsflow.plans.reconcile import still_incomplete, write_reconciled
+    from customsflow.sources.sinks import read_results
     d = dt.date(2026, 1, 1)
     rows = [("2026-01", "LT1", "D", None, "S", "c", d, "g", Decimal("1"), False),
             ("2026-02", "X2", "D", "F1", "S", "c", d, "g", Decimal("2"), False)]
     df = spark.createDataFrame(rows, "month string, reference string, declaration string, invoice_no string, "
                                      "supplier string, concept string, payment_date date, goods string, "
                                      "total decimal(18,2), repaired boolean")
-    assert write_reconciled(df, str(tmp_path / "rec")) == 1
+    assert still_incomplete(write_reconciled(df, str(tmp_path / "rec"))) == 1
     write_ledger(df.withColumn("operation", F.lit("op")), str(tmp_path / "ledger"))
-    write_ledger(df.filter(F.col("month") == "2026-01").withColumn("operation", F.lit("new")), str(tmp_path / "ledger"))
-    back = {(r.month, r.operation) for r in spark.read.parquet(str(tmp_path / "ledger")).collect()}
+    write_ledger(df.filter(F.col("month") == "2026-01").withColumn("operation", F.lit("new")), str(tmp_path / "ledger"),
+                 "2026-01")
+    back = {(r.month, r.operation) for r in read_results(spark, str(tmp_path / "ledger"), "ledger", by="month").collect()}
     assert back == {("2026-01", "new"), ("2026-02", "op")}

@@ -8,6 +8,7 @@ from compare import spark_rows
 from customsflow.jobs import JOBS
 from customsflow.plans import incremental, kpis, reconcile
 from customsflow.plans.audit import shipment_intake_from_tables
+from customsflow.sources.sinks import publish, read_results, write_tables
 from customsflow.sources.tables import read_table
 
 
@@ -15,10 +16,10 @@ def test_kpi_pack_tables_equal_the_single_jobs(spark, sf001, tmp_path):
     out = str(tmp_path / "pack")
     index = {r.table: r.rows for r in kpis.kpi_pack_from_tables(spark, sf001, output_dir=out).collect()}
     for name in ("rows_per_month", "operations_by_branch", "delay_matrix", "on_time_rate", "amendment_count"):
-        written = spark.read.parquet(f"{out}/{name}")
+        written = read_results(spark, out, name)
         assert spark_rows(written) == spark_rows(JOBS[name](spark, sf001)), name
         assert index[name] == written.count()
-    report = spark.read.parquet(f"{out}/lead_time_report")
+    report = read_results(spark, out, "lead_time_report")
     assert report.count() == JOBS["lead_time_report"](spark, sf001, start=None, end=None).count()
 
 
@@ -27,7 +28,7 @@ def test_monthly_run_is_incremental(spark, sf001, tmp_path):
     first = incremental.pending_periods_from_tables(spark, sf001, work=work)
     pending = {r.month for r in first.collect()}
     assert pending and all(m < "2027-01" for m in pending)
-    layouts = spark.read.parquet(f"{work}/layouts/layout")
+    layouts = read_results(spark, f"{work}/layouts", "layout", by="month")
     assert {r.month for r in layouts.select("month").distinct().collect()} == pending
     layout_rows = layouts.count()
     ledger_path = f"{work}/run_ledger"
@@ -39,7 +40,7 @@ def test_monthly_run_is_incremental(spark, sf001, tmp_path):
                                      read_table(spark, sf001, "entry_goods"), read_table(spark, sf001, "goods_rules"),
                                      ledger_path, f"{work}/layouts", force=[sorted(pending)[0]])
     assert [r.month for r in forced.collect()] == [sorted(pending)[0]]
-    assert spark.read.parquet(f"{work}/layouts/layout").count() == layout_rows
+    assert read_results(spark, f"{work}/layouts", "layout", by="month").count() == layout_rows
 
 
 def test_a_month_not_done_is_redone(spark):
@@ -73,9 +74,9 @@ def test_a_stopped_ledger_run_changes_nothing(spark, sf001, tmp_path):
     reconcile.ledger_upsert(rec, path)
     month = rec.agg(F.min("month")).first()[0]
     before = spark_rows(reconcile.read_ledger_table(spark, path))
-    written = reconcile.write_version(rec.limit(0), path, month)  # the run stops before it publishes
+    write_tables({"ledger": rec.limit(0)}, path, "data-stopped", by="month")  # the run stops before it publishes
     assert spark_rows(reconcile.read_ledger_table(spark, path)) == before
-    reconcile.publish_version(spark, path, written)
+    publish(spark, path, "data-stopped", ["ledger"], [month])
     after = reconcile.read_ledger_table(spark, path)
     assert after.filter(F.col("month") == month).isEmpty() and 0 < after.count() < before.total()
 
@@ -84,8 +85,7 @@ def test_intake_splits_valid_rows_and_quarantine(spark, sf001, tmp_path):
     out = str(tmp_path / "intake")
     rows = shipment_intake_from_tables(spark, sf001, output_dir=out)
     assert rows.count() == read_table(spark, sf001, "shipments").count()
-    typed = spark.read.parquet(f"{out}/typed")
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    typed, quarantine = read_results(spark, out, "typed"), read_results(spark, out, "quarantine")
     assert typed.filter(~F.col("valid")).count() == 0 and quarantine.filter(F.col("valid")).count() == 0
     assert "pay_month" in typed.columns
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {

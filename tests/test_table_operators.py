@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from compare import spark_rows
 from customsflow.operators import tables as T
-from customsflow.sources.sinks import read_partitioned, write_partitioned, write_report
+from customsflow.sources.sinks import read_results, save_results
 
 
 def test_select_layout_strict_and_lenient(spark):
@@ -46,18 +47,21 @@ def test_union_sort_distinct(spark):
     assert T.distinct_values(spark.createDataFrame([("a",), (" ",), (None,), ("a",)], "x string"), ["x"]).count() == 1
 
 
-def test_writers_round_trip(spark, tmp_path):
-    df = spark.createDataFrame([("c1", "L", 1), ("c2", "G", 2)], "client string, class string, n int")
-    paths = write_report({"one": df}, str(tmp_path / "set"))
-    assert spark.read.parquet(paths["one"]).count() == 2
-    write_partitioned(df, ["client"], str(tmp_path / "by_client"), sort_by=["n"])
-    write_partitioned(df.filter(F.col("client") == "c1").withColumn("n", F.lit(9)), ["client"],
-                      str(tmp_path / "by_client"))
-    back = read_partitioned(spark, str(tmp_path / "by_client"), df.schema)
-    assert sorted((r.client, r.n) for r in back.collect()) == [("c1", 9), ("c2", 2)]
-    empty = df.limit(0)
-    write_partitioned(empty, ["client"], str(tmp_path / "empty"))
-    assert read_partitioned(spark, str(tmp_path / "empty"), df.schema).columns == df.columns
+def test_published_results(spark, tmp_path):
+    path = str(tmp_path / "set")
+    df = spark.createDataFrame([("01", 1), ("02", 2), (None, 3)], "part string, n int")
+
+    def current():
+        return sorted((str(r.part), r.n) for r in read_results(spark, path, "t", df.schema, by="part").collect())
+
+    save_results({"t": df}, path, by="part", order=["n"])
+    assert current() == [("01", 1), ("02", 2), ("None", 3)]
+    save_results({"t": df.filter("part = '01'").withColumn("n", F.lit(9))}, path, by="part", parts=["01"])
+    assert current() == [("01", 9), ("02", 2), ("None", 3)]
+    save_results({"t": df.limit(0)}, path, by="part", parts=["02"])
+    assert current() == [("01", 9), ("None", 3)]
+    save_results({"t": df.limit(0)}, path, by="part")
+    assert current() == []
 
 
 def test_small_text_helpers(spark):
@@ -81,22 +85,50 @@ def test_to_wide_and_lineage(spark, tmp_path):
     assert all(r.source_file.endswith(".parquet") and r.source_sheet == "Hoja1" for r in lined.collect())
 
 
-def test_write_statements_per_client_and_class(spark, tmp_path):
-    import datetime as dt
-    from decimal import Decimal
-    from customsflow.plans.receivables import write_statements
-    rows = [("c1", "LOCAL", "F2", None, dt.date(2026, 1, 2), None, Decimal("5")),
-            ("c1", "LOCAL", "F1", None, dt.date(2026, 1, 1), None, Decimal("1")),
-            ("c2", "GLOBAL", "F3", None, None, 30, Decimal("2"))]
-    df = spark.createDataFrame(rows, "client string, class string, invoice_no string, reference string, "
-                                     "invoice_date date, credit_days int, balance decimal(18,2)")
-    write_statements(df, str(tmp_path / "st"))
-    back = spark.read.parquet(str(tmp_path / "st"))
-    assert sorted((r.client, r["class"], r.invoice_no) for r in back.collect()) == [
-        ("c1", "LOCAL", "F1"), ("c1", "LOCAL", "F2"), ("c2", "GLOBAL", "F3")]
-    assert os_listdir(tmp_path / "st") >= {"client=c1", "client=c2"}
-
-
-def os_listdir(path):
-    import os
-    return set(os.listdir(path))
+def test_statement_of_every_client_and_class(spark, tmp_path):
+    from customsflow.plans.receivables import UNPLACED, read_statement_files, save_statements
+    # Made-up clients whose names differ only in case, spaces or odd characters.
+    clients = ["Acme", "ACME ", " acme", 'a "b", c\\', "two\nlines\r", "", None, "'x=1/%"]
+    rows = [(f"F{i}", "facturada", None if i % 3 else "2026-01-05", c, i, "IMPORT", "x") for i, c in enumerate(clients)]
+    invoices = spark.createDataFrame(rows, "invoice_no string, status string, invoice_date string, client string, "
+                                           "balance int, operation string, goods string").selectExpr(
+        "* except (balance)", "cast(balance as decimal(18,2)) as balance", "'' as reference", "5 as credit_days")
+    rules = spark.createDataFrame([("invoice_class", 1, "operation", "equals", "EXPORT", "GLOBAL")],
+                                  "ruleset string, priority int, field string, match string, pattern string, label string")
+    path = str(tmp_path / "statements")
+    for _ in range(2):  # a rerun adds nothing
+        statement, summary = save_statements(invoices, rules, path)
+        assert spark_rows(read_statement_files(statement, path)) == spark_rows(statement)
+        assert {r.client for r in statement.collect()} == set(clients)
+        found = [(r.client, r["class"], r.statement_rows) for r in summary.collect()]
+        assert sorted(found, key=str) == sorted(
+            [(c, label, n) for c in clients for label, n in (("GLOBAL", 0), (UNPLACED, 1))], key=str)
+    written = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    assert written.filter("path like '%statement_files%GLOBAL%' and length > 0").count() == 2 * len(clients)
+
+
+def test_catalog_refresh(spark):
+    from customsflow.plans.goods import catalog_changes, goods_lists
+    tracked = spark.createDataFrame(
+        [("Seguimiento", " tapa "), ("Otra", "TAPA"), ("Otra", "caja"), ("Otra", " "), ("Otra", None), ("Otra", "rule x")],
+        "sheet string, goods string")
+    old = spark.createDataFrame([("Caja", "PRODUCTIVO"), ("gone", "NO PRODUCTIVO"), ("tapa", "PRODUCTIVO")],
+                                "description string, class string")
+    rules = spark.createDataFrame([("goods_class", 1, "goods_final", "prefix", "RULE", "PRODUCTIVO")],
+                                  "ruleset string, priority int, field string, match string, pattern string, label string")
+    ships = spark.createDataFrame([("R1", "Caja "), ("R1", "Caja "), ("R2", "caja"), ("R3", "Rule X"), ("R4", "other")],
+                                  "reference string, goods string").selectExpr(
+        "*", "'1234567' as declaration", "'X' as branch")
+    entry = spark.createDataFrame([], "reference string, declaration string, goods string")
+    got = {tuple(r) for r in catalog_changes(goods_lists(tracked), old, ships, entry, rules).collect()}
+    assert got == {("TAPA", "PRODUCTIVO", "PRODUCTIVO", "same", 0), ("CAJA", "NO PRODUCTIVO", "PRODUCTIVO", "changed", 3),
+                   ("GONE", None, "NO PRODUCTIVO", "dropped", 0), ("RULE X", "NO PRODUCTIVO", None, "new", 0)}
+
+
+def test_full_layout_has_the_rows_of_the_layout(spark, data_root):
+    from customsflow.plans import layout
+    for folder in (f"{data_root}/sf0.001", f"{data_root}/odd"):
+        full = layout.customs_layout_full_from_tables(spark, folder)
+        assert full.columns == layout.FULL_LAYOUT_COLUMNS
+        assert spark_rows(full.select(*layout.LAYOUT_COLUMNS)) == spark_rows(
+            layout.customs_layout_from_tables(spark, folder))
