@@ -26,8 +26,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_period_filter_reaches_the_scan(spark, sf001):
-    from customsflow.plans.layout import customs_layout_from_tables
-    text = plan_text(customs_layout_from_tables(spark, sf001, month="2025-03"))
+    from customsflow.plans.layout import customs_layout
+    from customsflow.sources.tables import read_table
+    tables = (read_table(spark, sf001, name) for name in ("shipments", "entry_goods", "goods_rules"))
+    text = plan_text(customs_layout(*tables, month="2025-03"))
     filters = [line for line in text.splitlines() if "PushedFilters" in line and "payment_date" in line]
     assert any("GreaterThanOrEqual(payment_date,2025-03-01)" in line for line in filters), text
 
