@@ -17,9 +17,14 @@ from customsflow.llm.vector_packing import pack_documents
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language: those with no text or no letter in it."""
-    found = learn_profiles(docs).predict(F.col("text"))["lang_pred"]
-    return docs.where(found != UNDETERMINED)
+    """Drops documents with no text or no letter in it, and names the language of those that have none given.
+
+    Languages are learned from the documents that have one; where none has,
+    it stays NULL.
+    """
+    found = docs.select(F.struct("*").alias("row"), learn_profiles(docs).predict(F.col("text")).alias("found"))
+    lang = F.coalesce("row.lang", F.nullif("found.lang_pred", F.lit(UNDETERMINED)))
+    return found.where("found.has_letter").select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

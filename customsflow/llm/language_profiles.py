@@ -105,27 +105,29 @@ class LanguageProfiles:
     prototypes: np.ndarray
 
     def predict(self, text: Column) -> Column:
-        """A struct of ``lang_pred`` and ``score``, the cosine with that language's prototype.
+        """A struct of ``lang_pred``, ``score`` (the cosine with that language's prototype) and ``has_letter``.
 
         A NULL text or one without a letter gives ``und`` and 0, and so does
-        every text when no language was learned.
+        every text when no language was learned; ``has_letter`` tells them apart.
         """
         languages = np.array([*self.languages, UNDETERMINED], dtype=object)
         norms = np.linalg.norm(self.prototypes, axis=1, keepdims=True) if self.languages else 1.0
         directions = (self.prototypes / np.maximum(norms, 1e-9)).astype(np.float32)
 
-        @F.pandas_udf("lang_pred string, score double")
+        @F.pandas_udf("lang_pred string, score double, has_letter boolean")
         def best(texts: pd.Series) -> pd.DataFrame:
             pick = np.full(len(texts), len(languages) - 1)
             score = np.zeros(len(texts))
+            lettered = np.fromiter((t is not None and any(map(str.isalpha, t)) for t in texts), bool, len(texts))
             if len(directions):
                 for at, vectors, has_letter in _slices(texts):
                     cosine = vectors @ directions.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
                     pick[at] = np.where(has_letter, cosine.argmax(axis=1), len(languages) - 1)
                     score[at] = np.where(has_letter, cosine.max(axis=1).clip(0, 1), 0)
-            return pd.DataFrame({"lang_pred": languages[pick], "score": score})
+            return pd.DataFrame({"lang_pred": languages[pick], "score": score, "has_letter": lettered})
 
-        return best(text)
+        # Spark would run a deterministic function twice where its result is both tested and kept.
+        return best.asNondeterministic()(text)
 
 
 def learn_profiles(labelled: DataFrame) -> LanguageProfiles:

@@ -19,6 +19,16 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert found.where("score < 0 or score > 1").isEmpty()
 
 
+def test_language_stage_keeps_every_text_with_a_letter(spark):
+    import corpus_pipeline
+    texts = ["the cat and the dog", "el perro y el gato", "the dog", "el gato", "12 !?", "", None]
+    given = ["en", "es", None, None, "en", None, "es"]
+    for langs, wanted in [(given, ["en", "es", "en", "es"]), ([None] * 7, [None] * 4)]:
+        rows = [(i, t, lang, None, 0) for i, (t, lang) in enumerate(zip(texts, langs, strict=True))]
+        kept = corpus_pipeline.identify_language(spark, corpus(spark, rows), "").orderBy("doc_id").collect()
+        assert [(r["text"], r["lang"]) for r in kept] == list(zip(texts, wanted))
+
+
 def test_vectors_of_texts_dont_depend_on_their_neighbours():
     texts = ["Hello world", "", "größer 12 ñ", "漢字かな交じり文", "hello  WORLD!"]
     together, letters = language_profiles.text_vectors(texts)
