@@ -1,17 +1,25 @@
 """Personal data found by fixed forms and by bootstrapped contexts.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-their form.  They, and long random keys, are the seeds: the words before a
-seed are a pattern, and what else stands behind the same words is an instance.
-Patterns and instances score each other over a few rounds, and identifiers
-behind patterns with a high score are reported too, whatever their form.
+their form, and so are long random keys.  They are the seeds: the words before
+a seed are a pattern, and what else stands behind the same words is an
+instance.  Patterns and instances score each other over a few rounds, and
+identifiers behind patterns with a high score are reported too, whatever their
+form.
+
+Patterns are learned from identifiers with several digits.  Those with fewer
+may be plain words, so a second look at the texts finds them only behind
+patterns that are trusted by then, and which lose that trust for words if too
+many different ones follow.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +42,10 @@ IDENTIFIER = re.compile(r"[A-Za-z0-9][A-Za-z0-9._:/@-]{4,}[A-Za-z0-9]")
 RANDOM_KEY = re.compile(r"(?=.*[0-9].*[0-9])(?=.*[A-Za-z].*[A-Za-z])[A-Za-z0-9]{32,}")
 CONTEXT = re.compile(r"\w+|[^\w\s]")
 CONTEXT_CHARS, CONTEXT_WORDS = 60, 3
+#: Identifiers with fewer digits may be plain words.
+TELLING_DIGITS = 4
+#: Trusted patterns reach the second look as marks in a table of this size, whatever their number.
+MARKS = 1 << 22
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -72,31 +84,73 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def mentions(text: str) -> tuple[list[dict], list[dict]]:
-    """Spans with a fixed form, and every mention of an identifier with the words before it."""
-    base = base_spans(text)
-    seeds = [(start, end, KINDS[kind]) for kind, start, end in base]
-    taken = sorted((start, end) for start, end, _ in seeds)
-    others, i = [], 0
+def _identifiers(text: str, taken: list[tuple[int, int]]) -> Iterator[re.Match]:
+    """Identifiers that overlap none of the ``taken`` spans."""
+    taken, i = sorted(taken), 0
     for match in IDENTIFIER.finditer(text):
         while i < len(taken) and taken[i][1] <= match.start():
             i += 1
-        if i < len(taken) and taken[i][0] < match.end() or sum(c.isdigit() for c in match[0]) < 4:
+        if i == len(taken) or taken[i][0] >= match.end():
+            yield match
+
+
+def _is_word(identifier: str) -> bool:
+    return sum(map(str.isdigit, identifier)) < TELLING_DIGITS and not RANDOM_KEY.fullmatch(identifier)
+
+
+def _pattern(text: str, start: int) -> str:
+    """The words before ``start``: fewer than elsewhere near the start of the text."""
+    return " ".join(CONTEXT.findall(text[max(0, start - CONTEXT_CHARS):start].lower())[-CONTEXT_WORDS:])
+
+
+def mentions(text: str) -> tuple[list[dict], list[dict]]:
+    """Spans with a fixed form, and every mention of a telling identifier with the words before it."""
+    base = base_spans(text)
+    found = [(start, end, KINDS[kind]) for kind, start, end in base]
+    found += [(*match.span(), "secret" if RANDOM_KEY.fullmatch(match[0]) else None)
+              for match in _identifiers(text, [span for _, *span in base]) if not _is_word(match[0])]
+    return [{"kind": kind, "start": start, "end": end} for kind, start, end in base], [
+        {"pattern": _pattern(text, start), "instance": text[start:end].lower(), "seed": seed, "start": start, "end": end}
+        for start, end, seed in found]
+
+
+def _mark(words: str) -> int:
+    return crc32(words.encode()) % MARKS
+
+
+def _last_word(pattern: str) -> str:
+    return (CONTEXT.findall(pattern) or [""])[-1]
+
+
+def words_behind(text: str, marked: np.ndarray) -> list[dict]:
+    """Identifiers that may be plain words, behind patterns whose hash is marked.
+
+    The hash of each pattern's last word is marked as well: few identifiers
+    stand behind one of those, and only they need their whole pattern.
+    """
+    found, last_words = [], {}
+    for match in IDENTIFIER.finditer(text):
+        start = match.start()
+        near = text[max(0, start - CONTEXT_CHARS):start].rsplit(None, 1)[-1:]
+        near = near[0] if near else ""
+        if near not in last_words:
+            last_words[near] = marked[_mark(_last_word(near.lower()))]
+        if not last_words[near]:
             continue
-        others.append((*match.span(), "secret" if RANDOM_KEY.fullmatch(match[0]) else None))
-    found = []
-    for start, end, seed in seeds + others:
-        words = CONTEXT.findall(text[max(0, start - CONTEXT_CHARS):start].lower())[-CONTEXT_WORDS:]
-        if len(words) == CONTEXT_WORDS:
-            found.append({"pattern": " ".join(words), "instance": text[start:end].lower(), "seed": seed,
-                          "start": start, "end": end})
-    return [{"kind": kind, "start": start, "end": end} for kind, start, end in base], found
+        pattern = _pattern(text, start)
+        if marked[_mark(pattern)] and _is_word(match[0]):
+            found.append({"pattern": pattern, "instance": match[0].lower(), "start": match.start(), "end": match.end()})
+    if found:
+        free = {match.start() for match in _identifiers(text, [span for _, *span in base_spans(text)])}
+        found = [f for f in found if f["start"] in free]
+    return found
 
 
 SPANS = "array<struct<kind:int,start:int,end:int>>"
 
 
 MENTIONS = "array<struct<pattern:string,instance:string,seed:string,start:int,end:int>>"
+WORDS = "array<struct<pattern:string,instance:string,start:int,end:int>>"
 
 
 def _scan(texts: pd.Series) -> pd.DataFrame:
@@ -105,8 +159,15 @@ def _scan(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"base": [b for b, _ in found], "mentions": [m for _, m in found]})
 
 
+def _word_scan(marked: np.ndarray) -> Callable[[pd.Series], pd.Series]:
+    def scan(texts: pd.Series) -> pd.Series:
+        return pd.Series([words_behind(t, marked) if t else [] for t in texts], dtype=object)
+
+    return scan
+
+
 def score_patterns(mentioned: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Score of each pattern for each kind (pattern, kind, score), from mentions (pattern, instance, seed).
+    """Score of each pattern for each kind (pattern, kind, score, instances), from mentions (pattern, instance, seed).
 
     A seed scores 1 for its kind.  A pattern scores the mean of its instances;
     any other instance scores as its best pattern does.  Repeated mentions of
@@ -120,7 +181,8 @@ def score_patterns(mentioned: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     for _ in range(rounds):
         total = pairs.join(instances, "instance").groupBy("pattern", "kind").agg(F.sum("score").alias("total"))
         patterns = saved(total.join(sizes, "pattern")
-                         .select("pattern", "kind", (F.col("total") / (F.col("instances") + DOUBT)).alias("score")),
+                         .select("pattern", "kind", (F.col("total") / (F.col("instances") + DOUBT)).alias("score"),
+                                 "instances"),
                          "identifier-patterns")
         learned = (pairs.where("seed is null").join(patterns, "pattern")
                    .groupBy("instance", "kind").agg(F.max("score").alias("score")))
@@ -134,17 +196,38 @@ def _listed(spans: Column) -> Column:
         ":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
+def _trusted_words(documents: DataFrame, best: DataFrame) -> DataFrame:
+    """Identifiers with few digits behind the patterns of ``best`` (doc_id, text_hash, kind, start, end)."""
+    marked = np.zeros(MARKS, dtype=bool)
+    last_word = F.substring_index("pattern", " ", -1)
+    marks = best.select(F.explode(F.array(*[F.crc32(c) % MARKS for c in (F.col("pattern"), last_word)])).alias("mark"))
+    marked[marks.distinct().toArrow()["mark"].to_numpy()] = True
+    scan = F.pandas_udf(_word_scan(marked), WORDS)
+    words = saved(documents.where(F.lit(bool(marked.any())))
+                  .select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(scan("text")).alias("w"))
+                  .select("doc_id", "text_hash", "w.*").join(best, "pattern"), "identifier-words")
+    # Different words count against a pattern: where they are many, they are what usually stands there.
+    known = F.col("score") * (F.col("instances") + DOUBT)
+    open_to_words = (words.groupBy("pattern", "score", "instances").agg(F.count_distinct("instance").alias("words"))
+                     .where(known >= LEAST_SCORE * (F.col("instances") + F.col("words"))).select("pattern"))
+    return words.join(open_to_words, "pattern", "left_semi").select("doc_id", "text_hash", "kind", "start", "end")
+
+
 def personal_spans(documents: DataFrame) -> DataFrame:
     """All spans of every document (doc_id, text_hash, base, spans), as arrays of kind, start and end."""
     scan = F.pandas_udf(_scan, f"base {SPANS}, mentions {MENTIONS}")
     scanned = saved(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), scan("text").alias("found"))
                     .select("doc_id", "text_hash", "found.*"), "identifier-mentions")
     each = scanned.select("doc_id", "text_hash", F.explode("mentions").alias("m")).select("doc_id", "text_hash", "m.*")
-    best = (score_patterns(each).where(F.col("score") >= LEAST_SCORE)
-            .groupBy("pattern").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")))
-    best = saved(best, "identifier-trusted")
+    best = saved(score_patterns(each).where(F.col("score") >= LEAST_SCORE).groupBy("pattern")
+                 .agg(F.max(F.struct("score", "kind", "instances")).alias("best")).select("pattern", "best.*"),
+                 "identifier-trusted")
+    place = ["doc_id", "text_hash", "kind", "start", "end"]
+    new = (each.where("seed is null").join(best, "pattern").select(place)
+           .union(each.where("seed = 'secret'").withColumn("kind", F.col("seed")).select(place))
+           .union(_trusted_words(documents, best).select(place)))
     kind = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
-    new = (each.where("seed is null or seed = 'secret'").join(best, "pattern")
+    new = (new
            .groupBy("doc_id", "text_hash")
            .agg(F.collect_set(F.struct(kind.alias("kind"), "start", "end")).alias("new"))
            .withColumnsRenamed({"doc_id": "new_id", "text_hash": "new_hash"}))

@@ -196,3 +196,20 @@ def test_contexts_reveal_other_identifiers(spark):
     start = rows[20][1].index("AB-")
     assert found[50] == f"email:{start}:{start + 11}"
     assert found[51] == ""
+
+
+def test_keys_and_words_behind_trusted_contexts(spark):
+    """Made-up keys: with few digits, alone behind their context, at the start of a text, and one like a word."""
+    rng = random.Random(8)
+    key = lambda digits: "".join(rng.sample(rng.choices("0123456789", k=digits) + rng.choices("abcdefXYZ", k=32 - digits), 32))
+    rows = [(i, f'we set token = "{key(9)}" here', None, None, 0) for i in range(8)]
+    hidden = [('we set token = "', key(2)), ("nobody else wrote these words ", key(2)), ("", key(3)), ("key ", key(12)),
+              ('we set token = "', "opensesame")]
+    rows += [(50 + i, f"{before}{secret} here", None, None, 0) for i, (before, secret) in enumerate(hidden)]
+    # Mail addresses and many plain words stand behind the same words: the plain ones are no personal data.
+    rows += [(100 + i, f"you can write to {x} again", None, None, 0)
+             for i, x in enumerate([f"user{i}@mail.org" for i in range(4)] + ["someone", "friends", "parents", "anybody"])]
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(corpus(spark, rows)).collect()}
+    for i, (before, secret) in enumerate(hidden):
+        assert found[50 + i] == f"secret:{len(before)}:{len(before + secret)}"
+    assert [found[100 + i] != "" for i in range(8)] == [True] * 4 + [False] * 4
