@@ -3,8 +3,9 @@
 Documents with equal texts are linked.  Every document starts in a shard drawn
 from its id; then groups of linked documents move, round by round, to the
 shard where most of their neighbours already are, as long as its quota has
-room.  At the end unlinked documents fill the shards up, so that row counts
-differ by one at most.
+room.  Groups that found none there go to any shard with room, the largest
+first; only what fits nowhere whole stays apart.  At the end unlinked documents
+fill the shards up, so that row counts differ by one at most.
 
 A group larger than half a shard is first cut into cells of about that size:
 it can't stay in one shard, and its cells are placed like other groups.
@@ -31,8 +32,43 @@ def _by_shard(values: list[int], shard: str) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), F.col(shard) + 1)
 
 
+def share_room(sizes: dict[int, int], free: list[int]) -> list[tuple[int, list[int], list[int]]]:
+    """Shards for cells that may go anywhere, from the number of cells of each size and the free places.
+
+    One (size, ends, shards) per size: the cells of that size up to the first
+    end go to the first shard, those up to the next end to the next one.  Cells
+    after the last end fit nowhere.
+    """
+    free, plan = list(free), []
+    for size, cells in sorted(sizes.items(), reverse=True):
+        ends, shards, done = [], [], 0
+        # The fullest shard with room goes first, so that large gaps stay.
+        for shard in sorted(range(len(free)), key=free.__getitem__):
+            fit = min(free[shard] // size, cells - done)
+            if fit:
+                done += fit
+                free[shard] -= fit * size
+                ends.append(done)
+                shards.append(shard)
+        if shards:
+            plan.append((size, ends, shards))
+    return plan
+
+
+def _place_anywhere(cells: DataFrame, free: list[int], chunks: int) -> DataFrame:
+    """Shard of each cell (cell, size) that fits into the free places of any shard."""
+    # Sizes add up to the number of rows at most, so there are few different ones.
+    sizes = {r["size"]: r["count"] for r in cells.groupBy("size").count().collect()}
+    plan = cells.sparkSession.createDataFrame(share_room(sizes, free), "size long, ends array<long>, shards array<int>")
+    queue = running_sum(cells.withColumn("one", F.lit(1)), ["size"], [F.col("cell")], "one", "place",
+                        F.pmod(F.xxhash64("cell"), F.lit(chunks)))
+    before = F.size(F.filter("ends", lambda end: end < F.col("place")))
+    return (queue.join(F.broadcast(plan), "size").where(F.col("place") <= F.element_at("ends", -1))
+            .select("cell", F.element_at("shards", before + 1).alias("shard")))
+
+
 def _place_cells(cells: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
-    """Shard of each cell, from its rows per shard (cell, shard, n); a cell that finds no room is left out."""
+    """Shard of each cell, from its rows per shard (cell, shard, n); a cell that fits nowhere is left out."""
     cells, free, placed = saved(cells, "shard-votes"), list(quotas), []
     for _ in range(rounds):
         sizes = cells.groupBy("cell").agg(F.sum("n").alias("size"))
@@ -54,7 +90,8 @@ def _place_cells(cells: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
         placed.append(moved.select("cell", "shard"))
         free = [room - taken.get(s, 0) for s, room in enumerate(free)]
         cells = cells.join(moved.select("cell"), "cell", "left_anti")
-    return reduce(DataFrame.union, placed, cells.select("cell", "shard").limit(0))
+    left = saved(cells.groupBy("cell").agg(F.sum("n").alias("size")), "shard-left")
+    return reduce(DataFrame.union, placed, _place_anywhere(left, free, sum(quotas) // ROWS_PER_CHUNK + 1))
 
 
 def balance_shards(documents: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:

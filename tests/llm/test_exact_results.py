@@ -146,6 +146,23 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(of[f"text {i}"]) > 1 for i in range(50)) <= 2
 
 
+def test_copies_go_to_any_shard_with_room(spark):
+    """A group with a third of the rows fills some shards; pairs drawn to those find room in others."""
+    rows = [(i, "the same text everywhere", None, None, 0) for i in range(2000)]
+    rows += [(i, f"pair {i // 2}", None, None, 0) for i in range(2000, 6000)]
+    of = defaultdict(set)
+    texts = {r[0]: r[1] for r in rows}
+    for r in shard_balance.balance_shards(corpus(spark, rows), shards=20).collect():
+        of[texts[r["doc_id"]]].add(r["shard"])
+    # What is left over is at most one odd place in each shard.
+    assert sum(len(shards) > 1 for text, shards in of.items() if text.startswith("pair")) <= 10
+
+
+def test_room_is_shared_largest_first():
+    assert shard_balance.share_room({2: 3, 5: 2}, [5, 4, 7]) == [(5, [1, 2], [0, 2]), (2, [1, 3], [2, 1])]
+    assert shard_balance.share_room({4: 1}, [3, 3]) == []
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, rng.randint(1, 60)), None, ["a", "b", "c", None][min(3, int(rng.expovariate(1)))], 0)
