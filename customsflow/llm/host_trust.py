@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from customsflow.llm.storage import read_corpus, saved
 
 DAMPING = 0.85
-ROUNDS = 8
+#: Scores are final when all of them together change by less than this.
+TOLERANCE = 1e-6
 ROUNDS_PER_PLAN = 4
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 
@@ -70,7 +71,7 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("links")))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Trust and distrust of every host that either reaches (host, trust, distrust).
 
     ``seeds`` has host, kind (trust or distrust) and score.  Trust leaves a
@@ -82,13 +83,18 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> Da
     ways = saved(ways.join(total, ["source", "kind"])
                  .select("source", "kind", "target", (F.col("links") / F.col("total")).alias("share")), "host-ways")
     start = seeds.select("host", "kind", (F.col("score") * (1 - DAMPING)).alias("score"))
-    scores = seeds.select("host", "kind", "score")
-    for i in range(1, rounds + 1):
-        flow = (scores.withColumnRenamed("host", "source").join(ways, ["source", "kind"])
-                .select(F.col("target").alias("host"), "kind", (F.col("score") * F.col("share") * DAMPING).alias("score")))
-        scores = start.union(flow).groupBy("host", "kind").agg(F.sum("score").alias("score"))
-        if i % ROUNDS_PER_PLAN == 0:
-            scores = saved(scores, "host-scores")
+    sum_of = lambda scores: scores.agg(F.sum("score")).first()[0] or 0.0
+    scores, reached, change = start, sum_of(start), tolerance
+    while change >= tolerance:
+        for _ in range(ROUNDS_PER_PLAN):
+            flow = (scores.withColumnRenamed("host", "source").join(ways, ["source", "kind"])
+                    .select(F.col("target").alias("host"), "kind",
+                            (F.col("score") * F.col("share") * DAMPING).alias("score")))
+            scores = start.union(flow).groupBy("host", "kind").agg(F.sum("score").alias("score"))
+        scores = saved(scores, "host-scores")
+        # From the seeds' own part on, scores only grow: their sum changes by as much as they do together.
+        before, reached = reached, sum_of(scores)
+        change = reached - before
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -115,6 +115,21 @@ def test_distrust_goes_against_links_and_trust_along_them(spark):
                      "victim.org": "allow"}
 
 
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(12)], "source string, target string, links long")
+    seeds = spark.createDataFrame([("h0", "trust", 1.0)], "host string, kind string, score double")
+    found = {r["host"]: r["trust"] for r in host_trust.spread_trust(links, seeds).collect()}
+    assert found.keys() == {f"h{i}" for i in range(13)}
+    assert all(abs(found[f"h{i}"] - 0.15 * 0.85 ** i) < 1e-9 for i in range(13))
+
+
+def test_trust_settles_in_a_circle(spark):
+    links = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "source string, target string, links long")
+    seeds = spark.createDataFrame([("a", "trust", 1.0)], "host string, kind string, score double")
+    found = {r["host"]: r["trust"] for r in host_trust.spread_trust(links, seeds).collect()}
+    assert abs(found["a"] - 0.15 / (1 - 0.85 ** 2)) < 1e-5 and abs(found["b"] - 0.85 * found["a"]) < 1e-5
+
+
 def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     import corpus_pipeline
     corpus(spark, odd_rows()).write.parquet(f"{tmp_path}/documents.parquet")
