@@ -32,6 +32,8 @@ LEAST, BEST, WORDS = 10, 2000, 3
 COVERED = 0.5
 RANGE_BYTES = 16 << 20
 PARTITION_BYTES = 32 << 20
+#: Words take many times the memory of their text.
+CHARS_AT_ONCE = 2 << 20
 UNDETERMINED = "und"
 
 BREAK = rb".,;:!?\x0A-\x0D"
@@ -58,6 +60,19 @@ class Phrases:
             self.keys.append(mixed(self.keys[-1][:places] * np.uint64(0x9E3779B97F4A7C15) + self.keys[0][n:]))
             self.whole.append(self.whole[-1][:places] & is_word[n:])
 
+    @classmethod
+    def of(cls, texts: pd.DataFrame) -> Iterator[tuple[str, Phrases]]:
+        """The phrases of all texts, some texts at a time."""
+        for lang, own in texts.groupby("lang"):
+            part, size = [], 0
+            for text in own["text"]:
+                part.append(text)
+                size += len(text or "")
+                if size >= CHARS_AT_ONCE:
+                    yield lang, cls(lang, part)
+                    part, size = [], 0
+            yield lang, cls(lang, part)
+
     def text(self, place: int, words: int) -> str:
         return b" ".join(self.known[self.codes[place:place + words]]).decode("utf-8", "replace")
 
@@ -120,11 +135,9 @@ def _count_partition(least: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 def _send_counts(bits: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Each phrase of a range with its count, as sorted arrays for each hash partition."""
     def send(texts: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for lang, own in texts.groupby("lang"):
-            phrases = Phrases(lang, own["text"].tolist())
-            found += [keys[whole] for keys, whole in zip(phrases.keys, phrases.whole, strict=True)]
-        keys = np.sort(np.concatenate(found))
+        keys = np.concatenate([keys[whole] for _, phrases in Phrases.of(texts)
+                               for keys, whole in zip(phrases.keys, phrases.whole, strict=True)])
+        keys.sort()
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
         counts = np.diff(np.append(first, len(keys)))
         keys = keys[first]
@@ -144,13 +157,15 @@ CUTS = "key long, lang string, phrase string, words int, cut int, first long, re
 def _name_phrases(texts: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
     """Each wanted phrase of two words or more once for each way to cut it in two; also the words of each language."""
     keys, rows = np.sort(wanted["key"].to_numpy(np.int64).view(np.uint64)), []
-    for lang, own in texts.groupby("lang"):
-        phrases = Phrases(lang, own["text"].tolist())
+    named = np.zeros(len(keys), bool)
+    for lang, phrases in Phrases.of(texts):
         rows.append((None, lang, None, None, None, None, None, phrases.total))
         for words in range(2, WORDS + 1):
             places = np.flatnonzero(phrases.whole[words - 1])
             found, first = np.unique(phrases.keys[words - 1][places], return_index=True)
-            for place in places[first[np.isin(found, keys, assume_unique=True)]].tolist():
+            new = np.isin(found, keys[~named], assume_unique=True)
+            named[np.searchsorted(keys, found[new])] = True
+            for place in places[first[new]].tolist():
                 text, key = phrases.text(place, words), phrases.keys[words - 1][place]
                 for cut in range(1, words):
                     parts = phrases.keys[cut - 1][place], phrases.keys[words - cut - 1][place + cut]

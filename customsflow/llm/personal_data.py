@@ -11,12 +11,17 @@ Patterns are learned from identifiers with several digits.  Those with fewer
 may be plain words, so a second look at the texts finds them only behind
 patterns that are trusted by then, and which lose that trust for words if too
 many different ones follow.
+
+Scoring only needs to know which identifiers are equal, so work files hold them
+as hashes under a key that is made for the run and never written.
 """
 
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
@@ -71,7 +76,8 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of each entity with a fixed form; kind is its place in KINDS."""
     found = [(0, *span) for span in _emails(text)]
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append((1, *match.span()))
     for match in CARD.finditer(text):
         digits = re.sub(r"[^0-9]", "", match[0])
@@ -103,14 +109,19 @@ def _pattern(text: str, start: int) -> str:
     return " ".join(CONTEXT.findall(text[max(0, start - CONTEXT_CHARS):start].lower())[-CONTEXT_WORDS:])
 
 
-def mentions(text: str) -> tuple[list[dict], list[dict]]:
+def _sealed(identifier: str, key: bytes) -> str:
+    """Stands for an identifier in work files: equal ones are equal, and without the key it can't be read."""
+    return blake2b(identifier.lower().encode("utf-8", "surrogatepass"), key=key, digest_size=16).hexdigest()
+
+
+def mentions(text: str, key: bytes) -> tuple[list[dict], list[dict]]:
     """Spans with a fixed form, and every mention of a telling identifier with the words before it."""
     base = base_spans(text)
     found = [(start, end, KINDS[kind]) for kind, start, end in base]
     found += [(*match.span(), "secret" if RANDOM_KEY.fullmatch(match[0]) else None)
               for match in _identifiers(text, [span for _, *span in base]) if not _is_word(match[0])]
     return [{"kind": kind, "start": start, "end": end} for kind, start, end in base], [
-        {"pattern": _pattern(text, start), "instance": text[start:end].lower(), "seed": seed, "start": start, "end": end}
+        {"pattern": _pattern(text, start), "instance": _sealed(text[start:end], key), "seed": seed, "start": start, "end": end}
         for start, end, seed in found]
 
 
@@ -122,7 +133,7 @@ def _last_word(pattern: str) -> str:
     return (CONTEXT.findall(pattern) or [""])[-1]
 
 
-def words_behind(text: str, marked: np.ndarray) -> list[dict]:
+def words_behind(text: str, marked: np.ndarray, key: bytes) -> list[dict]:
     """Identifiers that may be plain words, behind patterns whose hash is marked.
 
     The hash of each pattern's last word is marked as well: few identifiers
@@ -139,7 +150,7 @@ def words_behind(text: str, marked: np.ndarray) -> list[dict]:
             continue
         pattern = _pattern(text, start)
         if marked[_mark(pattern)] and _is_word(match[0]):
-            found.append({"pattern": pattern, "instance": match[0].lower(), "start": match.start(), "end": match.end()})
+            found.append({"pattern": pattern, "instance": _sealed(match[0], key), "start": match.start(), "end": match.end()})
     if found:
         free = {match.start() for match in _identifiers(text, [span for _, *span in base_spans(text)])}
         found = [f for f in found if f["start"] in free]
@@ -153,15 +164,18 @@ MENTIONS = "array<struct<pattern:string,instance:string,seed:string,start:int,en
 WORDS = "array<struct<pattern:string,instance:string,start:int,end:int>>"
 
 
-def _scan(texts: pd.Series) -> pd.DataFrame:
-    digit_or_at = re.compile("[0-9@]")
-    found = [mentions(t) if t and digit_or_at.search(t) else ([], []) for t in texts]
-    return pd.DataFrame({"base": [b for b, _ in found], "mentions": [m for _, m in found]})
+def _scan(key: bytes) -> Callable[[pd.Series], pd.DataFrame]:
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        digit_or_at = re.compile("[0-9@]")
+        found = [mentions(t, key) if t and digit_or_at.search(t) else ([], []) for t in texts]
+        return pd.DataFrame({"base": [b for b, _ in found], "mentions": [m for _, m in found]})
+
+    return scan
 
 
-def _word_scan(marked: np.ndarray) -> Callable[[pd.Series], pd.Series]:
+def _word_scan(marked: np.ndarray, key: bytes) -> Callable[[pd.Series], pd.Series]:
     def scan(texts: pd.Series) -> pd.Series:
-        return pd.Series([words_behind(t, marked) if t else [] for t in texts], dtype=object)
+        return pd.Series([words_behind(t, marked, key) if t else [] for t in texts], dtype=object)
 
     return scan
 
@@ -196,13 +210,13 @@ def _listed(spans: Column) -> Column:
         ":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
-def _trusted_words(documents: DataFrame, best: DataFrame) -> DataFrame:
+def _trusted_words(documents: DataFrame, best: DataFrame, key: bytes) -> DataFrame:
     """Identifiers with few digits behind the patterns of ``best`` (doc_id, text_hash, kind, start, end)."""
     marked = np.zeros(MARKS, dtype=bool)
     last_word = F.substring_index("pattern", " ", -1)
     marks = best.select(F.explode(F.array(*[F.crc32(c) % MARKS for c in (F.col("pattern"), last_word)])).alias("mark"))
     marked[marks.distinct().toArrow()["mark"].to_numpy()] = True
-    scan = F.pandas_udf(_word_scan(marked), WORDS)
+    scan = F.pandas_udf(_word_scan(marked, key), WORDS)
     words = saved(documents.where(F.lit(bool(marked.any())))
                   .select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(scan("text")).alias("w"))
                   .select("doc_id", "text_hash", "w.*").join(best, "pattern"), "identifier-words")
@@ -215,7 +229,8 @@ def _trusted_words(documents: DataFrame, best: DataFrame) -> DataFrame:
 
 def personal_spans(documents: DataFrame) -> DataFrame:
     """All spans of every document (doc_id, text_hash, base, spans), as arrays of kind, start and end."""
-    scan = F.pandas_udf(_scan, f"base {SPANS}, mentions {MENTIONS}")
+    key = secrets.token_bytes(32)
+    scan = F.pandas_udf(_scan(key), f"base {SPANS}, mentions {MENTIONS}")
     scanned = saved(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), scan("text").alias("found"))
                     .select("doc_id", "text_hash", "found.*"), "identifier-mentions")
     each = scanned.select("doc_id", "text_hash", F.explode("mentions").alias("m")).select("doc_id", "text_hash", "m.*")
@@ -225,7 +240,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     place = ["doc_id", "text_hash", "kind", "start", "end"]
     new = (each.where("seed is null").join(best, "pattern").select(place)
            .union(each.where("seed = 'secret'").withColumn("kind", F.col("seed")).select(place))
-           .union(_trusted_words(documents, best).select(place)))
+           .union(_trusted_words(documents, best, key).select(place)))
     kind = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     new = (new
            .groupBy("doc_id", "text_hash")
@@ -267,11 +282,12 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
         return pd.Series(out, dtype=object)
 
     spans = (personal_spans(documents).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
-             .select(F.col("doc_id").alias("_span_id"), F.col("text_hash").alias("_span_hash"),
-                     F.col("spans").alias("_spans")))
-    same = (F.xxhash64(documents["text"]) == F.col("_span_hash")) & documents["doc_id"].eqNullSafe(F.col("_span_id"))
-    return (documents.join(spans, same, "left").withColumn("text", mask("text", "_spans"))
-            .select(*[F.col(f"`{c}`") for c in documents.columns]))
+             .select(F.col("doc_id").alias("span_id"), F.col("text_hash").alias("span_hash"), "spans"))
+    # Held as one value, the row's own columns can have any name.
+    rows = documents.select(F.struct("*").alias("row"))
+    same = (F.xxhash64("row.text") == F.col("span_hash")) & F.col("row.doc_id").eqNullSafe(F.col("span_id"))
+    return (rows.join(spans, same, "left").select(F.col("row").withField("text", mask("row.text", "spans")).alias("row"))
+            .select("row.*"))
 
 
 def find_personal_data_from_tables(spark: SparkSession, folder: str) -> DataFrame:

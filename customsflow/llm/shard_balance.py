@@ -7,8 +7,10 @@ room.  Groups that found none there go to any shard with room, the largest
 first; only what fits nowhere whole stays apart.  At the end unlinked documents
 fill the shards up, so that row counts differ by one at most.
 
-A group larger than half a shard is first cut into cells of about that size:
-it can't stay in one shard, and its cells are placed like other groups.
+A group larger than a shard is first cut into cells of about half a shard, which
+are placed like other groups.  Cells of half a shard or more, of which there are
+two for each shard at most, get their shards before all others: later they might
+find no room in one piece.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def share_room(sizes: dict[int, int], free: list[int]) -> list[tuple[int, list[i
 
 
 def _place_anywhere(cells: DataFrame, free: list[int], chunks: int) -> DataFrame:
-    """Shard of each cell (cell, size) that fits into the free places of any shard."""
+    """Shard of each cell (cell, size) that fits into the free places of any shard: cell, shard, size."""
     # Sizes add up to the number of rows at most, so there are few different ones.
     sizes = {r["size"]: r["count"] for r in cells.groupBy("size").count().collect()}
     plan = cells.sparkSession.createDataFrame(share_room(sizes, free), "size long, ends array<long>, shards array<int>")
@@ -64,12 +66,18 @@ def _place_anywhere(cells: DataFrame, free: list[int], chunks: int) -> DataFrame
                         F.pmod(F.xxhash64("cell"), F.lit(chunks)))
     before = F.size(F.filter("ends", lambda end: end < F.col("place")))
     return (queue.join(F.broadcast(plan), "size").where(F.col("place") <= F.element_at("ends", -1))
-            .select("cell", F.element_at("shards", before + 1).alias("shard")))
+            .select("cell", F.element_at("shards", before + 1).alias("shard"), "size"))
 
 
 def _place_cells(cells: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
     """Shard of each cell, from its rows per shard (cell, shard, n); a cell that fits nowhere is left out."""
-    cells, free, placed = saved(cells, "shard-votes"), list(quotas), []
+    cells, free = saved(cells, "shard-votes"), list(quotas)
+    large = cells.groupBy("cell").agg(F.sum("n").alias("size")).where(F.col("size") * 2 >= max(quotas))
+    first = saved(_place_anywhere(saved(large, "shard-large"), free, 1), "shard-placed")
+    placed = [first.select("cell", "shard")]
+    for cell in first.collect():
+        free[cell["shard"]] -= cell["size"]
+    cells = cells.join(first.select("cell"), "cell", "left_anti")
     for _ in range(rounds):
         sizes = cells.groupBy("cell").agg(F.sum("n").alias("size"))
         # Neighbours vote for the shard they are in; only shards with room for all of them count.
@@ -91,7 +99,8 @@ def _place_cells(cells: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
         free = [room - taken.get(s, 0) for s, room in enumerate(free)]
         cells = cells.join(moved.select("cell"), "cell", "left_anti")
     left = saved(cells.groupBy("cell").agg(F.sum("n").alias("size")), "shard-left")
-    return reduce(DataFrame.union, placed, _place_anywhere(left, free, sum(quotas) // ROWS_PER_CHUNK + 1))
+    anywhere = _place_anywhere(left, free, sum(quotas) // ROWS_PER_CHUNK + 1).select("cell", "shard")
+    return reduce(DataFrame.union, placed, anywhere)
 
 
 def balance_shards(documents: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
@@ -111,7 +120,7 @@ def balance_shards(documents: DataFrame, shards: int = SHARDS, rounds: int = ROU
     quotas = [rows // shards + (s < rows % shards) for s in range(shards)]
 
     alike = saved(base.groupBy("content").agg(F.count("*").alias("alike")).where("alike > 1"), "shard-groups")
-    parts = F.ceil(F.col("alike") * 2 / max(quotas[0], 1))
+    parts = F.when(F.col("alike") > quotas[0], F.ceil(F.col("alike") * 2 / max(quotas[0], 1))).otherwise(1)
     cell = F.concat_ws("/", "content", F.pmod(F.xxhash64("doc_id", F.lit("cell")), parts))
     linked = saved(base.join(alike, "content").withColumn("cell", cell).drop("alike"), "shard-linked")
     single = base.join(alike, "content", "left_anti").withColumn("linked", F.lit(0))

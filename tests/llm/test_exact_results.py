@@ -158,6 +158,16 @@ def test_copies_go_to_any_shard_with_room(spark):
     assert sum(len(shards) > 1 for text, shards in of.items() if text.startswith("pair")) <= 10
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    """Groups with 70 %, 90 % and all of a shard, among pairs and single texts."""
+    rows = [(i, "a" if i < 70 else "b" if i < 160 else "c" if i < 260 else f"pair {i // 2}" if i < 600 else f"text {i}",
+             None, None, 0) for i in range(1000)]
+    of = defaultdict(set)
+    for r in shard_balance.balance_shards(corpus(spark, rows), shards=10).collect():
+        of[rows[r["doc_id"]][1]].add(r["shard"])
+    assert [len(of[text]) for text in "abc"] == [1, 1, 1]
+
+
 def test_room_is_shared_largest_first():
     assert shard_balance.share_room({2: 3, 5: 2}, [5, 4, 7]) == [(5, [1, 2], [0, 2]), (2, [1, 3], [2, 1])]
     assert shard_balance.share_room({4: 1}, [3, 3]) == []
@@ -204,6 +214,13 @@ def test_fixed_forms_equal_plain_patterns():
         assert personal_data.base_spans(text) == wanted, text
 
 
+def test_parts_of_an_address_may_have_any_number_of_zeros():
+    """A made-up address; whole numbers of so many digits can't be read from text."""
+    zeros = "0" * 5000
+    assert personal_data.base_spans(f"{zeros}.1.1.{zeros}7") == [(1, 0, 10_006)]
+    assert personal_data.base_spans(f"{zeros}256.1.1.1") == []
+
+
 def test_contexts_reveal_other_identifiers(spark):
     """Made-up member numbers stand where e-mail addresses stand elsewhere."""
     rows = [(i, f"Hello there, please contact member: user{i}@mail.org about it", None, None, 0) for i in range(20)]
