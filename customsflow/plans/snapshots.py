@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from customsflow.session import run_dir, work_dir
+from customsflow.sources.files import list_snapshots, read_workbook_sheets, resolve_cells, workbook_files
 from customsflow.sources.sinks import save_results
 from customsflow.sources.tables import read_table
 
@@ -23,8 +24,7 @@ CANDIDATES = [["concat_key"], ["row_id"], ["full_declaration", "traffic_referenc
 MAIN_SHEET_WAYBILL_KEY = ["master_waybill", "transport_doc", "eta"]
 OTHER_SHEET_WAYBILL_KEY = ["master_waybill", "house_waybill", "eta"]
 MIN_VALUES = 2
-# Sheets read from each weekly tracking workbook; headers are on the second row.
-TRACKING_SHEETS = ["Seguimiento", "Seguimiento No Productivo"]
+# Headers of the weekly tracking workbooks are on the second row.
 HEADER_ROW = 2
 # Workbook header names (any case, outer spaces ignored) of each snapshot column.
 TRACKING_HEADERS = {
@@ -96,51 +96,56 @@ def with_key(snapshots: DataFrame, choice: DataFrame) -> DataFrame:
     return rows.withColumn("key_parts", F.when(F.coalesce(keyed, F.lit(False)), parts)).drop("candidate_no")
 
 
-# Where a row stands.  Rows read from workbooks are numbered in each sheet anew.
-ROW_PLACE = ["sheet", "file_rank", "file", "row_no"]
+# What makes a row the later one.  A table numbers its rows across all files; rows read from workbooks are numbered in
+# each sheet anew, so there the file decides between workbooks of one rank.
+TABLE_ORDER = ("file_rank", "row_no", "file")
+WORKBOOK_ORDER = ("file_rank", "file", "row_no")
 
 
-def _latest_rows(keyed: DataFrame) -> DataFrame:
+def _latest_rows(keyed: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """Place of the latest row of each key and the number of rows that share it."""
     return (keyed.groupBy("sheet", "key_parts")
-            .agg(F.max(F.struct(*ROW_PLACE[1:])).alias("_latest"), F.count(F.lit(1)).alias("group_rows"))
+            .agg(F.max(F.struct(*order)).alias("_latest"), F.count(F.lit(1)).alias("group_rows"))
             .select("sheet", "key_parts", "_latest.*", "group_rows"))
 
 
-def consolidate(snapshots: DataFrame, choice: DataFrame | None = None) -> DataFrame:
-    """Latest row (highest file rank, row number) per sheet and key; keyless rows stay."""
+def consolidate(snapshots: DataFrame, choice: DataFrame | None = None,
+                order: tuple[str, ...] = TABLE_ORDER) -> DataFrame:
+    """Latest row in ``order`` per sheet and key; keyless rows stay."""
     choice = choice if choice is not None else dedup_key_choice(snapshots)
     rows = with_key(snapshots, choice)
     keyed = rows.filter(F.col("key_parts").isNotNull())
     # The winners join back on the place of their row: an evenly spread key,
     # whatever the size of the largest group.
-    kept = keyed.join(_latest_rows(keyed).select(*ROW_PLACE), ROW_PLACE, "left_semi")
+    kept = keyed.join(_latest_rows(keyed, order).select("sheet", *order), ["sheet", *order], "left_semi")
     keyless = rows.filter(F.col("key_parts").isNull())
     return kept.unionByName(keyless).select(*snapshots.columns)
 
 
-def snapshot_duplicates(snapshots: DataFrame, choice: DataFrame | None = None) -> DataFrame:
+def snapshot_duplicates(snapshots: DataFrame, choice: DataFrame | None = None,
+                        order: tuple[str, ...] = TABLE_ORDER) -> DataFrame:
     """Every row of a key that occurs more than once in its sheet, winner flagged."""
     choice = choice if choice is not None else dedup_key_choice(snapshots)
     keyed = with_key(snapshots, choice).filter(F.col("key_parts").isNotNull())
-    groups = (_latest_rows(keyed).filter(F.col("group_rows") >= 2)
-              .select("sheet", "key_parts", "group_rows", F.struct(*ROW_PLACE[1:]).alias("_winner")))
+    groups = (_latest_rows(keyed, order).filter(F.col("group_rows") >= 2)
+              .select("sheet", "key_parts", "group_rows", F.struct(*order).alias("_winner")))
     j = keyed.join(groups, ["sheet", "key_parts"], "inner")
     return j.select("sheet", "row_no", "file", "file_rank", "key_parts", "group_rows",
-                    (F.struct(*ROW_PLACE[1:]) == F.col("_winner")).alias("winner"))
+                    (F.struct(*order) == F.col("_winner")).alias("winner"))
 
 
-def consolidation_summary(snapshots: DataFrame, choice: DataFrame | None = None) -> DataFrame:
+def consolidation_summary(snapshots: DataFrame, choice: DataFrame | None = None,
+                          order: tuple[str, ...] = TABLE_ORDER) -> DataFrame:
     # The choice feeds three branches; fixed once, it is not recomputed for each.
     choice = choice if choice is not None else fixed_choice(snapshots)
     dcols = data_columns(snapshots)
     inputs = snapshots.groupBy("sheet").agg(F.count(F.lit(1)).alias("input_rows"))
     kept_rows = drop_sparse_rows(snapshots).groupBy("sheet").agg(F.count(F.lit(1)).alias("_kept"))
-    final = consolidate(snapshots, choice)
+    final = consolidate(snapshots, choice, order)
     final_stats = final.groupBy("sheet").agg(
         F.count(F.lit(1)).alias("final_rows"),
         sum(F.when(F.count(c) > 0, F.lit(1)).otherwise(F.lit(0)) for c in dcols).alias("data_columns"))
-    dups = snapshot_duplicates(snapshots, choice).groupBy("sheet").agg(F.count(F.lit(1)).alias("duplicate_rows"))
+    dups = snapshot_duplicates(snapshots, choice, order).groupBy("sheet").agg(F.count(F.lit(1)).alias("duplicate_rows"))
     j = (inputs.join(kept_rows, "sheet", "left").join(final_stats, "sheet", "left")
          .join(dups, "sheet", "left").join(choice, "sheet", "left"))
     return j.select("sheet", "input_rows",
@@ -190,49 +195,48 @@ def fixed_choice(snapshots: DataFrame) -> DataFrame:
     return dedup_key_choice(snapshots).checkpoint()
 
 
-def consolidation_set(snapshots: DataFrame) -> dict[str, DataFrame]:
+def consolidation_set(snapshots: DataFrame, order: tuple[str, ...] = TABLE_ORDER) -> dict[str, DataFrame]:
     """The named result set written per run: consolidated rows, duplicates, summary."""
     choice = fixed_choice(snapshots)
-    return {"consolidated": consolidate(snapshots, choice),
-            "duplicates": snapshot_duplicates(snapshots, choice),
-            "summary": consolidation_summary(snapshots, choice)}
+    return {"consolidated": consolidate(snapshots, choice, order),
+            "duplicates": snapshot_duplicates(snapshots, choice, order),
+            "summary": consolidation_summary(snapshots, choice, order)}
 
 
-def write_consolidation(snapshots: DataFrame, path: str) -> dict[str, DataFrame]:
+def write_consolidation(snapshots: DataFrame, path: str, order: tuple[str, ...] = TABLE_ORDER) -> dict[str, DataFrame]:
     """Publishes the set, each table in parts by sheet, and returns what was written."""
-    return save_results(consolidation_set(snapshots), path, by="sheet")
+    return save_results(consolidation_set(snapshots, order), path, by="sheet")
 
 
-def snapshots_from_workbooks(spark: SparkSession, folder: str, order: list[str] | None = None,
+def snapshots_from_workbooks(spark: SparkSession, folder: str, ranks: list[str] | dict[str, int] | None = None,
                              sheets: list[str] | None = None, exclude: str | None = "CONSOLIDADO") -> DataFrame:
     """Snapshot rows read from a folder of weekly tracking workbooks.
 
-    Files are ranked by explicit order or modification time (later files are
-    newer); ``row_no`` is the data row's position in its sheet.
+    Files are ranked by the caller or by modification time (later files are
+    newer).  All sheets are read unless some are named; ``row_no`` is the data
+    row's position in its sheet.  A sheet that can't be read is left out.
     """
-    from customsflow.sources.files import list_snapshots, read_workbook_sheets, resolve_cells
-    ranked = list_snapshots(spark, folder, "*.xlsx", order, exclude)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-    cells = read_workbook_sheets(files.join(ranked.select("path"), "path", "left_semi"),
-                                 sheets or TRACKING_SHEETS, HEADER_ROW)
+    ranked = list_snapshots(spark, folder, "*.xlsx", ranks, exclude)
+    files = workbook_files(spark, folder, "*.xlsx", ranks).join(ranked.select("path"), "path", "left_semi")
+    cells = read_workbook_sheets(files, sheets, HEADER_ROW)
     rows = resolve_cells(cells.filter(F.col("error").isNull()).drop("error"), TRACKING_HEADERS)
     return (rows.join(ranked.select("path", F.col("name").alias("file"), "file_rank"), "path")
             .select(*SNAPSHOT_COLUMNS))
 
 
 def consolidate_workbooks(spark: SparkSession, folder: str, output_dir: str | None = None,
-                          order: list[str] | None = None) -> DataFrame:
+                          ranks: list[str] | dict[str, int] | None = None, sheets: list[str] | None = None) -> DataFrame:
     """The consolidated tracking table of a folder of weekly workbooks, in one job.
 
-    Reads every sheet, writes the consolidated rows, the duplicate report and
-    the summary per sheet, and returns the first.  ``sheet_row`` is the row's
-    position among the data rows of its sheet.
+    Reads every sheet (or the named ones), writes the consolidated rows, the
+    duplicate report and the summary per sheet, and returns the first.
+    ``sheet_row`` is the row's position among the data rows of its sheet.
     """
-    rows = snapshots_from_workbooks(spark, folder, order)
-    written = write_consolidation(rows, output_dir or run_dir(spark, "workbooks-consolidated"))
+    rows = snapshots_from_workbooks(spark, folder, ranks, sheets)
+    written = write_consolidation(rows, output_dir or run_dir(spark, "workbooks-consolidated"), WORKBOOK_ORDER)
     return (written["consolidated"]
             .select("file_rank", "file", "sheet", F.col("row_no").cast("int").alias("sheet_row"),
-                    *[c for c in SNAPSHOT_COLUMNS if c not in ROW_PLACE]))
+                    *[c for c in SNAPSHOT_COLUMNS if c not in LINEAGE_COLUMNS]))
 
 
 def _snap(spark, d):

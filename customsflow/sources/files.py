@@ -14,6 +14,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from urllib.parse import urlparse
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -23,21 +24,35 @@ from pyspark.sql import functions as F
 # ---- file lists ---------------------------------------------------------------
 
 
-def list_snapshots(spark: SparkSession, folder: str, glob: str = "*.xlsx", order: list[str] | None = None,
-                   exclude: str | None = None) -> DataFrame:
-    """Files of a folder ranked oldest first: by the explicit ``order`` of
-    names when given (a listed file that is missing is an error), else by
-    modification time then path.  ``exclude`` drops names containing it
+def workbook_files(spark: SparkSession, folder: str, glob: str = "*.xlsx",
+                   ranks: list[str] | dict[str, int] | None = None) -> DataFrame:
+    """The files of a folder with their contents; those of its subfolders too if ``ranks`` names any there."""
+    below = any("/" in name for name in ranks or ())
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", str(below).lower()).load(folder))
+
+
+def list_snapshots(spark: SparkSession, folder: str, glob: str = "*.xlsx",
+                   ranks: list[str] | dict[str, int] | None = None, exclude: str | None = None) -> DataFrame:
+    """Files of a folder with their rank; files of a higher rank are newer.
+
+    ``ranks`` lists the names oldest first, or gives each its rank, which then
+    may have gaps and ties; a name may have subfolders before it, and a file
+    that is listed but missing is an error.  Without it files are ranked by
+    modification time, then path.  ``exclude`` drops names containing it
     (earlier outputs written to the same folder)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    files = (workbook_files(spark, folder, glob, ranks)
              .select("path", "modificationTime", F.substring_index("path", "/", -1).alias("name")))
     if exclude:
         files = files.filter(~F.col("name").contains(exclude))
-    if order:
-        ranks = spark.createDataFrame([(n, i + 1) for i, n in enumerate(order)], "name string, file_rank int")
-        ranked = files.join(ranks, "name", "inner")
-        found = {r["name"] for r in ranked.select("name").collect()}
-        missing = [n for n in order if n not in found]
+    if ranks:
+        if not isinstance(ranks, dict):
+            ranks = {name: i for i, name in enumerate(ranks, 1)}
+        listed = spark.createDataFrame(list(ranks.items()), "place string, file_rank int")
+        place = F.substring_index("path", urlparse(folder).path.rstrip("/") + "/", -1)
+        ranked = files.withColumn("place", place).join(listed, "place")
+        found = {r["place"] for r in ranked.select("place").collect()}
+        missing = [n for n in ranks if n not in found]
         if missing:
             raise FileNotFoundError(f"listed snapshot files not found: {missing}")
         return ranked.select("path", "name", "modificationTime", "file_rank")
@@ -152,27 +167,45 @@ def normalize_header(name: str | None) -> str | None:
 WORKBOOK_CELLS_SCHEMA = "path string, sheet string, row_no long, cells map<string,string>, error string"
 
 
-def read_workbook_sheets(files: DataFrame, sheets: list[str], header_row: int = 2) -> DataFrame:
-    """Rows of the named sheets of every workbook: ``(path, sheet, row_no,
-    cells, error)``, with ``cells`` keyed by the normalised header of the
-    ``header_row``-th row.  Unnamed columns are dropped; a missing, empty or
-    unreadable sheet gives no rows (an unreadable file gives one error row)."""
+def sheet_names(content: bytes) -> list[str]:
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        return list(_sheet_paths(zf))
+
+
+def _error(exc: Exception) -> str:
+    return f"{type(exc).__name__}: {exc}"
+
+
+def _sheet_cells(content: bytes, sheet: str, header_row: int) -> Iterator[tuple[int, dict[str, str | None]]]:
+    """Number and cells of each data row of a sheet."""
+    grid = sheet_rows(content, sheet)
+    headers = [normalize_header(h) for h in grid[header_row - 1]] if len(grid) >= header_row else []
+    for i, values in enumerate(grid[header_row:], start=1):
+        yield i, {h: v for h, v in zip(headers, values) if h is not None}
+
+
+def read_workbook_sheets(files: DataFrame, sheets: list[str] | None = None, header_row: int = 2) -> DataFrame:
+    """Rows of every sheet of every workbook, or only of the named sheets:
+    ``(path, sheet, row_no, cells, error)``, with ``cells`` keyed by the
+    normalised header of the ``header_row``-th row.  Unnamed columns are
+    dropped, and a missing or empty sheet gives no rows.  A sheet that cannot
+    be read gives one error row and costs only itself; so does a whole file
+    that is no workbook, with a NULL sheet."""
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
+                out = []
                 try:
-                    for sheet in sheets:
-                        grid = sheet_rows(bytes(content), sheet)
-                        if len(grid) < header_row:
-                            continue
-                        headers = [normalize_header(h) for h in grid[header_row - 1]]
-                        for i, values in enumerate(grid[header_row:], start=1):
-                            cells = {h: v for h, v in zip(headers, values) if h is not None}
-                            out.append((path, sheet, i, cells, None))
+                    names = [name for name in sheet_names(content) if sheets is None or name in sheets]
                 except Exception as exc:  # one bad file must not stop the batch
-                    out.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["path", "sheet", "row_no", "cells", "error"])
+                    names = []
+                    out.append((path, None, None, None, _error(exc)))
+                for sheet in names:
+                    try:
+                        out += [(path, sheet, i, cells, None) for i, cells in _sheet_cells(content, sheet, header_row)]
+                    except Exception as exc:  # nor one bad sheet the others of its file
+                        out.append((path, sheet, None, None, _error(exc)))
+                yield pd.DataFrame(out, columns=["path", "sheet", "row_no", "cells", "error"])
 
     return files.select("path", "content").mapInPandas(decode, WORKBOOK_CELLS_SCHEMA)
 

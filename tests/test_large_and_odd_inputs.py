@@ -46,6 +46,15 @@ def test_row_numbers_repeat_between_workbooks(spark):
     assert sorted((r.file_rank, r.row_no) for r in winners) == [(2, 1), (2, 2)]
 
 
+def test_files_of_one_rank(spark):
+    """A table's row numbers run across files, so they decide; in workbooks the later name does."""
+    rows = workbook_rows(spark, [(1, "01", 8, "A"), (1, "01", 5, "A")]).withColumn(
+        "file", F.when(F.col("row_no") == 8, "a.xlsx").otherwise("b.xlsx"))
+    assert [r.row_no for r in snapshots.consolidate(rows).collect()] == [8]
+    assert [r.row_no for r in snapshots.snapshot_duplicates(rows).where("winner").collect()] == [8]
+    assert [r.row_no for r in snapshots.consolidate(rows, order=snapshots.WORKBOOK_ORDER).collect()] == [5]
+
+
 def test_more_than_a_thousand_sheets_and_numeric_names(spark, tmp_path):
     rows = workbook_rows(spark, [(1, f"{i:04}", 1, "A") for i in range(1001)])
     assert snapshots.fixed_choice(rows).count() == 1001

@@ -54,16 +54,32 @@ def test_sheet_rows_and_headers(spark, tmp_path):
     assert cells.filter("error IS NOT NULL").count() == 1
 
 
+def test_a_broken_sheet_costs_only_itself(spark, tmp_path):
+    # the first sheet is deliberately corrupt, made up for the test
+    (tmp_path / "a.xlsx").write_bytes(xlsx({"Rota": "<row", "Seguimiento": SHEET, "01": SHEET}, ["TITULO", "CONCAT"]))
+    cells = read_workbook_sheets(spark.read.format("binaryFile").load(str(tmp_path)))
+    assert sorted((r.sheet, r.row_no is None, r.error is None) for r in cells.collect()) == [
+        ("01", False, True)] * 3 + [("Rota", True, False)] + [("Seguimiento", False, True)] * 3
+
+
+def test_ranks_with_gaps_and_ties_below_subfolders(spark, tmp_path):
+    for place in ("4/a.xlsx", "9/a.xlsx", "9/b.xlsx"):
+        (tmp_path / place).parent.mkdir(exist_ok=True)
+        (tmp_path / place).write_bytes(b"x")
+    ranked = list_snapshots(spark, str(tmp_path), ranks={"4/a.xlsx": 4, "9/a.xlsx": 9, "9/b.xlsx": 9})
+    assert sorted((r.file_rank, r.name) for r in ranked.collect()) == [(4, "a.xlsx"), (9, "a.xlsx"), (9, "b.xlsx")]
+
+
 def test_list_snapshots_by_time_and_explicit_order(spark, tmp_path):
     for i, name in enumerate(["b.xlsx", "a.xlsx", "c_CONSOLIDADO.xlsx"]):
         (tmp_path / name).write_bytes(b"x")
         os.utime(tmp_path / name, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     ranked = list_snapshots(spark, str(tmp_path), exclude="CONSOLIDADO")
     assert sorted((r.file_rank, r.name) for r in ranked.collect()) == [(1, "b.xlsx"), (2, "a.xlsx")]
-    explicit = list_snapshots(spark, str(tmp_path), order=["a.xlsx", "b.xlsx"])
+    explicit = list_snapshots(spark, str(tmp_path), ranks=["a.xlsx", "b.xlsx"])
     assert sorted((r.file_rank, r.name) for r in explicit.collect()) == [(1, "a.xlsx"), (2, "b.xlsx")]
     with pytest.raises(FileNotFoundError):
-        list_snapshots(spark, str(tmp_path), order=["a.xlsx", "z.xlsx"])
+        list_snapshots(spark, str(tmp_path), ranks=["a.xlsx", "z.xlsx"])
 
 
 def pdf(pages: list[bytes], compress: bool = False) -> bytes:
