@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from customsflow.plans import (audit, goods, incremental, kpis, layout, lead_time, ledger, receivables, reconcile,
-                               snapshots)
+from customsflow.plans import (audit, deck, goods, incremental, kpis, layout, lead_time, ledger, receivables, reconcile,
+                               restatements, snapshots)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -44,7 +44,9 @@ JOBS: dict[str, Job] = {
     "client_lead_time_scorecard": kpis.client_lead_time_scorecard_from_tables,
     "lead_time_quantiles": kpis.lead_time_quantiles_from_tables,
     "approx_monthly_references": kpis.approx_monthly_references_from_tables,
-    "kpi_pack": kpis.kpi_pack_from_tables,
+    "kpi_pack": deck.kpi_pack_from_tables,
+    "two_month_deck": deck.two_month_deck,
+    "kpi_restatements": restatements.kpi_restatements_from_tables,
     "stage_lead_times": kpis.stage_lead_times_from_tables,
     # layouts
     "customs_layout": layout.customs_layout_from_tables,

@@ -17,8 +17,8 @@ from customsflow.functions.sqltext import expr, literal, quote
 from customsflow.functions.text import is_amended, ref_key
 from customsflow.operators.rules import first_label, load_rules
 from customsflow.plans import lead_time as LT
-from customsflow.session import run_dir, work_dir
-from customsflow.sources.sinks import read_results, save_results
+from customsflow.session import work_dir
+from customsflow.sources.sinks import read_results
 from customsflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -254,39 +254,6 @@ def stage_lead_times(report: DataFrame) -> DataFrame:
                  F.max("_s.days").alias("max_days")))
 
 
-def kpi_pack(report: DataFrame, rules: DataFrame, shipments: DataFrame | None = None,
-             entry_goods: DataFrame | None = None, catalog: DataFrame | None = None,
-             start=KPI_START, end=KPI_END) -> dict[str, DataFrame]:
-    """All KPI tables of the deck from one (persisted) report."""
-    reasons = delay_reasons(report)
-    pack = {
-        "rows_per_month": rows_per_month(report, warn=False),
-        "operations_by_entity": operations_by_entity(report, rules),
-        "operations_by_branch": operations_by_branch(report),
-        "operations_by_family": operations_by_family(report),
-        "operations_by_port": operations_by_port(report, rules),
-        "delay_reasons": reasons,
-        "delay_matrix": delay_matrix(reasons),
-        "average_days_by_entity": average_days_by_entity(report, rules),
-        "average_days_by_branch": average_days_by_branch(report),
-        "on_time_rate": on_time_rate(report),
-        "delayed_breakdown": delayed_breakdown(report),
-    }
-    if shipments is not None:
-        pack["amendment_count"] = amendment_count(shipments, entry_goods, catalog, rules, start, end)
-    return pack
-
-
-def pack_index(pack: dict[str, DataFrame]) -> DataFrame:
-    """One row per KPI table of a pack with its row count (a long-form summary)."""
-    frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
-              for name, df in pack.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 # ---- entry points over a folder of tables --------------------------------
 
 def _report(spark: SparkSession, tables_dir: str, start=KPI_START, end=KPI_END,
@@ -378,21 +345,3 @@ def approx_monthly_references_from_tables(spark, tables_dir, start=KPI_START, en
 
 def stage_lead_times_from_tables(spark, tables_dir, start=KPI_START, end=KPI_END, report_table=None):
     return stage_lead_times(_report(spark, tables_dir, start, end, report_table))
-
-
-def kpi_pack_from_tables(spark: SparkSession, tables_dir: str, start=KPI_START, end=KPI_END,
-                         output_dir: str | None = None) -> DataFrame:
-    """Persist the report once, write every KPI table beside it, return the index.
-
-    The KPI tables are published together in ``output_dir`` (a new folder
-    under the session's work folder by default).
-    """
-    out = output_dir or run_dir(spark, "kpi_pack")
-    report = LT.persist_report(_report(spark, tables_dir, start, end, with_goods=True), out)
-    rules = _rules(spark, tables_dir)
-    pack = kpi_pack(report, rules, read_table(spark, tables_dir, "shipments"),
-                    read_table(spark, tables_dir, "entry_goods"), read_table(spark, tables_dir, "goods_catalog"),
-                    start, end)
-    if report.isEmpty():
-        log.warning("the lead-time report has no rows for the requested period")
-    return pack_index(save_results(pack, out))

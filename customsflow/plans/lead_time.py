@@ -82,7 +82,7 @@ def report_rows(shipments: DataFrame, entry_goods: DataFrame, catalog: DataFrame
 
 def lead_time_report(shipments: DataFrame, entry_goods: DataFrame, catalog: DataFrame, rules: DataFrame,
                      start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END,
-                     with_goods: bool = True) -> DataFrame:
+                     with_goods: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per shipment row paid in [start, end], repeats included.
 
     Adds the channel, the resolved goods with class and family, the full
@@ -90,11 +90,12 @@ def lead_time_report(shipments: DataFrame, entry_goods: DataFrame, catalog: Data
     entry to payment (and its band), entry to crossing (minus one, never
     below 0), crossing to delivery (calendar days), entry to invoice stamp
     (0 without an entry date) and billing days (receipt to stamp).  Without
-    goods, their columns and the joins behind them are left out.
+    goods, their columns and the joins behind them are left out.  ``extra``
+    shipment columns follow as they are.
     """
     goods = ["goods_final", "goods_class", "family"] if with_goods else []
-    classified = (report_rows(shipments, entry_goods, catalog, rules, start, end) if with_goods
-                  else paid_rows(shipments.select(*REPORT_REQUIRED), start, end))
+    classified = (report_rows(shipments, entry_goods, catalog, rules, start, end, extra) if with_goods
+                  else paid_rows(shipments.select(*REPORT_REQUIRED, *extra), start, end))
     entry = D.parse_date("entry_date")
     crossing = D.parse_date("crossing_date")
     delivery = D.parse_date("delivery_date")
@@ -113,6 +114,7 @@ def lead_time_report(shipments: DataFrame, entry_goods: DataFrame, catalog: Data
         F.expr(f"CASE WHEN {sql_of(entry)} IS NULL THEN 0 ELSE {sql_of(D.business_days(entry, stamp))} END")
         .alias("entry_to_invoice"),
         D.business_days(receipt, stamp).alias("billing_days"),
+        *extra,
     )
 
 
