@@ -12,7 +12,7 @@ from customsflow.functions.money import MONEY_SUM
 from customsflow.operators.rules import first_match, load_rules
 from customsflow.operators.windows import running_sum
 from customsflow.session import run_dir
-from customsflow.sources.sinks import new_folder, publish, published_folder, read_written, write_tables
+from customsflow.sources.sinks import in_order, new_folder, publish, published_folder, read_written, write_tables
 from customsflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
@@ -175,26 +175,30 @@ def _folder_name(column: str) -> Column:
 def _write_statement_files(statement: DataFrame, summary: DataFrame, path: str) -> None:
     """CSV files in one folder per client and class, by invoice date; one with only the header where there are no rows."""
     folders = {"client_folder": _folder_name("client"), "class_folder": _folder_name("class")}
-    (statement.withColumns(folders).orderBy(*folders, *statement_order())
-     .write.partitionBy(*folders).options(**STATEMENT_CSV).csv(path))
+    in_order(statement.withColumns(folders), [*folders, *statement_order()]).write.partitionBy(*folders).options(
+        **STATEMENT_CSV).csv(path)
     header = ",".join(f'"{c}"' for c in statement.columns)
-    (summary.filter(F.col("statement_rows") == 0).select(F.lit(header).alias("value"), *[
+    empty = summary.filter(F.col("statement_rows") == 0).select(F.lit(header).alias("value"), *[
         name.alias(folder) for folder, name in folders.items()])
-     .write.mode("append").partitionBy(*folders).text(path))
+    in_order(empty, [*folders]).write.mode("append").partitionBy(*folders).text(path)
+
+
+def _write_statement(computed: DataFrame, path: str, folder: str) -> DataFrame:
+    """One part for each class, in which each client's invoices follow each other in date order."""
+    write_tables({"statement": computed}, path, folder, by="class", order=["client", *statement_order()])
+    return read_written(computed, path, folder, "statement")
 
 
 def save_statements(receivables: DataFrame, rules: DataFrame, path: str,
                     as_of: dt.date = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Publishes the statement of every client and class, and a summary with one row for each.
+    """Publishes the statement of every client and class as a file of its own, and a summary with one row for each.
 
     The classes are those of the invoice rules and the unplaced one; a client
     has a statement for each, even an empty one.  Returns the statement rows
     of all and the summary.
     """
     spark, folder = receivables.sparkSession, new_folder()
-    computed = account_statement(receivables, rules, as_of)
-    write_tables({"statement": computed}, path, folder)
-    statement = read_written(computed, path, folder, "statement")
+    statement = _write_statement(account_statement(receivables, rules, as_of), path, folder)
     classes = sorted({rule.label for rule in load_rules(rules, "invoice_class") if rule.label} | {UNPLACED})
     every = (statement.select("client").distinct()
              .select("client", F.explode(F.array(*map(F.lit, classes))).alias("class")))
@@ -229,9 +233,15 @@ def invoice_aging_from_tables(spark: SparkSession, tables_dir: str, as_of=DEFAUL
 
 def account_statement_from_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                                   output_dir: str | None = None) -> DataFrame:
-    """Writes one statement per client and class and returns the rows of all."""
-    return save_statements(*_t(spark, tables_dir, "receivables", "goods_rules"),
-                           output_dir or run_dir(spark, "statements"), as_of)[0]
+    """Publishes the statements of all clients as one table, in parts by class, and returns it.
+
+    The statement of one client and class is read from it by these two columns,
+    also where it has no rows; ``statement_files`` writes each to a file.
+    """
+    path, folder = output_dir or run_dir(spark, "statements"), new_folder()
+    statement = _write_statement(account_statement(*_t(spark, tables_dir, "receivables", "goods_rules"), as_of), path, folder)
+    publish(spark, path, folder, ["statement"])
+    return statement
 
 
 def statement_files_from_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,

@@ -13,8 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from customsflow.functions.dates import month_text
+from customsflow.functions.dates import month_range, month_text
 from customsflow.functions.text import ref_key
 from customsflow.operators.key_sets import key_sets, number_keys
 from customsflow.operators.rules import first_label, load_rules
@@ -24,11 +25,15 @@ from customsflow.sources.sinks import read_results, save_results
 from customsflow.sources.tables import read_table
 
 KEYS, SETS = "keys", "sets"
+#: Columns of the published tables; a run may have brought no rows, so they can't be told from the files.
+SCHEMAS = {KEYS: "ref_key string, number long, run string",
+           SETS: "dimension string, member string, month string, block long, bits binary, load_month string"}
 
 
-def _published(spark: SparkSession, path: str, name: str, by: str) -> DataFrame | None:
+def _published(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    schema = StructType.fromDDL(SCHEMAS[name])
     try:
-        return read_results(spark, path, name, by=by)
+        return read_results(spark, path, name, schema, by=schema.names[-1])
     except FileNotFoundError:
         return None
 
@@ -36,11 +41,10 @@ def _published(spark: SparkSession, path: str, name: str, by: str) -> DataFrame
 def _loaded_rows(shipments: DataFrame, rules: DataFrame, loads: list[str]) -> DataFrame:
     """Each branch and entity that a paid shipment row of these loads counts for."""
     # Whole months of the load time, so that the condition reaches the scan.
-    months = [dt.datetime.strptime(load, "%Y-%m") for load in loads]
     in_loads = F.lit(False)
-    for month in months:
-        after = (month + dt.timedelta(days=32)).replace(day=1)
-        in_loads = in_loads | ((F.col("loaded_at") >= F.lit(month)) & (F.col("loaded_at") < F.lit(after)))
+    for start, end in map(month_range, loads):
+        after = end + dt.timedelta(days=1)
+        in_loads = in_loads | F.expr(f"loaded_at >= TIMESTAMP_NTZ'{start}' AND loaded_at < TIMESTAMP_NTZ'{after}'")
     branch = F.trim("branch")
     members = F.array(F.when(branch != "", F.struct(F.lit("branch").alias("dimension"), branch.alias("member"))),
                       F.when(F.col("entity").isNotNull(), F.struct(F.lit("entity").alias("dimension"), F.col("entity").alias("member"))))
@@ -59,7 +63,7 @@ def load_months(shipments: DataFrame, rules: DataFrame, path: str, loads: list[s
     without harm.
     """
     spark = shipments.sparkSession
-    sets = _published(spark, path, SETS, "load_month")
+    sets = _published(spark, path, SETS)
     if loads is None:
         done = set() if sets is None else {r[0] for r in sets.select("load_month").distinct().collect()}
         present = shipments.select(F.date_format("loaded_at", "yyyy-MM").alias("m")).distinct().collect()
@@ -67,11 +71,11 @@ def load_months(shipments: DataFrame, rules: DataFrame, path: str, loads: list[s
     if not loads:
         return []
     rows = _loaded_rows(shipments, rules, loads)
-    keys = _published(spark, path, KEYS, "run")
+    keys = _published(spark, path, KEYS)
     run = uuid.uuid4().hex
     new = number_keys(rows, "ref_key", [F.col("month"), F.col("member")], keys).withColumn("run", F.lit(run))
     save_results({KEYS: new}, path, by="run", parts=[run])
-    numbered = rows.join(read_results(spark, path, KEYS, by="run").select("ref_key", "number"), "ref_key")
+    numbered = rows.join(_published(spark, path, KEYS).select("ref_key", "number"), "ref_key")
     brought = key_sets(numbered, ["load_month", "dimension", "member", "month"])
     save_results({SETS: brought}, path, by="load_month", parts=loads)
     return loads
@@ -84,7 +88,9 @@ def restatements(spark: SparkSession, path: str) -> DataFrame:
     operations (the count after the load) and late (loaded after the month).
     A shipment counts in the earliest load that has it.
     """
-    sets = read_results(spark, path, SETS, by="load_month")
+    sets = _published(spark, path, SETS)
+    if sets is None:
+        raise FileNotFoundError(f"no loads are published in {path}")
     count = ["dimension", "member", "month"]
     earlier = Window.partitionBy(*count, "block").orderBy("load_month")
     so_far = F.bitmap_count(F.bitmap_or_agg("bits").over(earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

@@ -26,6 +26,16 @@ def new_folder() -> str:
     return f"data-{uuid.uuid4().hex}"
 
 
+def in_order(rows: DataFrame, order: list[str | Column]) -> DataFrame:
+    """The rows in order, in ranges for as many tasks as the session shuffles to.
+
+    A plain sort may end in one task if the rows are few, which then writes
+    every file: for many small files it's their number that takes the time.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def write_tables(tables: dict[str, DataFrame], path: str, folder: str, by: str | None = None,
                  order: Iterable[str | Column] = ()) -> None:
     """Writes each table under ``path/folder``, one part for each value of ``by`` and in ``order``.
@@ -37,7 +47,7 @@ def write_tables(tables: dict[str, DataFrame], path: str, folder: str, by: str |
 
     def write(item: tuple[str, DataFrame]) -> None:
         name, rows = item
-        writer = (rows.orderBy(*order) if order else rows).write
+        writer = (in_order(rows, order) if order else rows).write
         (writer.partitionBy(by) if by else writer).parquet(f"{path}/{folder}/{name}")
 
     # Independent Spark jobs, sent from a few threads so that they share the cluster.

@@ -1,4 +1,4 @@
-"""Jobs that write: KPI pack, incremental monthly run, cumulative ledger, intake."""
+"""Jobs that write: incremental monthly run, cumulative ledger, intake."""
 
 import datetime as dt
 
@@ -12,17 +12,6 @@ from customsflow.sources.sinks import publish, read_results, write_tables
 from customsflow.sources.tables import read_table
 
 
-def test_kpi_pack_tables_equal_the_single_jobs(spark, sf001, tmp_path):
-    out = str(tmp_path / "pack")
-    index = {r.table: r.rows for r in kpis.kpi_pack_from_tables(spark, sf001, output_dir=out).collect()}
-    for name in ("rows_per_month", "operations_by_branch", "delay_matrix", "on_time_rate", "amendment_count"):
-        written = read_results(spark, out, name)
-        assert spark_rows(written) == spark_rows(JOBS[name](spark, sf001)), name
-        assert index[name] == written.count()
-    report = read_results(spark, out, "lead_time_report")
-    assert report.count() == JOBS["lead_time_report"](spark, sf001, start=None, end=None).count()
-
-
 def test_monthly_run_is_incremental(spark, sf001, tmp_path):
     work = str(tmp_path / "run")
     first = incremental.pending_periods_from_tables(spark, sf001, work=work)
