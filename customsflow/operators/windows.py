@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from customsflow.session import work_dir
+
 
 def running_sum(df: DataFrame, partition_cols: list[str], order: list[Column], value: str, out: str,
                 chunk: Column) -> DataFrame:
@@ -13,7 +15,7 @@ def running_sum(df: DataFrame, partition_cols: list[str], order: list[Column], v
     A plain window would send a whole partition to one task, so a client
     holding a third of the rows would run alone.  ``chunk`` splits each
     partition into ordered pieces: it must never decrease along ``order``
-    (for a date order, its month).  Each (partition, chunk) computes its
+    (``in_ranges`` gives one for any order).  Each (partition, chunk) computes its
     local running sum in its own task; the totals of earlier chunks of the
     same partition, a small table with one row per chunk, give the offset.
     Offset plus local sum is the exact running sum.
@@ -41,6 +43,19 @@ def running_sum(df: DataFrame, partition_cols: list[str], order: list[Column], v
     return j.select(*[F.col(c) for c in df.columns], running.alias(out))
 
 
+def in_ranges(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """The rows with the number of their range: those of a lower range come first in ``order``.
+
+    Ranges hold about equally many rows whatever the values are, as long as
+    rows equal in ``order`` aren't too many, which makes the number a good
+    ``chunk`` for running sums.  The rows are kept in the shared checkpoint
+    folder: ranges drawn again might have other bounds.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    work_dir(df.sparkSession)
+    return df.repartitionByRange(tasks, *order).withColumn(out, F.spark_partition_id()).checkpoint()
+
+
 def latest_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str], id_col: str) -> DataFrame:
     """Id of the row with the highest ``order_cols`` per key, by an aggregate
     (combined map-side, so a hot key never lands whole in one task)."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from customsflow.functions import dates as D
 from customsflow.functions.money import MONEY_SUM
 from customsflow.operators.rules import first_match, load_rules
-from customsflow.operators.windows import running_sum
+from customsflow.operators.windows import in_ranges, running_sum
 from customsflow.session import run_dir
 from customsflow.sources.sinks import in_order, new_folder, publish, published_folder, read_written, write_tables
 from customsflow.sources.tables import read_table
@@ -78,13 +78,12 @@ def aged_invoices(receivables: DataFrame, rules: DataFrame, as_of: dt.date = DEF
 
 def account_statement(receivables: DataFrame, rules: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Invoiced items per client and class with ageing and a running balance."""
-    # Monthly chunks follow the date order (undated rows last) and spread a
-    # large client's statement over many tasks.
-    month_chunk = F.coalesce(F.year("invoice_date") * 100 + F.month("invoice_date"), F.lit(999999))
-    with_sum = running_sum(aged_invoices(receivables, rules, as_of), ["client", "class"], statement_order(), "balance",
-                           "_run", month_chunk)
+    # Ranges of the statement order spread a large client over many tasks, even one whose invoices have no date.
+    by = ["client", "class"]
+    ranged = in_ranges(aged_invoices(receivables, rules, as_of), [*map(F.col, by), *statement_order()], "_range")
+    with_sum = running_sum(ranged, by, statement_order(), "balance", "_run", F.col("_range"))
     return with_sum.withColumn(
-        "running_balance", F.when(F.col("balance").isNotNull(), F.col("_run")).cast(MONEY_SUM)).drop("_run")
+        "running_balance", F.when(F.col("balance").isNotNull(), F.col("_run")).cast(MONEY_SUM)).drop("_run", "_range")
 
 
 def statement_summary(statement: DataFrame) -> DataFrame:

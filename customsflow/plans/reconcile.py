@@ -380,9 +380,8 @@ def missing_documents_from_tables(spark, tables_dir):
 def ledger_upsert_from_tables(spark, tables_dir, table_path: str | None = None):
     """Build the cumulative ledger month by month (twice for the first month) and read it back."""
     path = table_path or f"{run_dir(spark, 'ledger')}/cumulative"
-    reconciled = _reconciled(spark, tables_dir)
-    ledger_upsert(reconciled, path)
-    months = [r[0] for r in reconciled.select("month").distinct().orderBy("month").limit(1).collect()]
-    for m in months:
-        ledger_upsert(reconciled, path, m)
+    reconciled = reconciled_ledger_from_tables(spark, tables_dir)
+    months = [r["month"] for r in reconciled.select("month").distinct().orderBy("month").collect()]
+    for month in months[:1] + months:
+        ledger_upsert(reconciled, path, month)
     return read_ledger_table(spark, path, reconciled.schema)

@@ -1,6 +1,7 @@
 """Hand-computed edge cases for the order-dependent and reconciliation operators."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from customsflow.operators.windows import running_sum
+from customsflow.operators.windows import in_ranges, running_sum
 from customsflow.plans import kpis, receivables, reconcile, snapshots
 
 SNAP_SCHEMA = ("file string, sheet string, file_rank int, row_no long, concat_key string, row_id string, "
@@ -20,6 +21,21 @@ def snap(rank, row_no, key, status="A", sheet="Seguimiento", goods="g"):
     return (f"f{rank}.xlsx", sheet, rank, row_no, key, None, None, None, None, None, None, None, status, goods, None)
 
 
+def test_running_balance_of_a_client_without_dates(spark):
+    """One client has half of the rows and none of them a date; its rows still spread over the tasks."""
+    rng = random.Random(5)
+    rows = [(i, "large" if i % 2 else f"client {i % 7}", None if i % 2 else rng.randrange(9), f"F{rng.randrange(10**6)}", rng.randrange(-50, 99))
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "i int, client string, day int, invoice string, balance long")
+    order = [F.col("day").asc_nulls_last(), F.col("invoice"), F.col("i")]
+    ranged = in_ranges(df, [F.col("client"), *order], "part")
+    sizes = [r["count"] for r in ranged.groupBy("client", "part").count().collect()]
+    assert max(sizes) < 0.4 * len(rows)
+    plain = F.sum("balance").over(Window.partitionBy("client").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    got = running_sum(ranged, ["client"], order, "balance", "run", F.col("part")).select("i", "run")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.select("i", plain).collect()))
+
+
 def test_running_sum_keeps_nulls_and_order(spark):
     rows = [("c", "k", 1, Decimal("10")), ("c", "k", 2, None), ("c", "k", 3, Decimal("-4")), (None, "k", 1, Decimal("5"))]
     df = spark.createDataFrame(rows, "client string, class string, n int, balance decimal(18,2)")
