@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from customsflow.functions import dates as D
 from customsflow.functions.money import MONEY_SUM
@@ -160,11 +162,24 @@ def receivables_aging_buckets(statement: DataFrame) -> DataFrame:
                  F.sum(F.coalesce(F.col("balance"), zero)).cast(MONEY_SUM).alias("balance")))
 
 
-# How statement files are written and read; with these every text comes back unchanged, but for one that is just \N.
+# How statement files are written and read; with these every text comes back unchanged.  \N stands for NULL, so a text
+# that is just that, or the same with more backslashes, gets one backslash more in the files.
 STATEMENT_CSV = {"header": "true", "quoteAll": "true", "escape": '"', "nullValue": "\\N", "multiLine": "true",
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def _texts(df: DataFrame, change: Callable[[str], Column]) -> dict[str, Column]:
+    return {f.name: change(f.name) for f in df.schema if f.dataType == StringType()}
+
+
+def _escaped(column: str) -> Column:
+    return F.regexp_replace(column, r"^(\\+N)\z", r"\\$1")
+
+
+def _unescaped(column: str) -> Column:
+    return F.regexp_replace(column, r"^\\(\\+N)\z", "$1")
+
+
 def _folder_name(column: str) -> Column:
     """A readable name that tells apart texts that differ in any character."""
     readable = F.regexp_replace(F.upper(F.coalesce(column, F.lit(""))), "[^A-Z0-9]+", "-")
@@ -174,8 +189,8 @@ def _folder_name(column: str) -> Column:
 def _write_statement_files(statement: DataFrame, summary: DataFrame, path: str) -> None:
     """CSV files in one folder per client and class, by invoice date; one with only the header where there are no rows."""
     folders = {"client_folder": _folder_name("client"), "class_folder": _folder_name("class")}
-    in_order(statement.withColumns(folders), [*folders, *statement_order()]).write.partitionBy(*folders).options(
-        **STATEMENT_CSV).csv(path)
+    rows = in_order(statement.withColumns(folders), [*folders, *statement_order()])
+    rows.withColumns(_texts(statement, _escaped)).write.partitionBy(*folders).options(**STATEMENT_CSV).csv(path)
     header = ",".join(f'"{c}"' for c in statement.columns)
     empty = summary.filter(F.col("statement_rows") == 0).select(F.lit(header).alias("value"), *[
         name.alias(folder) for folder, name in folders.items()])
@@ -184,7 +199,9 @@ def _write_statement_files(statement: DataFrame, summary: DataFrame, path: str)
 
 def _write_statement(computed: DataFrame, path: str, folder: str) -> DataFrame:
     """One part for each class, in which each client's invoices follow each other in date order."""
-    write_tables({"statement": computed}, path, folder, by="class", order=["client", *statement_order()])
+    # The part is named for the class and the class stays in the rows, so any text can be a class.
+    parts = computed.withColumn("class_folder", _folder_name("class"))
+    write_tables({"statement": parts}, path, folder, by="class_folder", order=["client", *statement_order()])
     return read_written(computed, path, folder, "statement")
 
 
@@ -214,8 +231,8 @@ def save_statements(receivables: DataFrame, rules: DataFrame, path: str,
 def read_statement_files(statement: DataFrame, path: str) -> DataFrame:
     """All statement files last published in ``path``, with the columns of ``statement``."""
     folder = published_folder(statement.sparkSession, path, "statement_files")
-    return statement.sparkSession.read.schema(statement.schema).options(**STATEMENT_CSV).csv(folder).select(
-        *statement.columns)
+    rows = statement.sparkSession.read.schema(statement.schema).options(**STATEMENT_CSV).csv(folder)
+    return rows.withColumns(_texts(statement, _unescaped)).select(*statement.columns)
 
 
 def _t(spark, d, *names):

@@ -88,7 +88,7 @@ def test_to_wide_and_lineage(spark, tmp_path):
 def test_statement_of_every_client_and_class(spark, tmp_path):
     from customsflow.plans.receivables import UNPLACED, read_statement_files, save_statements
     # Made-up clients whose names differ only in case, spaces or odd characters.
-    clients = ["Acme", "ACME ", " acme", 'a "b", c\\', "two\nlines\r", "", None, "'x=1/%"]
+    clients = ["Acme", "ACME ", " acme", 'a "b", c\\', "two\nlines\r", "", None, "'x=1/%", "\\N", "\\\\N", "\\N\n"]
     rows = [(f"F{i}", "facturada", None if i % 3 else "2026-01-05", c, i, "IMPORT", "x") for i, c in enumerate(clients)]
     invoices = spark.createDataFrame(rows, "invoice_no string, status string, invoice_date string, client string, "
                                            "balance int, operation string, goods string").selectExpr(
