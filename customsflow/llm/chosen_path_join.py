@@ -172,7 +172,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
     class.  One row per document: doc_id, class_id (the least id in its
     class), n_links (other documents it is linked to) and n_equal (documents
     with the same set, itself included).  Documents without words, or with a
-    NULL text, are alone in their class.
+    NULL text, are alone in their class; repeated rows are copies of each other.
 
     Documents with equal sets go through the join once.  Pairs are counted
     where they are compared and never leave the task.

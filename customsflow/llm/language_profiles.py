@@ -160,6 +160,7 @@ def predict_languages(documents: DataFrame) -> DataFrame:
 
     A document is held out of the learning if the CRC-32 of its id leaves 2
     when divided by 4.  One row per document: doc_id, held_out, lang_pred, score.
+    A text that is NULL or has no letter is ``und``; repeated rows get equal results.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     profiles = learn_profiles(documents.where(~held_out))

@@ -117,8 +117,10 @@ def judge_quality(documents: DataFrame, least_probability: float = 0.5) -> DataF
     One row per document: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (fewer than 20 words, or over 30 % of them in
     repeated windows), kept, p_good (the posterior probability) and the votes.
-    Documents that fail the base rules teach nothing.  Estimation sees one row per pattern of votes, at most 3 to the power of the
-    number of rules, however many documents there are.
+    Documents that fail the base rules teach nothing.  Estimation sees one row
+    per pattern of votes, at most 3 to the power of the number of rules, however
+    many documents there are.  A NULL text has no words and fails like an empty
+    one; repeated rows are judged, and count in the estimates, each by itself.
     """
     votes = rule_votes()
     failed = (F.col("n_words") < LEAST_WORDS) | (

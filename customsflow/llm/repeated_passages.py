@@ -1,17 +1,17 @@
 """Removal of passages that an earlier document already has.
 
-The suffixes of all texts are sorted blockwise: one bucket of suffixes at a
-time, so that neither memory nor disk ever holds them all.  Only the first 50
-bytes of a suffix matter, and a difference cover decides which suffixes are
-worth sorting.  A cover is a set of residues such that for any two positions
-some shift below the period puts both on the cover.  Two equal 50-byte strings
-therefore contain an equal shorter string that starts at a cover position in
-both.  First only the cover positions are sorted, a quarter of all; suffixes
-near no repeated cover string can't be repeated and never take part.
-
-Strings are compared by 64-bit hashes.  Texts go by ranges of document ids;
-each range sends the distinct hashes of a bucket in one array, and gets back
-one bit for each.
+Only the first 50 bytes of a suffix matter here, so suffixes aren't put in the
+order of their bytes: 64-bit hashes of these 50 bytes are sorted instead, one
+bucket at a time.  A difference cover decides which positions take part.  A
+cover is a set of residues such that for any two positions some shift below the
+period puts both on the cover.  Two equal 50-byte strings therefore contain an
+equal shorter string that starts at a cover position in both.  First only the
+cover positions are looked at, a quarter of all; positions near no repeated
+cover string can't be repeated and never take part.
+
+Texts go by ranges of document ids; each range sends the distinct hashes of a
+bucket in one array, and gets back one bit for each.  The bytes themselves are
+not compared again: two different strings with one hash would count as equal.
 """
 
 from __future__ import annotations
@@ -175,7 +175,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     starts in a document with a smaller id.  One row per document: doc_id,
     n_bytes, n_removed, n_spans (removed runs) and kept_sha256 (of the bytes
     that remain, joined).  A NULL text is empty; a NULL id is the smallest;
-    rows with equal ids don't count as earlier than each other.
+    rows with equal ids don't count as earlier than each other.  A single text
+    must fit into a task's memory many times over.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cuts = range_cuts(documents, size // RANGE_BYTES + 1)

@@ -109,7 +109,7 @@ def balance_shards(documents: DataFrame, shards: int = SHARDS, rounds: int = ROU
     One row per document: doc_id, size (UTF-8 bytes of the text plus 16),
     text_crc32, law (``rows``), shard, slot (0, 1, ... within the shard) and
     grown_shard (NULL: only a law on keys would give one).  A NULL text counts
-    as an empty one.
+    as an empty one, and repeated rows each have a slot.
     """
     text = F.coalesce("text", F.lit(""))
     base = saved(documents.select(

@@ -50,6 +50,8 @@ def mix_sources(documents: DataFrame, seed: int = 11) -> DataFrame:
     their order, NULL last.  Within a source documents are ordered by size, so
     that short and long ones are drawn alike and the words taken come within
     about one long document of the target.  The same input gives the same mix.
+    A NULL or empty text has size 0 and takes nothing; repeated rows are
+    documents of their own.
     """
     sized = saved(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "source-mix")
     # One row per source: what the mix is configured by.

@@ -165,7 +165,8 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     little-endian 32-bit integers), doc_tokens, sequence_id and offset.  Each
     task packs the documents it reads, so nothing is shuffled.  All sequences
     are full, but for a few per task that end at a power of two.  A NULL text
-    is an empty one and has the end-of-document id only.
+    is an empty one and has the end-of-document id only; repeated rows are packed
+    each by itself.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
