@@ -145,52 +145,83 @@ def incomplete_partner_rows(base: DataFrame) -> DataFrame:
     return base.filter(incomplete_condition()).withColumn("missing", names)
 
 
-def _substrings(name: Column, lengths: list[int]) -> Column:
-    """Every substring of the given lengths (one array, possibly empty)."""
-    def cut(n: int):
-        return lambda _, i: F.substring(name, i + F.lit(1), F.lit(n))
+GRAM = 4
+_PAD = "\0"
 
-    parts = []
-    for n in lengths:
-        count = F.greatest(F.length(name) - F.lit(n) + F.lit(1), F.lit(0))
-        parts.append(F.transform(F.array_repeat(F.lit(0), count), cut(n)))
-    if not parts:
-        return F.array().cast("array<string>")
-    return F.flatten(F.array(*parts)) if len(parts) > 1 else parts[0]
 
+def _grams(text: Column) -> Column:
+    """The distinct pieces of GRAM characters in a text, one for each place (one row each)."""
+    return F.explode(F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.length(text) - (GRAM - 1)), lambda at: F.substring(text, at, F.lit(GRAM)))))
 
-def document_matches(incomplete: DataFrame, docs: DataFrame) -> DataFrame:
-    """Archive members whose file name contains a lookup's reference, UUID or invoice number.
 
-    A substring join done as an equi-join: each member name is expanded into
-    its substrings of the lengths the lookup values actually have, and those
-    are joined to the values.  Never a cross product of rows and members.
+def names_with(values: DataFrame, members: DataFrame) -> DataFrame:
+    """Every ``value`` with the members (``path`` and further columns) whose upper-cased file name contains it.
+
+    Names are filed under their pieces of four characters.  A value is looked
+    up under the one of its pieces that the fewest names have, and the names
+    found there are searched for all of it; so a name gives one row for each
+    of its characters, however many lengths the values have.  Names are filed
+    with padding at their end: a value shorter than a piece then starts each
+    piece that begins where it stands, and is looked up under all of those.
     """
-    lookups = incomplete.select("reference", "uuid", "invoice_no").distinct()
-    values = lookups.select("reference", "uuid", "invoice_no", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("kind_no"), F.lit(k).alias("kind"), F.upper(F.trim(k)).alias("value"))
-        for i, k in enumerate(MATCH_KINDS)])).alias("_v")).select("reference", "uuid", "invoice_no", "_v.*")
-    values = values.filter(F.col("value").isNotNull() & (F.col("value") != F.lit("")))
-    lengths = sorted(r[0] for r in values.select(F.length("value")).distinct().collect())
-    members = docs.filter(F.col("archive").isNotNull()).select(
-        "path", "archive", "member_no", F.upper(file_name("path")).alias("_name"))
-    grams = members.select("path", "archive", "member_no",
-                           F.explode(F.array_distinct(_substrings(F.col("_name"), lengths))).alias("value"))
-    hits = values.join(grams, "value", "inner")
-    best = (hits.groupBy("reference", "uuid", "invoice_no", "path", "archive", "member_no")
-            .agg(F.min("kind_no").alias("_k")))
+    name = F.upper(file_name("path"))
+    filed = members.filter(name != "").withColumn("_gram", _grams(F.concat(name, F.lit(_PAD * (GRAM - 1)))))
+    frequency = filed.groupBy("_gram").agg(F.count(F.lit(1)).alias("_names"))
+    distinct = values.select("value").filter(F.col("value") != "").distinct()
+    # A piece that no name has is the rarest of all: its value is then found nowhere.
+    rarest = (distinct.filter(F.length("value") >= GRAM).withColumn("_gram", _grams(F.col("value")))
+              .join(frequency, "_gram", "left").groupBy("value")
+              .agg(F.min(F.struct(F.coalesce("_names", F.lit(0)), "_gram"))["_gram"].alias("_gram")))
+    starts = frequency.select("_gram", F.explode(F.array(*[
+        F.substring("_gram", 1, n) for n in range(1, GRAM)])).alias("value"))
+    short = distinct.filter(F.length("value") < GRAM).join(starts, "value").select("value", "_gram")
+    # Only short values can meet a name under several pieces.
+    return (rarest.unionByName(short).join(filed, "_gram").filter(F.contains(name, F.col("value")))
+            .drop("_gram").distinct())
+
+
+def _lookup_values(incomplete: DataFrame) -> DataFrame:
+    """The texts to look for: reference, UUID and invoice number of each distinct lookup, in this order."""
+    lookups = incomplete.select(*MATCH_KINDS).distinct()
+    return lookups.select(*MATCH_KINDS, F.posexplode(F.array(*[F.upper(F.trim(k)) for k in MATCH_KINDS]))
+                          .alias("kind_no", "value"))
+
+
+def _archive_members(docs: DataFrame) -> DataFrame:
+    return docs.filter(F.col("archive").isNotNull()).select("path", "archive", "member_no")
+
+
+def document_matches(incomplete: DataFrame, docs: DataFrame) -> DataFrame:
+    """Archive members whose file name contains a lookup's reference, UUID or invoice number, ranked."""
+    values = _lookup_values(incomplete)
+    best = (values.join(names_with(values, _archive_members(docs)), "value")
+            .groupBy(*MATCH_KINDS, "path", "archive", "member_no").agg(F.min("kind_no").alias("_k")))
     kinds = F.array(*[F.lit(k) for k in MATCH_KINDS])
-    w = Window.partitionBy("reference", "uuid", "invoice_no").orderBy(
+    w = Window.partitionBy(*MATCH_KINDS).orderBy(
         F.col("archive").asc_nulls_last(), F.col("member_no").asc_nulls_last(), F.col("path").asc_nulls_last())
-    return best.select("reference", "uuid", "invoice_no", "path", "archive", "member_no",
+    return best.select(*MATCH_KINDS, "path", "archive", "member_no",
                        F.element_at(kinds, F.col("_k") + F.lit(1)).alias("matched_on"),
                        F.row_number().over(w).cast("int").alias("rank"))
 
 
+def first_matches(incomplete: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``path`` that ``document_matches`` ranks first for each lookup.
+
+    A short invoice number stands in very many names, so the first member is
+    taken for each text, before the lookups that share it.
+    """
+    values = _lookup_values(incomplete)
+    place = F.struct("archive", F.col("member_no").isNull().alias("unplaced"), "member_no", "path")
+    first = names_with(values, _archive_members(docs)).groupBy("value").agg(F.min(place).alias("_place"))
+    return (values.join(first, "value").groupBy(*MATCH_KINDS).agg(F.min("_place").alias("_place"))
+            .select(*MATCH_KINDS, "_place.path"))
+
+
 def repair(base: DataFrame, matches: DataFrame, documents: DataFrame) -> DataFrame:
     """Fill still-NULL supplier, payment date and goods of incomplete partner rows
-    from the rank-1 matching member's document; the invoice number never changes."""
-    top = (matches.filter(F.col("rank") == 1)
+    from the document of their first match; the invoice number never changes."""
+    top = (matches
            .join(documents.select(F.col("file").alias("path"), F.col("supplier").alias("_rs"),
                                   F.col("payment_date").alias("_rp"), F.col("goods").alias("_rg")), "path", "left")
            .select(F.col("reference").alias("_lr"), F.col("uuid").alias("_lu"), F.col("invoice_no").alias("_li"),
@@ -211,15 +242,15 @@ def repair(base: DataFrame, matches: DataFrame, documents: DataFrame) -> DataFra
 
 def reconciled_ledger(ledger: DataFrame, portal: DataFrame, docs: DataFrame) -> DataFrame:
     """Overlay, fill, propagate and repair the ledger; same rows as the ledger."""
-    documents = document_table(docs)
+    # The propagated ledger feeds both the member search and the repair, and the
+    # documents fill and repair it: both are kept once in the shared checkpoint
+    # folder rather than computed twice.
+    work_dir(ledger.sparkSession)
+    documents = document_table(docs).checkpoint()
     overlaid = portal_overlay(ledger, first_portal_row(portal)).select(*BASE_COLUMNS)
     filled = document_fill(overlaid, documents)
-    # The propagated ledger feeds both the member search and the repair:
-    # checkpoint it once (to the shared checkpoint folder) rather than
-    # computing the chain twice.
-    work_dir(ledger.sparkSession)
-    propagated = declaration_propagation(filled).checkpoint(eager=True)
-    matches = document_matches(incomplete_partner_rows(propagated), docs)
+    propagated = declaration_propagation(filled).checkpoint()
+    matches = first_matches(incomplete_partner_rows(propagated), docs)
     return repair(propagated, matches, documents).select(*RECONCILED_COLUMNS)
 
 
@@ -345,8 +376,8 @@ def incomplete_partner_rows_from_tables(spark, tables_dir, month=None):
 
 
 def document_matches_from_tables(spark, tables_dir, month=None):
-    # The member search reads the incomplete rows twice (value lengths, then
-    # the match): checkpoint them once in the shared checkpoint folder.
+    # The member search reads the incomplete rows more than once: they are kept
+    # in the shared checkpoint folder.
     work_dir(spark)
     inc = incomplete_partner_rows(declaration_propagation(_filled(spark, tables_dir, month))).checkpoint(eager=True)
     return document_matches(inc, read_table(spark, tables_dir, "declaration_docs"))
