@@ -7,6 +7,7 @@ the milestone dates operators type into the shipment view.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import logging
 
@@ -123,15 +124,19 @@ def holiday_business_days(shipments: DataFrame, holidays: DataFrame, start: dt.d
     """Lead times of the paid shipment rows in days on which the customs offices work.
 
     As in the lead-time report, but a weekday in ``holidays`` counts no more
-    than a weekend.  The calendar is a short list of days; it becomes part of
-    the expressions.
+    than a weekend.  The calendar, one number for each day that it spans, becomes
+    part of the expressions.
     """
     weekday = F.dayofweek("day").between(2, 6)
     closed = sorted(r[0] for r in holidays.filter(weekday).select(F.unix_date("day")).distinct().collect())
-    days = F.array(*map(F.lit, closed)).cast("array<int>")
+    # One entry for each day from the first holiday to the day after the last: the holidays before it.
+    # Two look-ups then give those of a lead time, however long the calendar is.
+    first, last = (closed[0], closed[-1] + 1) if closed else (0, 0)
+    counts = ",".join(str(bisect.bisect_left(closed, day)) for day in range(first, last + 1))
+    before = F.split(F.lit(counts), ",").cast("array<int>")
 
     def closed_before(day: Column) -> Column:
-        return F.size(F.filter(days, lambda holiday: holiday < day))
+        return F.get(before, F.greatest(F.least(day, F.lit(last)), F.lit(first)) - first)
 
     def working_days(first: str, last: str) -> Column:
         between = closed_before(F.unix_date(last) + 1) - closed_before(F.unix_date(first))

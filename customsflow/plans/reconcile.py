@@ -10,6 +10,7 @@ Every stage keeps the ledger's row count.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from customsflow.functions.text import is_missing, partner_prefix, ref_key
 from customsflow.operators.rules import first_label, load_rules
 from customsflow.plans import ledger as L
 from customsflow.session import run_dir, work_dir
-from customsflow.sources.sinks import read_results, save_results
+from customsflow.sources.partitions import replace_partitions
+from customsflow.sources.sinks import save_results
 from customsflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -319,20 +321,29 @@ def missing_documents(worklist: DataFrame, documents: DataFrame) -> DataFrame:
 
 # ---- cumulative ledger --------------------------------------------------------
 
-def ledger_upsert(reconciled: DataFrame, table_path: str, month: str | None = None) -> None:
-    """Replace the run's month in the cumulative table, or the whole table when None.
+def ledger_upsert(reconciled: DataFrame, table: str, path: str, months: list[str | None] | None = None) -> None:
+    """Replace these months of the cumulative table, or all that it or the ledger has when None.
 
+    ``table`` is a table of Spark's catalog with its files under ``path``.
     Other months stay as they are, and the same run repeated gives the same
-    table.  The month is published whole: a run that stops midway leaves the
-    table as it was.
+    table.  Each month is switched as a whole: a run that stops midway leaves
+    it as it was before or after the run.
     """
-    rows = reconciled if month is None else reconciled.filter(F.col("month") == month)
-    save_results({"ledger": rows}, table_path, by="month", parts=None if month is None else [month])
+    if months is None:
+        found = reconciled.select("month")
+        if reconciled.sparkSession.catalog.tableExists(table):
+            found = found.union(read_ledger_table(reconciled.sparkSession, table).select("month"))
+        months = _months(found)
+    replace_partitions(reconciled, table, path, "month", months)
 
 
-def read_ledger_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """The cumulative table as last published; with its schema even an empty one can be read."""
-    return read_results(spark, table_path, "ledger", schema, by="month").select(*RECONCILED_COLUMNS)
+def _months(rows: DataFrame) -> list[str | None]:
+    return [r["month"] for r in rows.select("month").distinct().orderBy("month").collect()]
+
+
+def read_ledger_table(spark: SparkSession, table: str) -> DataFrame:
+    """The cumulative table as it is now."""
+    return spark.table(table).select(*RECONCILED_COLUMNS)
 
 
 # ---- entry points ---------------------------------------------------------------
@@ -408,11 +419,15 @@ def missing_documents_from_tables(spark, tables_dir):
     return missing_documents(wl, document_table(read_table(spark, tables_dir, "declaration_docs")))
 
 
-def ledger_upsert_from_tables(spark, tables_dir, table_path: str | None = None):
-    """Build the cumulative ledger month by month (twice for the first month) and read it back."""
-    path = table_path or f"{run_dir(spark, 'ledger')}/cumulative"
+def ledger_upsert_from_tables(spark, tables_dir, table: str | None = None, path: str | None = None):
+    """Build the cumulative ledger month by month (twice for the first month) and read it back.
+
+    Without a name it is a new table of the catalog.
+    """
+    table = table or f"cumulative_ledger_{uuid.uuid4().hex[:12]}"
+    path = path or run_dir(spark, "cumulative-ledger")
     reconciled = reconciled_ledger_from_tables(spark, tables_dir)
-    months = [r["month"] for r in reconciled.select("month").distinct().orderBy("month").collect()]
-    for month in months[:1] + months:
-        ledger_upsert(reconciled, path, month)
-    return read_ledger_table(spark, path, reconciled.schema)
+    months = _months(reconciled)
+    for run in (months[:1], months):
+        replace_partitions(reconciled, table, path, "month", run)
+    return read_ledger_table(spark, table)

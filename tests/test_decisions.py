@@ -1,6 +1,7 @@
 """Hand-computed rows for the deliberate behaviours of the goods, document and key operators."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from customsflow.functions.text import partner_prefix, partner_reference
@@ -88,3 +89,21 @@ def test_blank_lookup_values_never_match_and_members_rank_in_archive_order(spark
     assert got == [("LT7", 1, "a.zip/lt7_b.pdf", "reference"), ("LT7", 2, "a.zip/LT7.pdf", "reference"),
                    ("LT7", 3, "z.zip/x_LT7_doc.pdf", "reference"),
                    ("MNS9", 1, "a.zip/factura_f55.pdf", "invoice_no"), ("MNS9", 2, "a.zip/U-1_F55.pdf", "uuid")]
+    first = {r.reference: r.path for r in reconcile.first_matches(incomplete, docs).collect()}
+    assert first == {reference: path for reference, rank, path, _ in got if rank == 1}
+
+
+def test_values_of_every_length_are_found_in_names(spark):
+    """The index of name pieces finds what a search of every name for every value finds."""
+    rng = random.Random(3)
+
+    def word(longest):
+        return "".join(rng.choice("AB1_") for _ in range(rng.randint(1, longest)))
+
+    names = [word(14) for _ in range(120)] + ["", "\U0001F4C4AB1"]
+    values = sorted({word(9) for _ in range(150)} | {"\U0001F4C4A", ""})
+    found = reconcile.names_with(spark.createDataFrame([(v,) for v in values + values[:20]], "value string"),
+                                 spark.createDataFrame([(i, f"a.zip/{n.lower()}") for i, n in enumerate(names)],
+                                                       "i int, path string"))
+    assert sorted((r.value, r.i) for r in found.collect()) == sorted(
+        (v, i) for v in values if v for i, n in enumerate(names) if v in n)

@@ -2,13 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
 from customsflow.jobs import JOBS
 from customsflow.plans import incremental, kpis, reconcile
 from customsflow.plans.audit import shipment_intake_from_tables
-from customsflow.sources.sinks import publish, read_results, write_tables
+from customsflow.sources.partitions import replace_partitions
+from customsflow.sources.sinks import read_results
 from customsflow.sources.tables import read_table
 
 
@@ -47,27 +49,33 @@ def test_a_month_not_done_is_redone(spark):
 
 
 def test_ledger_upsert_replaces_only_its_month(spark, sf001, tmp_path):
-    path = str(tmp_path / "cumulative")
     rec = reconcile.reconciled_ledger_from_tables(spark, sf001)
-    reconcile.ledger_upsert(rec, path)
-    before = spark_rows(reconcile.read_ledger_table(spark, path))
+    reconcile.ledger_upsert(rec, "upsert_months", str(tmp_path))
+    before = spark_rows(reconcile.read_ledger_table(spark, "upsert_months"))
     month = sorted(r.month for r in rec.select("month").distinct().collect())[0]
-    reconcile.ledger_upsert(rec, path, month)
-    reconcile.ledger_upsert(rec.filter(F.col("month") == month), path, month)
-    assert spark_rows(reconcile.read_ledger_table(spark, path)) == before == spark_rows(rec)
+    reconcile.ledger_upsert(rec, "upsert_months", str(tmp_path), [month])
+    reconcile.ledger_upsert(rec.filter(F.col("month") == month), "upsert_months", str(tmp_path), [month])
+    assert spark_rows(reconcile.read_ledger_table(spark, "upsert_months")) == before == spark_rows(rec)
 
 
-def test_a_stopped_ledger_run_changes_nothing(spark, sf001, tmp_path):
-    path = str(tmp_path / "cumulative")
-    rec = reconcile.reconciled_ledger_from_tables(spark, sf001)
-    reconcile.ledger_upsert(rec, path)
-    month = rec.agg(F.min("month")).first()[0]
-    before = spark_rows(reconcile.read_ledger_table(spark, path))
-    write_tables({"ledger": rec.limit(0)}, path, "data-stopped", by="month")  # the run stops before it publishes
-    assert spark_rows(reconcile.read_ledger_table(spark, path)) == before
-    publish(spark, path, "data-stopped", ["ledger"], [month])
-    after = reconcile.read_ledger_table(spark, path)
-    assert after.filter(F.col("month") == month).isEmpty() and 0 < after.count() < before.total()
+def test_a_stopped_partition_run_changes_nothing(spark, tmp_path):
+    def rows(*found):
+        return spark.createDataFrame(found, "part string, n int")
+
+    def current():
+        return sorted((str(r.part), r.n) for r in spark.table("stopped_run").collect())
+
+    replace_partitions(rows(("01", 1), ("it's", 2), (None, 3)), "stopped_run", str(tmp_path), "part", ["01", "it's", None])
+    assert current() == [("01", 1), ("None", 3), ("it's", 2)]
+    # A run that fails while it writes the second partition.
+    broken = rows(("01", 5), ("it's", 6)).withColumn("n", F.when(F.col("part") == "01", F.col("n"))
+                                                     .otherwise(F.raise_error(F.lit("stopped")).cast("int")))
+    with pytest.raises(Exception, match="stopped"):
+        replace_partitions(broken, "stopped_run", str(tmp_path), "part", ["it's"])
+    assert current() == [("01", 1), ("None", 3), ("it's", 2)]
+    replace_partitions(broken, "stopped_run", str(tmp_path), "part", ["01"])
+    replace_partitions(rows(), "stopped_run", str(tmp_path), "part", [None])
+    assert current() == [("01", 5), ("it's", 2)]
 
 
 def test_intake_splits_valid_rows_and_quarantine(spark, sf001, tmp_path):
@@ -114,8 +122,8 @@ def test_ledger_upsert_empties_a_month_with_no_rows_left(spark, tmp_path):
             "concept string, payment_date date, goods string, total decimal(18,2), repaired boolean")
     rows = [("2026-01", "R1", "D", "F", "S", "c", dt.date(2026, 1, 2), "g", Decimal("1"), False),
             ("2026-02", "R2", "D", "F", "S", "c", dt.date(2026, 2, 2), "g", Decimal("2"), False)]
-    path = str(tmp_path / "cum")
-    reconcile.ledger_upsert(spark.createDataFrame(rows, cols), path)
-    reconcile.ledger_upsert(spark.createDataFrame(rows[1:], cols), path, "2026-01")
-    back = reconcile.read_ledger_table(spark, path)
-    assert [(r.month, r.reference) for r in back.collect()] == [("2026-02", "R2")]
+    for month in (["2026-01"], None):
+        reconcile.ledger_upsert(spark.createDataFrame(rows, cols), "emptied_month", str(tmp_path))
+        reconcile.ledger_upsert(spark.createDataFrame(rows[1:], cols), "emptied_month", str(tmp_path), month)
+        back = reconcile.read_ledger_table(spark, "emptied_month")
+        assert [(r.month, r.reference) for r in back.collect()] == [("2026-02", "R2")]
