@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from customsflow.functions.dates import is_partner_branch
 from customsflow.functions.text import norm_text, partner_reference, ref_key
+from customsflow.operators.heavy_keys import HEAVY_ROWS, heavy_keys, join_lookup
 from customsflow.operators.rules import Rule, first_match
 
 UNCLASSIFIED = "SIN CLASIFICACION"
@@ -61,14 +62,15 @@ def best_goods(entry_goods: DataFrame) -> DataFrame:
     return fine.unionByName(coarse)
 
 
-def resolve_goods(shipments: DataFrame, entry_goods: DataFrame) -> DataFrame:
+def resolve_goods(shipments: DataFrame, entry_goods: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Adds ``goods_final`` and ``goods_source`` to every shipment row.
 
     Partner rows (correspondent branch, or a reference containing LT or MNS)
     prefer the entry goods of the same declaration, then their own text,
     then the reference's entry goods; other rows prefer their own text.
     The raw text is the last resort.  Never adds or drops rows: each lookup
-    side has one row per key.
+    side has one row per key.  References with more than ``heavy_rows`` rows
+    are joined without bringing their rows together.
     """
     best = best_goods(entry_goods)
     fine = (best.filter(F.col("grain") == "reference_declaration")
@@ -81,7 +83,9 @@ def resolve_goods(shipments: DataFrame, entry_goods: DataFrame) -> DataFrame:
     # Coarse grain first: the shipments are then partitioned by reference and,
     # where co-partitioning on a subset of keys is allowed, the finer lookup
     # is brought to that partitioning instead of shuffling the shipments again.
-    joined = rows.join(coarse, ["_rk"], "left").join(fine, ["_rk", "_d7"], "left")
+    heavy = heavy_keys(rows, ["_rk"], heavy_rows)
+    heavy_pairs = None if heavy is None else heavy_keys(rows, ["_rk", "_d7"], heavy_rows)
+    joined = join_lookup(join_lookup(rows, coarse, ["_rk"], heavy), fine, ["_rk", "_d7"], heavy_pairs)
     own = F.trim(F.col("goods"))
     own = F.when(own != F.lit(""), own)
     partner = is_partner_branch("branch") | partner_reference("reference")

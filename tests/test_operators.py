@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from customsflow.operators.lookup import resolve_goods
 from customsflow.operators.windows import in_ranges, running_sum
 from customsflow.plans import kpis, receivables, reconcile, snapshots
 
@@ -160,3 +161,30 @@ def test_ledger_writers(spark, tmp_path):
                  "2026-01")
     back = {(r.month, r.operation) for r in read_results(spark, str(tmp_path / "ledger"), "ledger", by="month").collect()}
     assert back == {("2026-01", "new"), ("2026-02", "op")}
+
+
+def test_goods_of_a_reference_with_half_of_the_rows(spark):
+    """Its rows, and those without a reference, stay spread over the tasks; the result is that of the plain join."""
+    i = F.col("id")
+    reference = F.when(i % 2 == 0, "HOT1").when(i % 8 != 1, F.concat(F.lit("R"), (i % 900).cast("string")))
+    declaration = F.when(i % 12 < 8, "D0000001").otherwise(F.format_string("D%07d", i % 500))
+    rows = spark.range(0, 24000, 1, 8).select(
+        "id", reference.alias("reference"), declaration.alias("declaration"), F.lit("b").alias("branch"),
+        F.when(i % 3 == 0, F.concat(F.lit("own "), i.cast("string"))).alias("goods"))
+    entries = rows.filter(i % 5 < 3).select("reference", "declaration", F.concat(F.lit("g"), i % 70).alias("goods"))
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold",
+                "spark.sql.adaptive.coalescePartitions.enabled")
+    for name, value in zip(settings, ("-1", "-1", "false")):
+        spark.conf.set(name, value)
+    try:
+        def largest_task(joined):
+            return joined.groupBy(F.spark_partition_id()).agg(
+                F.count("*").alias("n"), F.max("goods_final"), F.max("goods_source")).agg(F.max("n")).first()[0]
+
+        spread, plain = resolve_goods(rows, entries, heavy_rows=1000), resolve_goods(rows, entries)
+        even_share = 24000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert largest_task(spread) <= even_share < largest_task(plain)
+        assert sorted(map(str, spread.select(*plain.columns).collect())) == sorted(map(str, plain.collect()))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
