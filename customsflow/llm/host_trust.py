@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from customsflow.llm.storage import read_corpus, saved
 
 DAMPING = 0.85
-#: Scores are final when all of them together change by less than this.
+#: Scores are final when a round adds less than this part of them all.
 TOLERANCE = 1e-6
 ROUNDS_PER_PLAN = 4
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
@@ -75,7 +75,10 @@ def spread_trust(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANC
     """Trust and distrust of every host that either reaches (host, trust, distrust).
 
     ``seeds`` has host, kind (trust or distrust) and score.  Trust leaves a
-    host along its links, distrust along those that point to it.
+    host along its links, distrust along those that point to it.  A seed
+    counts the same however many others there are, so trust and distrust of a
+    host can be compared; the number of rounds depends on the tolerance alone,
+    not on the number of hosts.
     """
     ways = links.select("source", "target", "links", F.lit("trust").alias("kind")).union(
         links.select(F.col("target"), F.col("source"), "links", F.lit("distrust")))
@@ -84,8 +87,8 @@ def spread_trust(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANC
                  .select("source", "kind", "target", (F.col("links") / F.col("total")).alias("share")), "host-ways")
     start = seeds.select("host", "kind", (F.col("score") * (1 - DAMPING)).alias("score"))
     sum_of = lambda scores: scores.agg(F.sum("score")).first()[0] or 0.0
-    scores, reached, change = start, sum_of(start), tolerance
-    while change >= tolerance:
+    scores, reached, settled = start, sum_of(start), False
+    while not settled:
         for _ in range(ROUNDS_PER_PLAN):
             flow = (scores.withColumnRenamed("host", "source").join(ways, ["source", "kind"])
                     .select(F.col("target").alias("host"), "kind",
@@ -94,7 +97,7 @@ def spread_trust(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANC
         scores = saved(scores, "host-scores")
         # From the seeds' own part on, scores only grow: their sum changes by as much as they do together.
         before, reached = reached, sum_of(scores)
-        change = reached - before
+        settled = reached - before <= tolerance * reached
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -27,7 +27,9 @@ UNDETERMINED = "und"
 DIMENSIONS = 1024
 #: Letters share this many vectors; alphabets below U+1000 never collide.
 LETTER_VECTORS = 4096
+#: What is turned into vectors at once: some 40 bytes of memory go to each character.
 TEXTS_AT_ONCE = 256
+CHARACTERS_AT_ONCE = 1 << 21
 SEED = 7
 
 
@@ -92,9 +94,15 @@ def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _slices(texts: pd.Series) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    for start in range(0, len(texts), TEXTS_AT_ONCE):
-        at = slice(start, start + TEXTS_AT_ONCE)
-        yield at, *text_vectors(["" if t is None else t for t in texts.iloc[at]])
+    """The texts in pieces that fit in memory; a text longer than the limit is a piece of its own."""
+    whole = ["" if t is None else t for t in texts]
+    ends = np.cumsum([len(t) for t in whole])
+    start = 0
+    while start < len(whole):
+        limit = CHARACTERS_AT_ONCE + (ends[start - 1] if start else 0)
+        end = min(max(int(np.searchsorted(ends, limit, side="right")), start + 1), start + TEXTS_AT_ONCE)
+        yield slice(start, end), *text_vectors(whole[start:end])
+        start = end
 
 
 @dataclass(frozen=True)

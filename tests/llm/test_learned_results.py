@@ -5,10 +5,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 from corpus_rows import corpus, odd_rows
 from pyspark.sql import functions as F
 
-from customsflow.llm import host_trust, language_profiles, vector_packing
+from customsflow.llm import host_trust, language_profiles, source_mix, vector_packing
 
 
 def test_languages_of_held_out_documents(spark, sf001):
@@ -130,6 +131,51 @@ def test_trust_settles_in_a_circle(spark):
     assert abs(found["a"] - 0.15 / (1 - 0.85 ** 2)) < 1e-5 and abs(found["b"] - 0.85 * found["a"]) < 1e-5
 
 
+def test_trust_and_distrust_on_a_random_graph(spark):
+    """Scores of many seeds and weighted links equal those of a matrix iteration."""
+    rng = np.random.default_rng(4)
+    size = 60
+    weight = np.where(rng.random((size, size)) < 0.06, rng.integers(1, 9, (size, size)), 0) * (1 - np.eye(size, dtype=int))
+    seed = {kind: rng.random(size) * (rng.random(size) < 0.3) for kind in ("trust", "distrust")}
+    links = spark.createDataFrame([(f"h{a}", f"h{b}", int(weight[a, b])) for a, b in zip(*np.nonzero(weight))],
+                                  "source string, target string, links long")
+    seeds = spark.createDataFrame([(f"h{i}", kind, float(x)) for kind in seed for i, x in enumerate(seed[kind]) if x],
+                                  "host string, kind string, score double")
+    found = {r["host"]: r for r in host_trust.spread_trust(links, seeds).collect()}
+    for kind, ways in (("trust", weight), ("distrust", weight.T)):
+        share = ways / np.maximum(ways.sum(axis=1, keepdims=True), 1)
+        scores = np.zeros(size)
+        for _ in range(300):
+            scores = 0.15 * seed[kind] + 0.85 * scores @ share
+        got = [found[f"h{i}"][kind] if f"h{i}" in found else 0 for i in range(size)]
+        assert np.allclose(got, scores, atol=1e-4)
+
+
+def test_copies_of_a_source_follow_its_rate_at_every_place(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, " w" * int(rng.integers(0, 40)), None, [None, "a", "b", "c"][int(rng.choice(4, p=[.1, .6, .2, .1]))], 0)
+            for i in range(600)]
+    found = defaultdict(list)
+    for r in source_mix.mix_sources(corpus(spark, rows)).collect():
+        found[r["source"]].append(r)
+    assert len(found) == 4
+    for members in found.values():
+        members.sort(key=lambda r: (r["size"], r["doc_id"]))
+        drawn = np.cumsum([r["copies"] for r in members])
+        rate = members[0]["target"] / members[0]["source_size"]
+        assert np.abs(drawn - rate * np.arange(1, len(members) + 1)).max() < 1
+        assert max(r["copies"] for r in members) <= 3
+
+
+def test_long_texts_are_taken_by_themselves(monkeypatch):
+    texts = pd.Series(["ab cd", None, "long text " * 9, "x", "", "yz", "another long one " * 5])
+    monkeypatch.setattr(language_profiles, "CHARACTERS_AT_ONCE", 20)
+    pieces = list(language_profiles._slices(texts))
+    assert [(at.start, at.stop) for at, _, _ in pieces] == [(0, 2), (2, 3), (3, 6), (6, 7)]
+    whole = language_profiles.text_vectors(["" if t is None else t for t in texts])[0]
+    assert np.array_equal(np.concatenate([vectors for _, vectors, _ in pieces]), whole)
+
+
 def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     import corpus_pipeline
     corpus(spark, odd_rows()).write.parquet(f"{tmp_path}/documents.parquet")
