@@ -195,6 +195,15 @@ def _terms_of(items: DataFrame) -> DataFrame:
     return items.select("item_id", F.explode(F.concat(F.array(F.lit("")), F.coalesce(found, F.array()))).alias("term")).distinct()
 
 
+def in_blocks(numbers: DataFrame) -> DataFrame:
+    """Numbered items with their block: few blocks of about ``ITEMS_AT_ONCE`` items, whatever the partitions.
+
+    Each block gets the lists of its terms anew, so more blocks than needed cost a multiple of the work.
+    """
+    blocks = numbers.count() // ITEMS_AT_ONCE + 1
+    return numbers.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
+
+
 def search(index: DataFrame, items: DataFrame, k: int = BEST) -> DataFrame:
     """The k best documents of each item (item_id, rank, doc_id, score).
 
@@ -210,16 +219,17 @@ def search(index: DataFrame, items: DataFrame, k: int = BEST) -> DataFrame:
     n_documents, n_terms = own.agg(F.sum(F.size("ids")), F.sum(F.aggregate(
         "counts", F.lit(0).cast("long"), lambda total, n: total + n))).first()
     terms = _terms_of(items)
-    numbers = saved(terms.select("item_id").distinct().withColumn("item", F.monotonically_increasing_id()), "search-items")
+    numbers = in_blocks(saved(terms.select("item_id").distinct().withColumn("item", F.monotonically_increasing_id()),
+                              "search-items"))
     same = terms["item_id"].eqNullSafe(numbers["item_id"])
-    wanted = saved(terms.join(numbers, same).select("term", "item"), "search-terms")
+    wanted = saved(terms.join(numbers, same).select("term", "item", "block"), "search-terms")
     lists = saved(index.join(wanted.select("term").distinct(), "term"), "search-lists")
     weights = lists.groupBy("term").agg(F.sum(F.size("places")).alias("df")).select("term", F.floor(
         1000 * F.log((2.0 * F.lit(n_documents) + 2) / (2 * F.col("df") + 1))).alias("weight"))
 
     def look(floors: DataFrame, k: int, rounds: int | None) -> DataFrame:
-        blocks = (wanted.join(floors, "item").withColumn("block", F.floor(F.col("item") / ITEMS_AT_ONCE))
-                  .groupBy("block", "term").agg(F.collect_list(F.struct("item", "floor")).alias("of"))
+        blocks = (wanted.join(floors, "item").groupBy("block", "term")
+                  .agg(F.collect_list(F.struct("item", "floor")).alias("of"))
                   .select("block", "term", F.col("of.item").alias("items"), F.col("of.floor").alias("floors")))
         return saved(lists.join(blocks.join(weights, "term"), "term").groupBy("segment", "block").applyInPandas(
             _search_segment(n_documents or 0, n_terms or 0, k, rounds), "item long, doc long, score long"), "search-found")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from corpus_rows import corpus, odd_rows, sentence
+from pyspark.sql import functions as F
 
 from customsflow.llm import lexical_search
 
@@ -52,6 +53,13 @@ def test_search_finds_what_scoring_all_documents_finds(spark, k):
     assert sorted(map(tuple, found.collect()), key=str) == by_item
 
 
+def test_few_items_share_a_block_however_many_partitions_hold_them(spark):
+    numbers = spark.range(600).repartition(50).select(F.monotonically_increasing_id().alias("item"))
+    sizes = [r["count"] for r in lexical_search.in_blocks(numbers).groupBy("block").count().collect()]
+    assert sum(sizes) == 600 and len(sizes) == 600 // lexical_search.ITEMS_AT_ONCE + 1
+    assert max(sizes) < 2 * min(sizes)
+
+
 def test_search_of_empty_tables(spark):
     documents, items = corpus(spark, odd_rows()), spark.createDataFrame([(1, "word")], "item_id long, text string")
     assert lexical_search.search(lexical_search.build_index(documents.where("false")), items).collect() == []
