@@ -48,7 +48,8 @@ class Phrases:
         joined = "\n".join(text or "" for text in texts).encode("utf-8", "surrogatepass").lower()
         encoded = pa.array(TOKEN.findall(joined), pa.binary()).dictionary_encode()
         known = encoded.dictionary.to_numpy(zero_copy_only=False)
-        seed = pd.util.hash_array(np.array([lang], object))[0]
+        # No word has a space, so none has the hash of its own language, which would cancel out.
+        seed = pd.util.hash_array(np.array([f"language {lang}"], object))[0]
         hashes = mixed(pd.util.hash_array(known, categorize=False) ^ seed) if len(known) else np.zeros(0, np.uint64)
         codes = encoded.indices.to_numpy()
         is_word = np.array([not IS_BREAK.match(word) for word in known], bool)[codes]
@@ -122,8 +123,8 @@ def _count_partition(least: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         exact, home = np.zeros(len(survivors), np.int64), np.zeros(len(survivors), np.int32)
         for number, (keys, counts) in zip(rows["range"], parts(), strict=True):
             at = np.searchsorted(keys, survivors)
-            has = np.append(keys, 0)[at] == survivors
-            has &= at < len(keys)
+            has = at < len(keys)
+            has[has] = keys[at[has]] == survivors[has]
             exact[has] += counts[at[has]]
             home[has] = number
         often = exact >= least
@@ -132,21 +133,28 @@ def _count_partition(least: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return count
 
 
-def _send_counts(bits: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _send_counts(bits: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Each phrase of a range with its count, as sorted arrays for each hash partition."""
-    def send(texts: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([keys[whole] for _, phrases in Phrases.of(texts)
-                               for keys, whole in zip(phrases.keys, phrases.whole, strict=True)])
-        keys.sort()
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-        counts = np.diff(np.append(first, len(keys)))
-        keys = keys[first]
-        partition = keys >> np.uint64(64 - bits) if bits else np.zeros_like(keys)
-        ends = np.searchsorted(partition, np.arange((1 << bits) + 1, dtype=np.uint64))
-        rows = [(texts["range"].iloc[0], p, counts[low:high].sum(), keys[low:high].tobytes(),
-                 counts[low:high].astype(np.uint32).tobytes())
-                for p, (low, high) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if low < high]
-        return pd.DataFrame(rows, columns=["range", "partition", "mass", "keys", "counts"])
+    starts = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(0, np.uint64)
+
+    def send(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, parts = None, [[] for _ in range(1 << bits)]
+        for batch in texts:
+            number = batch["range"].iloc[0]
+            for _, phrases in Phrases.of(batch):
+                keys = np.concatenate([keys[whole] for keys, whole in zip(phrases.keys, phrases.whole, strict=True)])
+                keys.sort()
+                for part, own in zip(parts, np.split(keys, np.searchsorted(keys, starts)), strict=True):
+                    part.append(own.copy())
+        # One partition at a time, so that the phrases of a range are in memory once.
+        for partition in range(1 << bits):
+            keys, parts[partition] = np.concatenate(parts[partition]), None
+            keys.sort()
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+            if len(first):
+                counts = np.diff(np.append(first, len(keys))).astype(np.uint32)
+                yield pd.DataFrame({"range": [number], "partition": [partition], "mass": [len(keys)],
+                                    "keys": [keys[first].tobytes()], "counts": [counts.tobytes()]})
 
     return send
 

@@ -47,6 +47,12 @@ def test_collocations_are_those_counted_in_memory(spark, least, best):
     assert sorted(map(tuple, found.collect())) == counted(rows, least, best)
 
 
+def test_a_word_may_be_the_name_of_its_language(spark):
+    rows = [(i, text, lang, None, 0) for i, (text, lang) in enumerate(
+        [("en route en route to en en en", "en"), ("und der und die und und und", "und"), ("und so", None)] * 12)]
+    assert sorted(map(tuple, collocations.mine_collocations(corpus(spark, rows)).collect())) == counted(rows, 10, 2000)
+
+
 def test_collocations_of_an_empty_table(spark):
     assert collocations.mine_collocations(corpus(spark, odd_rows()).where("false")).collect() == []
 
