@@ -259,8 +259,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     contexts gave away.  A span is ``kind:start:end`` in characters, end
     exclusive, in the order of KINDS and then by start.  A NULL text has none.
     """
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(KINDS[:4])]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS[:4])]
     return personal_spans(documents).select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
                                             _listed(F.col("spans")).alias("spans"))
 

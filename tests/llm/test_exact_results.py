@@ -221,6 +221,14 @@ def test_parts_of_an_address_may_have_any_number_of_zeros():
     assert personal_data.base_spans(f"{zeros}256.1.1.1") == []
 
 
+def test_each_kind_is_counted_by_itself(spark):
+    """Made-up data: two addresses of machines before a mail address, so that no kind stands at its own place."""
+    rows = [(1, "from 10.0.0.1 and 10.0.0.2 to a@b.org or +49 (30) 1234567", None, None, 0), (2, "at 10.0.0.3", None, None, 0),
+            (3, "card 4111 1111 1111 1111", None, None, 0), (4, None, None, None, 0)]
+    found = {r["doc_id"]: r[1:5] for r in personal_data.find_personal_data(corpus(spark, rows)).collect()}
+    assert found == {1: (1, 2, 0, 1), 2: (0, 1, 0, 0), 3: (0, 0, 1, 0), 4: (0, 0, 0, 0)}
+
+
 def test_contexts_reveal_other_identifiers(spark):
     """Made-up member numbers stand where e-mail addresses stand elsewhere."""
     rows = [(i, f"Hello there, please contact member: user{i}@mail.org about it", None, None, 0) for i in range(20)]
