@@ -232,7 +232,8 @@ def consolidate_workbooks(spark: SparkSession, folder: str, output_dir: str | No
     duplicate report and the summary per sheet, and returns the first.
     ``sheet_row`` is the row's position among the data rows of its sheet.
     """
-    rows = snapshots_from_workbooks(spark, folder, ranks, sheets)
+    # Written first: the tables of the set read the rows many times, and each time would decode every workbook anew.
+    rows = save_results({"rows": snapshots_from_workbooks(spark, folder, ranks, sheets)}, run_dir(spark, "workbook-rows"))["rows"]
     written = write_consolidation(rows, output_dir or run_dir(spark, "workbooks-consolidated"), WORKBOOK_ORDER)
     return (written["consolidated"]
             .select("file_rank", "file", "sheet", F.col("row_no").cast("int").alias("sheet_row"),
